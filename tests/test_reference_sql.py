@@ -3,7 +3,7 @@
 import pytest
 from support import assert_same_rows, duck
 
-from roadflow.plans import readings, windows
+from roadflow.plans import readings, serving, stations, windows
 
 CASES = [
     (readings.decode_reading_messages, readings.DECODE_READING_MESSAGES_SQL),
@@ -23,6 +23,20 @@ CASES = [
     (windows.classify_congestion, windows.CLASSIFY_CONGESTION_SQL),
     (windows.congestion_color, windows.CONGESTION_COLOR_SQL),
     (windows.marker_popup, windows.MARKER_POPUP_SQL),
+    (stations.decode_station_messages, stations.DECODE_STATION_MESSAGES_SQL),
+    (stations.conflicting_station_records, stations.CONFLICTING_STATION_RECORDS_SQL),
+    (stations.current_station_locations, stations.CURRENT_STATION_LOCATIONS_SQL),
+    (serving.local_time_to_utc, serving.LOCAL_TIME_TO_UTC_SQL),
+    (serving.snapshot_range, serving.SNAPSHOT_RANGE_SQL),
+    (serving.filter_window_overlap, serving.FILTER_WINDOW_OVERLAP_SQL),
+    (serving.stations_with_traffic, serving.STATIONS_WITH_TRAFFIC_SQL),
+    (serving.enrich_with_stations, serving.ENRICH_WITH_STATIONS_SQL),
+    (serving.traffic_snapshot, serving.TRAFFIC_SNAPSHOT_SQL),
+    (serving.serve_snapshot_requests, serving.SERVE_SNAPSHOT_REQUESTS_SQL),
+    (serving.count_matched_windows, serving.COUNT_MATCHED_WINDOWS_SQL),
+    (serving.distinct_snapshot_stations, serving.DISTINCT_SNAPSHOT_STATIONS_SQL),
+    (serving.map_markers, serving.MAP_MARKERS_SQL),
+    (serving.snapshot_history, serving.SNAPSHOT_HISTORY_SQL),
 ]
 
 
