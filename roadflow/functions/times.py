@@ -21,6 +21,11 @@ ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 MICROS_PER_MINUTE = 60 * 1000 * 1000
 
 
+def minutes(n: int) -> Column:
+    """An interval of ``n`` minutes."""
+    return F.expr(f"INTERVAL {int(n)} MINUTES")
+
+
 def strip_space(text: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")

@@ -3,7 +3,7 @@
 import pytest
 from support import assert_same_rows, duck
 
-from roadflow.plans import readings, serving, stations, windows
+from roadflow.plans import readings, reports, serving, stations, windows
 
 CASES = [
     (readings.decode_reading_messages, readings.DECODE_READING_MESSAGES_SQL),
@@ -37,6 +37,15 @@ CASES = [
     (serving.distinct_snapshot_stations, serving.DISTINCT_SNAPSHOT_STATIONS_SQL),
     (serving.map_markers, serving.MAP_MARKERS_SQL),
     (serving.snapshot_history, serving.SNAPSHOT_HISTORY_SQL),
+    (reports.station_congestion_summary, reports.STATION_CONGESTION_SUMMARY_SQL),
+    (reports.hourly_congestion_profile, reports.HOURLY_CONGESTION_PROFILE_SQL),
+    (reports.top_congested_stations, reports.TOP_CONGESTED_STATIONS_SQL),
+    (reports.congestion_episodes, reports.CONGESTION_EPISODES_SQL),
+    (reports.congestion_state_transitions, reports.CONGESTION_STATE_TRANSITIONS_SQL),
+    (reports.regional_congestion_grid, reports.REGIONAL_CONGESTION_GRID_SQL),
+    (reports.station_speed_minutely, reports.STATION_SPEED_MINUTELY_SQL),
+    (reports.station_coverage_gaps, reports.STATION_COVERAGE_GAPS_SQL),
+    (reports.forward_filled_station_speed, reports.FORWARD_FILLED_STATION_SPEED_SQL),
 ]
 
 
