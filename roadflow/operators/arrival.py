@@ -1,0 +1,94 @@
+"""What a congestion stream does when the topic is consumed in arrival order.
+
+Records are cut into micro-batches by publish time: with cut instants
+c1 < c2 < ..., batch b holds the records published in [c(b-1), c(b)); by
+default every whole UTC minute is a cut.  There is no watermark before the
+first batch; after each batch it becomes the larger of its old value and the
+largest event time of the clean readings seen so far minus the allowed
+lateness.  A clean reading contributes to each of its windows whose end is
+after the watermark in force during its batch; other contributions are dropped
+as late, and a window is emitted once the watermark reaches its end.
+
+These operators compute that outcome for a whole history at once with joins
+and aggregations, which is how late data is audited (or a stream's output is
+reproduced) without replaying hundreds of micro-batches one after another.
+The running maximum over batches is taken per UTC day and then over the
+days, so no single task orders the whole history of batches.
+"""
+
+from __future__ import annotations
+
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from roadflow.functions.congestion import DEFAULT_THRESHOLDS, Thresholds
+from roadflow.functions.times import floor_minute, minutes, utc_date
+from roadflow.operators.windows import assign_windows, classify_windows
+
+# Lower cut of the first batch when explicit cuts are given.
+BEGINNING = datetime.datetime(1, 1, 1, tzinfo=datetime.timezone.utc)
+
+
+def batch_start(published: Column, cuts=None) -> Column:
+    """The lower cut of the micro-batch a record published at ``published``
+    belongs to: its UTC minute by default, else the largest cut at or before
+    it (the first batch, before every cut, starts at the beginning of time)."""
+    if cuts is None:
+        return floor_minute(published)
+    arr = F.array(*[F.lit(c).cast("timestamp") for c in sorted(cuts)])
+    start = F.lit(BEGINNING).cast("timestamp")
+    return F.aggregate(arr, start, lambda acc, c: F.when(c <= published, F.greatest(acc, c)).otherwise(acc))
+
+
+def batch_watermarks(batched: DataFrame, lateness_minutes: int = 1) -> DataFrame:
+    """Per non-empty batch: record count, the watermark in force while it ran
+    (``wm_before``, null before any clean reading with a time) and the
+    watermark after it (``wm_after``).
+
+    ``batched`` has ``batch_start``, ``ts`` and ``clean`` (whether the record is
+    a clean reading).
+    """
+    per_batch = batched.groupBy("batch_start").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max(F.when(F.col("clean"), F.col("ts"))).alias("max_ts"),
+    )
+    candidate = F.col("max_ts") - minutes(lateness_minutes)
+    per_batch = per_batch.withColumn("candidate", candidate).withColumn("day", utc_date(F.col("batch_start")))
+    in_day = Window.partitionBy("day").orderBy("batch_start")
+    per_batch = per_batch.withColumn(
+        "day_before", F.max("candidate").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn("day_upto", F.max("candidate").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    days = per_batch.groupBy("day").agg(F.max("candidate").alias("day_max"))
+    # One row per day of the history: the largest candidate of all earlier days.
+    earlier = days.withColumn(
+        "before_day", F.max("day_max").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("day", "before_day")
+    joined = per_batch.join(earlier, "day")
+    return joined.select(
+        "batch_start",
+        "records",
+        F.greatest(F.col("before_day"), F.col("day_before")).alias("wm_before"),
+        F.greatest(F.col("before_day"), F.col("day_upto")).alias("wm_after"),
+    )
+
+
+def contributions(
+    clean_batched: DataFrame, watermarks: DataFrame, size: str = "5 minutes", slide: str = "1 minute"
+) -> DataFrame:
+    """Every (clean reading, window) pair with the watermark in force for the
+    reading's batch and whether the pair was dropped as late."""
+    expanded = assign_windows(clean_batched, "ts", size, slide)
+    joined = expanded.join(watermarks.select("batch_start", "wm_before"), "batch_start")
+    late = F.coalesce(F.col("window_end") <= F.col("wm_before"), F.lit(False))
+    return joined.withColumn("late", late)
+
+
+def windows_from_contributions(contribs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Windows over the contributions that were not late: count, mean, label."""
+    kept = contribs.where(~F.col("late"))
+    agg = kept.groupBy("window_start", "window_end", "station_id").agg(
+        F.count("entry_id").alias("vehicle_count"), F.avg("value").alias("avg_speed")
+    )
+    return classify_windows(agg, thresholds)

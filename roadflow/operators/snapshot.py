@@ -214,7 +214,9 @@ def write_snapshot_json(records: DataFrame, folder: str) -> None:
     records.write.mode("overwrite").partitionBy("request_id").text(folder)
 
 
-def snapshot_history(windows: DataFrame, stations: DataFrame, range_seconds: int = RANGE_SECONDS) -> DataFrame:
+def snapshot_history(
+    windows: DataFrame, stations: DataFrame, range_seconds: int = RANGE_SECONDS, since=None, until=None
+) -> DataFrame:
     """The located snapshot at every range boundary of the history.
 
     Boundaries E run over the multiples of the range length from the first one
@@ -225,14 +227,18 @@ def snapshot_history(windows: DataFrame, stations: DataFrame, range_seconds: int
     boundaries instead of comparing every boundary with every window.  A
     window's first boundary is never before the history's first one, so only
     the last boundary needs the history's extent: one scalar aggregate.
+    ``since`` and ``until`` (instants) further limit the boundaries.
     """
     step = F.expr(f"INTERVAL {range_seconds} SECONDS")
-    latest_end = windows.agg(F.max("window_end")).first()[0]
+    latest_end = until if until is not None else windows.agg(F.max("window_end")).first()[0]
     if latest_end is None:
         return enrich_with_stations(windows.withColumn("range_end", F.col("window_start")).limit(0), stations,
                                     keep=("range_end",))
     last_boundary = floor_time(F.lit(latest_end).cast("timestamp"), range_seconds)
     first = floor_time(F.col("window_start") + step - F.expr("INTERVAL 1 MICROSECOND"), range_seconds)
     last = F.least(floor_time(F.col("window_end") + step, range_seconds), last_boundary)
+    if since is not None:
+        first = F.greatest(first, floor_time(F.lit(since).cast("timestamp") + step - F.expr("INTERVAL 1 MICROSECOND"),
+                                             range_seconds))
     expanded = windows.where(first <= last).withColumn("range_end", F.explode(F.sequence(first, last, step)))
     return enrich_with_stations(expanded, stations, keep=("range_end",))

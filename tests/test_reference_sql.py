@@ -3,7 +3,7 @@
 import pytest
 from support import assert_same_rows, duck
 
-from roadflow.plans import readings, reports, serving, stations, windows
+from roadflow.plans import readings, reports, serving, stations, streams, windows
 
 CASES = [
     (readings.decode_reading_messages, readings.DECODE_READING_MESSAGES_SQL),
@@ -46,6 +46,15 @@ CASES = [
     (reports.station_speed_minutely, reports.STATION_SPEED_MINUTELY_SQL),
     (reports.station_coverage_gaps, reports.STATION_COVERAGE_GAPS_SQL),
     (reports.forward_filled_station_speed, reports.FORWARD_FILLED_STATION_SPEED_SQL),
+    (streams.congestion_windows_stream, streams.CONGESTION_WINDOWS_STREAM_SQL),
+    (streams.congestion_state_counts_stream, streams.CONGESTION_STATE_COUNTS_STREAM_SQL),
+    (streams.latest_station_state, streams.LATEST_STATION_STATE_SQL),
+    (streams.read_reading_stream, streams.READ_READING_STREAM_SQL),
+    (streams.load_station_table, streams.LOAD_STATION_TABLE_SQL),
+    (streams.congestion_windows_by_arrival, streams.CONGESTION_WINDOWS_BY_ARRIVAL_SQL),
+    (streams.upsert_congestion_windows, streams.UPSERT_CONGESTION_WINDOWS_SQL),
+    (streams.late_window_contributions, streams.LATE_WINDOW_CONTRIBUTIONS_SQL),
+    (streams.watermark_progress, streams.WATERMARK_PROGRESS_SQL),
 ]
 
 
