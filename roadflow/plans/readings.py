@@ -204,3 +204,20 @@ SELECT station_id, entry_id, max(ts) AS last_measured, max("timestamp") AS last_
 FROM ({CLEAN_READINGS_ALL_SQL}) c WHERE ts IS NOT NULL AND entry_id IS NOT NULL
 GROUP BY station_id, entry_id
 """
+
+MESSAGE_DECODE_FAILURES_SQL = f"""
+SELECT * FROM (
+  SELECT r."partition", r."offset", r.key, r.value,
+    CASE WHEN d.payload IS NULL THEN 'unparsable'
+         WHEN coalesce(json_type(d.payload, '$.station_id') <> 'NULL' AND d.station_id IS NULL, false)
+           OR coalesce(json_type(d.payload, '$.entry_id') <> 'NULL' AND d.entry_id IS NULL, false)
+           OR coalesce(json_type(d.payload, '$.station_id_sensor_value') <> 'NULL'
+                       AND d.station_id_sensor_value IS NULL, false)
+           OR coalesce(json_type(d.payload, '$.value') <> 'NULL' AND d.value IS NULL, false) THEN 'wrong_type'
+         WHEN NOT (json_keys(d.payload) @> ['event_time', 'station_id', 'entry_id', 'station_id_sensor_value',
+                                            'sensor_name', 'sensor_short_name', 'unit', 'value'])
+           THEN 'missing_field'
+    END AS reason
+  FROM tms_readings r JOIN ({DECODED_READINGS_SQL}) d ON r."partition" = d."partition" AND r."offset" = d."offset") x
+WHERE reason IS NOT NULL
+"""

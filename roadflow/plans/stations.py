@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import stations as st
-from roadflow.plans.windows import windows
+from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, windows
 from roadflow.sources.landed import STATION_MESSAGES, read_landed
 
 DECODED_STATION_COLUMNS = (
@@ -86,3 +86,13 @@ SELECT station_id, longitude, latitude, altitude, "timestamp" AS updated_at FROM
   FROM ({STATION_ROWS_SQL}) s WHERE station_id IS NOT NULL) x
 WHERE rn = 1
 """
+
+UNLOCATED_WINDOWS_SQL = f"""
+WITH w AS (SELECT CAST(station_id AS VARCHAR) AS station_id, count(*) AS windows
+           FROM ({CONGESTION_WINDOWS_BATCH_SQL}) b GROUP BY 1),
+s AS (SELECT station_id, bool_or(longitude IS NOT NULL AND latitude IS NOT NULL) AS usable
+      FROM ({STATION_ROWS_SQL}) r WHERE station_id IS NOT NULL GROUP BY 1)
+SELECT w.station_id, CASE WHEN s.usable IS NULL THEN 'no_station' ELSE 'no_coordinates' END AS reason, w.windows
+FROM w LEFT JOIN s ON w.station_id = s.station_id
+WHERE s.usable IS NULL OR NOT s.usable
+"""

@@ -240,40 +240,56 @@ LOAD_STATION_TABLE_SQL = f"""
 SELECT station_id, longitude, latitude, altitude FROM ({STATION_ROWS_SQL}) s
 """
 
-ARRIVAL_BATCHES_SQL = f"""
+# Batch of a record published at "timestamp": its UTC minute, or for the restart
+# query the side of the restart instant it falls on.
+MINUTE_BATCH_SQL = """date_trunc('minute', {t})"""
+RESTART_BATCH_SQL = """CASE WHEN {t} < TIMESTAMPTZ '2025-03-04 05:30:00+00' THEN TIMESTAMPTZ '0001-01-01 00:00:00+00'
+     ELSE TIMESTAMPTZ '2025-03-04 05:30:00+00' END"""
+
+ARRIVAL_BATCHES_TEMPLATE = f"""
 SELECT batch_start, records,
   max(cand) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm_before,
   max(cand) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wm_after
-FROM (SELECT date_trunc('minute', d."timestamp") AS batch_start, count(*) AS records,
+FROM (SELECT @BATCH_D@ AS batch_start, count(*) AS records,
              max(c.ts) - INTERVAL 1 MINUTE AS cand
       FROM ({DECODED_READINGS_SQL}) d
       LEFT JOIN ({CLEAN_READINGS_ALL_SQL}) c USING ("partition", "offset")
       GROUP BY 1) b
 """
 
-ARRIVAL_CONTRIBUTIONS_SQL = f"""
+ARRIVAL_CONTRIBUTIONS_TEMPLATE = f"""
 SELECT w.*, b.wm_before, coalesce(w.window_end <= b.wm_before, false) AS late
-FROM ({WINDOW_CONTRIBUTIONS_SQL}) w JOIN ({ARRIVAL_BATCHES_SQL}) b
-  ON b.batch_start = date_trunc('minute', w."timestamp")
+FROM ({WINDOW_CONTRIBUTIONS_SQL}) w JOIN ({ARRIVAL_BATCHES_TEMPLATE}) b
+  ON b.batch_start = @BATCH_W@
 """
 
-ARRIVAL_WINDOWS_SQL = f"""
+ARRIVAL_WINDOWS_TEMPLATE = f"""
 SELECT window_start, window_end, station_id, vehicle_count, avg_speed,
   CASE WHEN avg_speed <= 5 AND vehicle_count > 100 THEN 'Full stop'
        WHEN (avg_speed > 5 AND avg_speed <= 15) OR (vehicle_count > 50 AND vehicle_count <= 100) THEN 'Heavy traffic'
        WHEN (avg_speed > 15 AND avg_speed <= 35) OR (vehicle_count > 20 AND vehicle_count <= 50) THEN 'Slightly congested'
        ELSE 'Not congested' END AS congestion_state
 FROM (SELECT window_start, window_end, station_id, count(entry_id) AS vehicle_count, avg(value) AS avg_speed
-      FROM ({ARRIVAL_CONTRIBUTIONS_SQL}) c WHERE NOT late GROUP BY 1, 2, 3) a
+      FROM ({ARRIVAL_CONTRIBUTIONS_TEMPLATE}) c WHERE NOT late GROUP BY 1, 2, 3) a
 """
 
-UPSERT_CONGESTION_WINDOWS_SQL = ARRIVAL_WINDOWS_SQL
-
-CONGESTION_WINDOWS_BY_ARRIVAL_SQL = f"""
-SELECT * FROM ({ARRIVAL_WINDOWS_SQL}) w
-WHERE window_end <= (SELECT max(wm_after) FROM ({ARRIVAL_BATCHES_SQL}) b)
+CLOSED_ARRIVAL_WINDOWS_TEMPLATE = f"""
+SELECT * FROM ({ARRIVAL_WINDOWS_TEMPLATE}) w
+WHERE window_end <= (SELECT max(wm_after) FROM ({ARRIVAL_BATCHES_TEMPLATE}) b)
 """
 
+def _batched(template: str, batch: str) -> str:
+    return template.replace("@BATCH_D@", batch.format(t='d."timestamp"')).replace(
+        "@BATCH_W@", batch.format(t='w."timestamp"')
+    )
+
+
+ARRIVAL_BATCHES_SQL = _batched(ARRIVAL_BATCHES_TEMPLATE, MINUTE_BATCH_SQL)
+ARRIVAL_CONTRIBUTIONS_SQL = _batched(ARRIVAL_CONTRIBUTIONS_TEMPLATE, MINUTE_BATCH_SQL)
+UPSERT_CONGESTION_WINDOWS_SQL = _batched(ARRIVAL_WINDOWS_TEMPLATE, MINUTE_BATCH_SQL)
+CONGESTION_WINDOWS_BY_ARRIVAL_SQL = _batched(CLOSED_ARRIVAL_WINDOWS_TEMPLATE, MINUTE_BATCH_SQL)
+RESUME_AFTER_RESTART_SQL = _batched(CLOSED_ARRIVAL_WINDOWS_TEMPLATE, RESTART_BATCH_SQL)
+
 LATE_WINDOW_CONTRIBUTIONS_SQL = f"""
 SELECT "partition", "offset", window_start, wm_before AS watermark FROM ({ARRIVAL_CONTRIBUTIONS_SQL}) c WHERE late
 """

@@ -30,8 +30,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table as a batch DataFrame."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one landed table as a batch DataFrame, spread over the cluster."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give an under-partitioned input at least one partition per core.
+
+    A large landed table is split by its files and row groups, and is left
+    alone.  A table stored as a single row group would otherwise be decoded by
+    one task, so it is dealt round-robin to ``defaultParallelism`` partitions
+    first (a shuffle of raw records that only happens when it adds
+    parallelism).
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def split_source_path(path: str) -> tuple[str, str | None]:

@@ -41,7 +41,9 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
             .option("startingOffsets", "earliest")
             .load()
         )
-    return spark.read.format(topic.fmt).options(**topic.options).load(topic.name)
+    from roadflow.sources.landed import spread
+
+    return spread(spark.read.format(topic.fmt).options(**topic.options).load(topic.name))
 
 
 def read_topic_stream(
@@ -50,6 +52,7 @@ def read_topic_stream(
     starting_offsets: str = "earliest",
     max_files_per_trigger: int | None = None,
     latest_after=None,
+    spread_partitions: bool = False,
 ) -> DataFrame:
     """Read a topic as a stream.
 
@@ -57,10 +60,14 @@ def read_topic_stream(
     new query; a restarted one continues after its checkpointed offsets.  A file
     topic has no offsets of its own, so ``latest`` there keeps only records
     published after ``latest_after`` (default: when the query is defined).
+    ``spread_partitions`` deals each micro-batch of a file topic round-robin
+    over the cores, for topics landed as few large files.
     """
     if topic.fmt == "kafka":
+        # Split topic partitions into one Spark partition per core without a shuffle.
         return (
             spark.readStream.format("kafka")
+            .option("minPartitions", str(spark.sparkContext.defaultParallelism))
             .options(**topic.options)
             .option("subscribe", topic.name)
             .option("startingOffsets", starting_offsets)
@@ -73,6 +80,8 @@ def read_topic_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.load(folder)
+    if spread_partitions:
+        records = records.repartition(spark.sparkContext.defaultParallelism)
     if starting_offsets == "latest":
         since = F.lit(latest_after) if latest_after is not None else F.lit(_now())
         records = records.where(F.col("timestamp") > since)

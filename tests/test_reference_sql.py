@@ -13,6 +13,7 @@ CASES = [
     (readings.filter_station_consistency, readings.FILTER_STATION_CONSISTENCY_SQL),
     (readings.clean_readings, readings.CLEAN_READINGS_SQL),
     (readings.cleaning_drop_report, readings.CLEANING_DROP_REPORT_SQL),
+    (readings.message_decode_failures, readings.MESSAGE_DECODE_FAILURES_SQL),
     (readings.repeated_measurements, readings.REPEATED_MEASUREMENTS_SQL),
     (readings.publish_lag_report, readings.PUBLISH_LAG_REPORT_SQL),
     (readings.stale_sensors, readings.STALE_SENSORS_SQL),
@@ -26,6 +27,8 @@ CASES = [
     (stations.decode_station_messages, stations.DECODE_STATION_MESSAGES_SQL),
     (stations.conflicting_station_records, stations.CONFLICTING_STATION_RECORDS_SQL),
     (stations.current_station_locations, stations.CURRENT_STATION_LOCATIONS_SQL),
+    (streams.current_station_locations_stream, stations.CURRENT_STATION_LOCATIONS_SQL),
+    (stations.unlocated_windows, stations.UNLOCATED_WINDOWS_SQL),
     (serving.local_time_to_utc, serving.LOCAL_TIME_TO_UTC_SQL),
     (serving.snapshot_range, serving.SNAPSHOT_RANGE_SQL),
     (serving.filter_window_overlap, serving.FILTER_WINDOW_OVERLAP_SQL),
@@ -55,6 +58,7 @@ CASES = [
     (streams.upsert_congestion_windows, streams.UPSERT_CONGESTION_WINDOWS_SQL),
     (streams.late_window_contributions, streams.LATE_WINDOW_CONTRIBUTIONS_SQL),
     (streams.watermark_progress, streams.WATERMARK_PROGRESS_SQL),
+    (streams.resume_after_restart, streams.RESUME_AFTER_RESTART_SQL),
 ]
 
 
