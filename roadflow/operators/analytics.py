@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import FREE, FULL_STOP, HEAVY, SLIGHT, is_congested, severity, state_of_severity
-from roadflow.functions.times import minutes, local_hour
+from roadflow.functions.times import local_hour, minutes
+from roadflow.operators.sizing import broadcast_if_small
 
 
 
@@ -65,7 +66,9 @@ def top_congested_stations(windows: DataFrame, locations: DataFrame, k: int = 20
         "rank", F.row_number().over(Window.orderBy(F.col("congested").desc(), F.col("station_id").asc()))
     )
     located = ranked.withColumn("station_key", F.col("station_id").cast("string")).join(
-        locations.select(F.col("station_id").alias("station_key"), "longitude", "latitude"), "station_key", "left"
+        broadcast_if_small(locations.select(F.col("station_id").alias("station_key"), "longitude", "latitude")),
+        "station_key",
+        "left",
     )
     return located.select(F.col("rank").cast("int"), "station_id", "congested", "longitude", "latitude")
 
@@ -119,7 +122,9 @@ def regional_congestion_grid(
         (F.floor(F.col("longitude") / cell_lon) * cell_lon).alias("cell_lon"),
         (F.floor(F.col("latitude") / cell_lat) * cell_lat).alias("cell_lat"),
     )
-    joined = windows.withColumn("station_id", F.col("station_id").cast("string")).join(located, "station_id")
+    joined = windows.withColumn("station_id", F.col("station_id").cast("string")).join(
+        broadcast_if_small(located), "station_id"
+    )
     return joined.groupBy("window_start", "cell_lon", "cell_lat").agg(
         F.count(F.lit(1)).alias("stations"),
         _count_if(is_congested(F.col("congestion_state"))).alias("congested"),
@@ -132,7 +137,9 @@ def latest_window_per_station(windows: DataFrame, locations: DataFrame) -> DataF
     cols = ["window_start", "window_end", "vehicle_count", "avg_speed", "congestion_state"]
     latest = windows.groupBy("station_id").agg(F.max_by(F.struct(*cols), F.col("window_start")).alias("w"))
     located = latest.withColumn("station_key", F.col("station_id").cast("string")).join(
-        locations.select(F.col("station_id").alias("station_key"), "longitude", "latitude"), "station_key", "left"
+        broadcast_if_small(locations.select(F.col("station_id").alias("station_key"), "longitude", "latitude")),
+        "station_key",
+        "left",
     )
     return located.select("station_id", *[F.col(f"w.{c}").alias(c) for c in cols], "longitude", "latitude")
 

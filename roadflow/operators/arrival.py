@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import DEFAULT_THRESHOLDS, Thresholds
 from roadflow.functions.times import floor_minute, minutes, utc_date
+from roadflow.operators.sizing import broadcast_if_small
 from roadflow.operators.windows import assign_windows, classify_windows
 
 # Lower cut of the first batch when explicit cuts are given.
@@ -80,7 +81,9 @@ def contributions(
     """Every (clean reading, window) pair with the watermark in force for the
     reading's batch and whether the pair was dropped as late."""
     expanded = assign_windows(clean_batched, "ts", size, slide)
-    joined = expanded.join(watermarks.select("batch_start", "wm_before"), "batch_start")
+    # One row per micro-batch: broadcast after checking, so a minute that
+    # holds a large share of the records is never gathered into one task.
+    joined = expanded.join(broadcast_if_small(watermarks.select("batch_start", "wm_before")), "batch_start")
     late = F.coalesce(F.col("window_end") <= F.col("wm_before"), F.lit(False))
     return joined.withColumn("late", late)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import congestion_color, marker_popup
 from roadflow.functions.times import floor_time, utc_date, wall_clock_to_utc
+from roadflow.operators.sizing import broadcast_if_small
 from roadflow.schemas import SNAPSHOT_COLUMNS
 
 RANGE_SECONDS = 300
@@ -102,7 +103,7 @@ def select_windows_for_ranges(ranges: DataFrame, windows: DataFrame, keep=("requ
     if "window_date" in windows.columns:
         cands = cands.withColumn("window_date", utc_date(F.col("window_start")))
         on = ["window_date", "window_start"]
-    joined = cands.join(windows, on, "inner")
+    joined = broadcast_if_small(cands).join(windows, on, "inner")
     return joined.where(overlaps(F.col("range_start"), F.col("range_end")))
 
 
@@ -117,7 +118,7 @@ def enrich_with_stations(windows: DataFrame, stations: DataFrame, keep=()) -> Da
     publications multiply it) or once with null coordinates when there is none.
     """
     located = station_text_key(windows).join(
-        stations.select("station_id", "longitude", "latitude", "altitude"), "station_id", "left"
+        broadcast_if_small(stations.select("station_id", "longitude", "latitude", "altitude")), "station_id", "left"
     )
     return located.select(*keep, *SNAPSHOT_COLUMNS)
 
@@ -125,7 +126,9 @@ def enrich_with_stations(windows: DataFrame, stations: DataFrame, keep=()) -> Da
 def stations_with_traffic(stations: DataFrame, selected_windows: DataFrame) -> DataFrame:
     """Station rows whose id occurs among the selected windows (semi join;
     repeated station rows stay repeated, null ids never match)."""
-    ids = selected_windows.select(F.col("station_id").cast("string").alias("station_id"))
+    # The id list is an aggregate of the selected windows; adaptive execution
+    # measures it once computed and broadcasts it when small.
+    ids = selected_windows.select(F.col("station_id").cast("string").alias("station_id")).distinct()
     return stations.join(ids, "station_id", "left_semi")
 
 

@@ -150,7 +150,8 @@ def _arrival(spark: SparkSession, data_dir: str, cuts=None):
     batched = decoded.withColumn("batch_start", arr.batch_start(F.col("timestamp"), cuts)).withColumn(
         "clean", is_clean() & F.col("ts").isNotNull()
     )
-    marks = arr.batch_watermarks(batched)
+    # One small row per micro-batch, used by several joins and aggregates.
+    marks = arr.batch_watermarks(batched).persist()
     clean = batched.where(F.col("clean")).select("partition", "offset", "batch_start", "station_id", "entry_id",
                                                  "value", "ts")
     return marks, arr.contributions(clean, marks)
