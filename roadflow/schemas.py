@@ -54,3 +54,11 @@ SNAPSHOT_COLUMNS = (
     "latitude",
     "altitude",
 )
+
+# A live-feed document as fetched.  Station elements stay VARIANT so that one
+# malformed element (a scalar, a null, a station without sensors) is skipped on
+# its own instead of nulling the whole typed array.
+POLL_DOCUMENT = "dataUpdatedTime STRING, stations ARRAY<VARIANT>"
+
+# A station-catalog page as fetched (a GeoJSON-like feature collection).
+CATALOG_PAGE = "type STRING, dataUpdatedTime STRING, features ARRAY<VARIANT>"
