@@ -147,3 +147,21 @@ def latest_window_per_station(windows: DataFrame, locations: DataFrame) -> DataF
 def state_counts(windows: DataFrame) -> DataFrame:
     """Stations per (window start, label)."""
     return windows.groupBy("window_start", "congestion_state").agg(F.count(F.lit(1)).alias("stations"))
+
+
+def congestion_onsets(windows: DataFrame, lead_minutes: int = 5) -> DataFrame:
+    """Windows where a station turns congested: its window ``lead_minutes``
+    earlier was 'Not congested' and this one is not.  Gives both labels and
+    mean speeds and the drop between them (an equi-join on (station, start))."""
+    before = windows.select(
+        "station_id",
+        (F.col("window_start") + minutes(lead_minutes)).alias("window_start"),
+        F.col("congestion_state").alias("from_state"),
+        F.col("avg_speed").alias("speed_before"),
+    )
+    now = windows.select(
+        "station_id", "window_start", F.col("congestion_state").alias("to_state"), F.col("avg_speed").alias("speed_now")
+    )
+    pairs = before.join(now, ["station_id", "window_start"])
+    onsets = pairs.where((F.col("from_state") == FREE) & is_congested(F.col("to_state")))
+    return onsets.withColumn("speed_drop", F.col("speed_before") - F.col("speed_now"))

@@ -96,6 +96,40 @@ def clean_readings(
     return with_event_time(decoded.where(is_clean(unit, lo, hi)))
 
 
+def _first_failed_rule() -> Column:
+    """0 when a reading is kept, else 1 (unit), 2 (value) or 3 (station ids),
+    the first cleaning rule it fails."""
+    return (
+        F.when(~is_speed_unit(F.col("unit")), F.lit(1))
+        .when(~is_valid_speed(F.col("value")), F.lit(2))
+        .when(~is_station_consistent(F.col("station_id"), F.col("station_id_sensor_value")), F.lit(3))
+        .otherwise(F.lit(0))
+    )
+
+
+def sensor_reporting_rate(decoded: DataFrame) -> DataFrame:
+    """Per station sensor (station id, sensor id): how many messages it sent,
+    how many each cleaning rule removed (first failing rule), how many were
+    kept and the kept share.  Sensors that are mostly dropped point at broken
+    or misconfigured equipment."""
+    flagged = decoded.select("station_id", "entry_id", _first_failed_rule().alias("rule"))
+
+    def n(rule: int) -> Column:
+        return F.sum(F.when(F.col("rule") == rule, F.lit(1)).otherwise(F.lit(0))).cast("long")
+
+    return (
+        flagged.groupBy("station_id", "entry_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            n(1).alias("dropped_unit"),
+            n(2).alias("dropped_value"),
+            n(3).alias("dropped_station"),
+            n(0).alias("kept"),
+        )
+        .withColumn("kept_share", F.col("kept") / F.col("records"))
+    )
+
+
 def cleaning_drop_report(decoded: DataFrame) -> DataFrame:
     """Per decoded station id, how many records each cleaning rule removed.
 
@@ -103,12 +137,7 @@ def cleaning_drop_report(decoded: DataFrame) -> DataFrame:
     then station consistency.  Kept records without a valid time are counted
     as well.  Null station ids form their own group.
     """
-    rule = (
-        F.when(~is_speed_unit(F.col("unit")), F.lit(1))
-        .when(~is_valid_speed(F.col("value")), F.lit(2))
-        .when(~is_station_consistent(F.col("station_id"), F.col("station_id_sensor_value")), F.lit(3))
-        .otherwise(F.lit(0))
-    )
+    rule = _first_failed_rule()
     ts = parse_iso_instant(F.col("event_time"))
     flagged = decoded.select("station_id", rule.alias("rule"), ts.isNull().alias("no_time"))
 

@@ -84,6 +84,11 @@ def message_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def sensor_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station sensor: messages sent, dropped by each cleaning rule, kept."""
+    return rd.sensor_reporting_rate(decoded(spark, data_dir))
+
+
 def repeated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_messages(records(spark, data_dir))
 
@@ -221,3 +226,18 @@ SELECT * FROM (
   FROM tms_readings r JOIN ({DECODED_READINGS_SQL}) d ON r."partition" = d."partition" AND r."offset" = d."offset") x
 WHERE reason IS NOT NULL
 """
+
+SENSOR_REPORTING_RATE_SQL = f"""
+SELECT station_id, entry_id, count(*) AS records,
+  count(*) FILTER (WHERE r = 1) AS dropped_unit, count(*) FILTER (WHERE r = 2) AS dropped_value,
+  count(*) FILTER (WHERE r = 3) AS dropped_station, count(*) FILTER (WHERE r = 0) AS kept,
+  count(*) FILTER (WHERE r = 0) / count(*) AS kept_share
+FROM (
+  SELECT station_id, entry_id,
+    CASE WHEN coalesce(unit = 'km/h', false) = false THEN 1
+         WHEN NOT coalesce(value IS NOT NULL AND NOT isnan(value) AND value >= 0 AND value < 150, false) THEN 2
+         WHEN NOT coalesce(station_id = station_id_sensor_value, false) THEN 3
+         ELSE 0 END AS r
+  FROM ({DECODED_READINGS_SQL}) d) x
+GROUP BY station_id, entry_id
+"""

@@ -35,6 +35,11 @@ def regional_congestion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.regional_congestion_grid(windows(spark, data_dir), current_locations(spark, data_dir))
 
 
+def congestion_onset_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows where a station turns congested from free-flowing 5 minutes earlier."""
+    return an.congestion_onsets(windows(spark, data_dir))
+
+
 def station_speed_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
     return tsr.station_speed_minutely(clean(spark, data_dir))
 
@@ -141,3 +146,11 @@ SELECT g.station_id, g.minute,
        m.minute IS NULL AS filled
 FROM g LEFT JOIN m ON g.station_id = m.station_id AND g.minute = m.minute
 """
+
+CONGESTION_ONSET_ALERTS_SQL = f"""
+WITH w AS ({CONGESTION_WINDOWS_BATCH_SQL})
+SELECT b.station_id, b.window_start, a.congestion_state AS from_state, a.avg_speed AS speed_before,
+       b.congestion_state AS to_state, b.avg_speed AS speed_now, a.avg_speed - b.avg_speed AS speed_drop
+FROM w a JOIN w b ON a.station_id = b.station_id AND b.window_start = a.window_start + INTERVAL 5 MINUTE
+WHERE a.congestion_state = 'Not congested' AND b.congestion_state <> 'Not congested'
+"""

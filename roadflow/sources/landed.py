@@ -29,9 +29,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Landed tables that grow with the traffic (the others grow only with the
+# number of stations or requests).
+LARGE_TABLES = (READINGS, TRAFFIC_POLLS)
+
+
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table as a batch DataFrame, spread over the cluster."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Read one landed table as a batch DataFrame; the large ones are spread
+    over the cluster (see :func:`spread`)."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in LARGE_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ CASES = [
     (readings.repeated_measurements, readings.REPEATED_MEASUREMENTS_SQL),
     (readings.publish_lag_report, readings.PUBLISH_LAG_REPORT_SQL),
     (readings.stale_sensors, readings.STALE_SENSORS_SQL),
+    (readings.sensor_reporting_rate, readings.SENSOR_REPORTING_RATE_SQL),
     (windows.congestion_windows_batch, windows.CONGESTION_WINDOWS_BATCH_SQL),
     (windows.sliding_window_assignment, windows.SLIDING_WINDOW_ASSIGNMENT_SQL),
     (windows.window_vehicle_count, windows.WINDOW_VEHICLE_COUNT_SQL),
@@ -46,6 +47,7 @@ CASES = [
     (reports.congestion_episodes, reports.CONGESTION_EPISODES_SQL),
     (reports.congestion_state_transitions, reports.CONGESTION_STATE_TRANSITIONS_SQL),
     (reports.regional_congestion_grid, reports.REGIONAL_CONGESTION_GRID_SQL),
+    (reports.congestion_onset_alerts, reports.CONGESTION_ONSET_ALERTS_SQL),
     (reports.station_speed_minutely, reports.STATION_SPEED_MINUTELY_SQL),
     (reports.station_coverage_gaps, reports.STATION_COVERAGE_GAPS_SQL),
     (reports.forward_filled_station_speed, reports.FORWARD_FILLED_STATION_SPEED_SQL),
