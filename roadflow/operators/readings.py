@@ -44,6 +44,14 @@ def decode_reading_messages(records: DataFrame, keep=RECORD_ID) -> DataFrame:
     )
 
 
+def coerce_value(readings: DataFrame, col: str = "value") -> DataFrame:
+    """Make ``value`` a double; text that is not a number becomes null.
+
+    Decoded payloads already carry a double, so this only matters for inputs
+    that hold the value as text (for example CSV exports)."""
+    return readings.withColumn(col, F.col(col).try_cast("double"))
+
+
 def with_event_time(readings: DataFrame, out: str = "ts") -> DataFrame:
     """Add the parsed event time (null unless strict ISO-8601)."""
     return readings.withColumn(out, parse_iso_instant(F.col("event_time")))

@@ -5,6 +5,7 @@
 Jobs:
 
 * ``ingest-polls``    landed live-feed documents -> readings topic + reject report
+* ``ingest-polls-stream``  the same, continuously, as documents land
 * ``ingest-catalog``  landed catalog pages -> station topic + reject report
 * ``congestion``      readings topic -> finished congestion windows (stream)
 * ``stations``        station topic -> station table (stream)
@@ -54,6 +55,16 @@ def ingest_polls(args) -> None:
     ing.poll_rejects(polls).write.mode("append").parquet(args.rejects)
 
 
+def ingest_polls_stream(args) -> None:
+    from roadflow.streaming.ingest import start_poll_ingest_stream
+
+    spark = _session("roadflow-ingest-polls-stream")
+    query = start_poll_ingest_stream(
+        spark, args.polls, _topic(args.topic, args.kafka), args.rejects, args.checkpoint, available_now=args.once
+    )
+    query.awaitTermination()
+
+
 def ingest_catalog(args) -> None:
     from roadflow.operators import ingest as ing
     from roadflow.sources.topics import write_messages
@@ -136,6 +147,15 @@ def main(argv=None) -> None:
     p.add_argument("--kafka")
     p.set_defaults(run=ingest_polls)
 
+    p = sub.add_parser("ingest-polls-stream")
+    p.add_argument("--polls", required=True)
+    p.add_argument("--topic", required=True)
+    p.add_argument("--rejects", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--kafka")
+    p.add_argument("--once", action="store_true")
+    p.set_defaults(run=ingest_polls_stream)
+
     p = sub.add_parser("ingest-catalog")
     p.add_argument("--pages", required=True)
     p.add_argument("--topic", required=True)

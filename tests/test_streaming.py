@@ -105,3 +105,16 @@ def test_current_locations_stream_matches_batch(spark, small_dir):
 
     merged = streams.current_station_locations_stream(spark, small_dir)
     assert spark_rows(merged) == spark_rows(current_station_locations(spark, small_dir))
+
+
+def test_streaming_poll_ingest_matches_batch(spark, mid_dir, scratch):
+    from roadflow.plans.ingest import poll_messages
+    from roadflow.sources.topics import read_topic
+    from roadflow.streaming.ingest import start_poll_ingest_stream
+
+    topic = Topic(f"{scratch}/readings")
+    start_poll_ingest_stream(
+        spark, f"{mid_dir}/traffic_polls.parquet", topic, f"{scratch}/rejects", f"{scratch}/checkpoint"
+    ).awaitTermination()
+    published = read_topic(spark, topic).select(F.col("key").cast("string"), F.col("value").cast("string"))
+    assert spark_rows(published) == spark_rows(poll_messages(spark, mid_dir).select("key", "value"))

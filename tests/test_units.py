@@ -269,3 +269,9 @@ def test_active_stations_close_to_exact(spark, mid_dir):
     errors = [abs(approx[m] - exact[m]) / exact[m] for m in exact]
     assert max(errors) <= 0.20
     assert sum(e <= 0.05 for e in errors) >= 0.9 * len(errors)
+
+
+def test_coerce_value_from_text(spark):
+    df = spark.createDataFrame([("12.5",), ("abc",), (None,), (" 7 ",), ("NaN",)], "value string")
+    got = [r.value for r in rd.coerce_value(df).collect()]
+    assert got[:4] == [12.5, None, None, 7.0] and math.isnan(got[4])
