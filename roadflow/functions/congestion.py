@@ -50,8 +50,8 @@ def congestion_state(avg_speed: Column, vehicle_count: Column, t: Thresholds = D
     3. Slightly congested: heavy_speed < speed <= slight_speed, or slight_count_low < count <= slight_count_high.
     4. Not congested otherwise, including a null speed that no count rule catches.
 
-    The rule is deliberately kept as it is, although it is not monotonic: a
-    slow window with few readings is 'Not congested'.
+    The rule is intentionally first-match and not monotonic: a slow window
+    with few readings is 'Not congested'.
     """
     s, c = avg_speed, vehicle_count
     return (
