@@ -80,6 +80,12 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86400 * 1000 * 1000)).cast("int"))
 
 
+def local_minute_of_day(ts: Column, zone: str) -> Column:
+    """Minute of the day (0-1439) of an instant on the wall clock of ``zone``."""
+    shifted = F.from_utc_timestamp(ts, zone)
+    return (F.pmod(F.unix_micros(shifted), F.lit(86400 * 1000 * 1000)) / F.lit(60 * 1000 * 1000)).cast("int")
+
+
 def local_hour(ts: Column, zone: str) -> Column:
     """Hour of day (0-23) of an instant on the wall clock of ``zone``."""
     shifted = F.from_utc_timestamp(ts, zone)

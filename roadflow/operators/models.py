@@ -170,10 +170,9 @@ def forecast_speed(
 def station_speed_profiles(clean: DataFrame, zone: str = "Europe/Helsinki", slot_minutes: int = 30) -> DataFrame:
     """Per station, the mean clean speed in each local time-of-day slot, as
     one row per (station, slot)."""
-    from roadflow.functions.times import local_hour
+    from roadflow.functions.times import local_minute_of_day
 
-    local = F.from_utc_timestamp(F.col("ts"), zone)
-    slot = local_hour(F.col("ts"), zone) * (60 // slot_minutes) + (F.minute(local) / slot_minutes).cast("int")
+    slot = (local_minute_of_day(F.col("ts"), zone) / slot_minutes).cast("int")
     return (
         clean.where(F.col("ts").isNotNull())
         .groupBy("station_id", slot.alias("slot"))

@@ -27,6 +27,11 @@ WINDOW_SIZE_SECONDS = 300
 WINDOW_SLIDE_SECONDS = 60
 
 
+def _instant(value) -> Column:
+    """An instant given as a Column or a Python datetime."""
+    return value if isinstance(value, Column) else F.lit(value).cast("timestamp")
+
+
 def snapshot_range(as_of: Column, range_seconds: int = RANGE_SECONDS) -> tuple[Column, Column]:
     """(range_start, range_end): the instant floored to the range length, and
     one range length earlier."""
@@ -233,15 +238,20 @@ def snapshot_history(
     ``since`` and ``until`` (instants) further limit the boundaries.
     """
     step = F.expr(f"INTERVAL {range_seconds} SECONDS")
-    latest_end = until if until is not None else windows.agg(F.max("window_end")).first()[0]
-    if latest_end is None:
-        return enrich_with_stations(windows.withColumn("range_end", F.col("window_start")).limit(0), stations,
-                                    keep=("range_end",))
-    last_boundary = floor_time(F.lit(latest_end).cast("timestamp"), range_seconds)
+    if until is not None:
+        latest_end = _instant(until)
+    else:
+        micros = windows.agg(F.max(F.unix_micros("window_end"))).first()[0]
+        if micros is None:
+            empty = windows.withColumn("range_end", F.col("window_start")).limit(0)
+            return enrich_with_stations(empty, stations, keep=("range_end",))
+        latest_end = F.timestamp_micros(F.lit(micros))
+    last_boundary = floor_time(latest_end, range_seconds)
     first = floor_time(F.col("window_start") + step - F.expr("INTERVAL 1 MICROSECOND"), range_seconds)
     last = F.least(floor_time(F.col("window_end") + step, range_seconds), last_boundary)
     if since is not None:
-        first = F.greatest(first, floor_time(F.lit(since).cast("timestamp") + step - F.expr("INTERVAL 1 MICROSECOND"),
-                                             range_seconds))
+        first = F.greatest(
+            first, floor_time(_instant(since) + step - F.expr("INTERVAL 1 MICROSECOND"), range_seconds)
+        )
     expanded = windows.where(first <= last).withColumn("range_end", F.explode(F.sequence(first, last, step)))
     return enrich_with_stations(expanded, stations, keep=("range_end",))

@@ -161,11 +161,11 @@ def congestion_windows_by_arrival(spark: SparkSession, data_dir: str, cuts=None)
     """Windows the stream emits when consuming the topic in arrival order, one
     micro-batch per cut interval (default: per publish minute)."""
     marks, contribs = _arrival(spark, data_dir, cuts)
-    final = marks.agg(F.max("wm_after")).first()[0]
+    final = marks.agg(F.max(F.unix_micros("wm_after"))).first()[0]
     windows = arr.windows_from_contributions(contribs, DEFAULT_THRESHOLDS)
     if final is None:
         return windows.limit(0).select(*CONGESTION_COLUMNS)
-    return windows.where(F.col("window_end") <= F.lit(final)).select(*CONGESTION_COLUMNS)
+    return windows.where(F.col("window_end") <= F.timestamp_micros(F.lit(final))).select(*CONGESTION_COLUMNS)
 
 
 def upsert_congestion_windows(spark: SparkSession, data_dir: str, cuts=None) -> DataFrame:
@@ -205,10 +205,17 @@ def live_map_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "live_map")
     cs.run_congestion_stream(spark, readings_topic(data_dir), f"{out}/table", f"{out}/checkpoint")
     windows = cs.read_congestion_table(spark, f"{out}/table")
-    span = read_landed(spark, data_dir, READINGS).agg(F.min("timestamp"), F.max("timestamp")).first()
+    span = read_landed(spark, data_dir, READINGS).agg(
+        F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))
+    ).first()
     if span[0] is None:
         return snap.map_markers(snap.snapshot_history(windows, station_table(spark, data_dir)), keep=("range_end",))
-    history = snap.snapshot_history(windows, station_table(spark, data_dir), since=span[0], until=span[1])
+    history = snap.snapshot_history(
+        windows,
+        station_table(spark, data_dir),
+        since=F.timestamp_micros(F.lit(span[0])),
+        until=F.timestamp_micros(F.lit(span[1])),
+    )
     return snap.map_markers(history, keep=(F.col("range_end").alias("refresh_at"),))
 
 

@@ -51,10 +51,13 @@ def spread(df: DataFrame) -> DataFrame:
     parallelism).
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan's own split.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def split_source_path(path: str) -> tuple[str, str | None]:
