@@ -118,3 +118,16 @@ def test_streaming_poll_ingest_matches_batch(spark, mid_dir, scratch):
     ).awaitTermination()
     published = read_topic(spark, topic).select(F.col("key").cast("string"), F.col("value").cast("string"))
     assert spark_rows(published) == spark_rows(poll_messages(spark, mid_dir).select("key", "value"))
+
+
+def test_replayed_station_messages_change_nothing(spark, small_dir, scratch):
+    from roadflow.streaming.stations import start_current_location_stream
+    from roadflow.streaming.tables import MergeTable
+
+    table = MergeTable(f"{scratch}/table", ("station_id",), version="version")
+    topic = streams.stations_topic(small_dir)
+    start_current_location_stream(spark, topic, table, f"{scratch}/checkpoint_a").awaitTermination()
+    first = spark_rows(table.read(spark))
+    # A second consumer with its own checkpoint merges every message again.
+    start_current_location_stream(spark, topic, table, f"{scratch}/checkpoint_b").awaitTermination()
+    assert spark_rows(table.read(spark)) == first
