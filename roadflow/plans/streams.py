@@ -47,16 +47,46 @@ def congestion_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.read_congestion_table(spark, f"{out}/table").select(*CONGESTION_COLUMNS)
 
 
-def congestion_windows_default_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The congestion stream as deployed, on Spark's default trigger (a new
-    micro-batch whenever the previous one ends); stopped here once it has
-    caught up with the topic."""
+def congestion_windows_default_trigger(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
+    """The congestion stream as deployed: Spark's default trigger (a new
+    micro-batch whenever the previous one ends) while messages keep arriving.
+
+    The topic is staged as a folder that grows in ``slices`` parts by publish
+    time, each added while the query runs; the query is stopped once it has
+    caught up with the last part.  Windows finish as the watermark passes
+    them, and contributions arriving after their window finished are dropped.
+    """
     out = run_dir(spark, "congestion_stream_default")
-    query = cs.start_congestion_stream(
-        spark, readings_topic(data_dir), f"{out}/table", f"{out}/checkpoint", trigger=None
-    )
+    topic_dir = f"{out}/topic"
+    landed = read_landed(spark, data_dir, READINGS)
+    span = landed.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    if span[0] is None:
+        landed.write.mode("append").parquet(topic_dir)
+        cuts = []
+    else:
+        step = (span[1] - span[0]) // slices + 1
+        cuts = [span[0] + step * i for i in range(1, slices)]
+    bounds = [None, *cuts, None]
+    us = F.unix_micros("timestamp")
+
+    def part(lo, hi):
+        # One file per slice: the running query polls the folder, and a single
+        # file appears atomically, so a slice is never seen half-written.
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (us >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (us < F.lit(hi))
+        return landed.where(cond).coalesce(1)
+
+    if span[0] is not None:
+        part(bounds[0], bounds[1]).write.mode("append").parquet(topic_dir)
+    query = cs.start_congestion_stream(spark, Topic(topic_dir), f"{out}/table", f"{out}/checkpoint", trigger=None)
     try:
         query.processAllAvailable()
+        for lo, hi in zip(bounds[1:-1], bounds[2:]):
+            part(lo, hi).write.mode("append").parquet(topic_dir)
+            query.processAllAvailable()
     finally:
         query.stop()
     return cs.read_congestion_table(spark, f"{out}/table").select(*CONGESTION_COLUMNS)
@@ -65,18 +95,12 @@ def congestion_windows_default_trigger(spark: SparkSession, data_dir: str) -> Da
 def read_reading_stream(spark: SparkSession, data_dir: str, starting_offsets: str = "earliest") -> DataFrame:
     """Pass every record of the readings topic through a checkpointed stream
     into a table, once each."""
+    from roadflow.streaming.records import start_record_stream
+
     out = run_dir(spark, "reading_stream")
-    records = read_topic_stream(spark, readings_topic(data_dir), starting_offsets).select(
-        "key", "value", "partition", "offset", "timestamp"
-    )
-    query = (
-        records.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{out}/table")
-    )
-    query.awaitTermination()
-    return spark.read.schema(records.schema).parquet(f"{out}/table")
+    start_record_stream(spark, readings_topic(data_dir), f"{out}/table", f"{out}/checkpoint", starting_offsets).awaitTermination()
+    schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    return spark.read.schema(schema).parquet(f"{out}/table")
 
 
 def load_station_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,3 +131,30 @@ def test_replayed_station_messages_change_nothing(spark, small_dir, scratch):
     # A second consumer with its own checkpoint merges every message again.
     start_current_location_stream(spark, topic, table, f"{scratch}/checkpoint_b").awaitTermination()
     assert spark_rows(table.read(spark)) == first
+
+
+def test_record_stream_restart_continues_after_committed_offsets(spark, small_dir, scratch):
+    from roadflow.streaming.records import start_record_stream
+
+    landed = read_landed(spark, small_dir, READINGS)
+    cut = F.lit(datetime.datetime(2025, 3, 4, 5, 30, tzinfo=UTC))
+    topic = f"{scratch}/topic"
+    landed.where(F.col("timestamp") < cut).write.mode("append").parquet(topic)
+    start_record_stream(spark, Topic(topic), f"{scratch}/table", f"{scratch}/ck").awaitTermination()
+    first = spark.read.parquet(f"{scratch}/table").count()
+    landed.where(F.col("timestamp") >= cut).write.mode("append").parquet(topic)
+    start_record_stream(spark, Topic(topic), f"{scratch}/table", f"{scratch}/ck").awaitTermination()
+    stored = spark.read.parquet(f"{scratch}/table")
+    assert 0 < first < stored.count() == landed.count()
+    assert stored.select("partition", "offset").distinct().count() == landed.count()
+
+
+def test_default_trigger_stream_matches_its_slices(spark, small_dir):
+    got = streams.congestion_windows_default_trigger(spark, small_dir, slices=3)
+    landed = read_landed(spark, small_dir, READINGS)
+    span = landed.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    step = (span[1] - span[0]) // 3 + 1
+    epoch = datetime.datetime(1970, 1, 1, tzinfo=UTC)
+    cuts = [epoch + datetime.timedelta(microseconds=span[0] + step * i) for i in (1, 2)]
+    model = streams.congestion_windows_by_arrival(spark, small_dir, cuts=cuts)
+    assert spark_rows(got) == spark_rows(model)
