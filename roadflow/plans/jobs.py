@@ -76,9 +76,10 @@ def ingest_catalog(args) -> None:
 
 
 def congestion(args) -> None:
-    from roadflow.streaming.congestion import start_congestion_stream
+    from roadflow.streaming.congestion import configure_state, start_congestion_stream
 
     spark = _session("roadflow-congestion")
+    configure_state(spark, rocksdb=args.rocksdb, state_partitions=args.state_partitions)
     trigger = "available_now" if args.once else args.trigger
     query = start_congestion_stream(
         spark, _topic(args.topic, args.kafka), args.table, args.checkpoint, trigger=trigger,
@@ -172,6 +173,8 @@ def main(argv=None) -> None:
     p.add_argument("--lateness", default="1 minute")
     p.add_argument("--trigger", default=None, help="processing-time interval; default: Spark's default trigger")
     p.add_argument("--once", action="store_true", help="drain what is available and stop")
+    p.add_argument("--rocksdb", action="store_true", help="keep window state in RocksDB")
+    p.add_argument("--state-partitions", type=int, default=None, help="fixed by the first run of a checkpoint")
     p.set_defaults(run=congestion)
 
     p = sub.add_parser("stations")
