@@ -73,14 +73,17 @@ def is_station_consistent(station_id: Column, sensor_station_id: Column) -> Colu
 
 
 def filter_speed_unit(readings: DataFrame, unit: str = SPEED_UNIT) -> DataFrame:
+    """Keep readings whose unit is exactly ``unit`` (default ``km/h``)."""
     return readings.where(is_speed_unit(F.col("unit"), unit))
 
 
 def filter_valid_speed(readings: DataFrame, lo: float = MIN_SPEED, hi: float = MAX_SPEED) -> DataFrame:
+    """Keep readings with a usable value: not null, not NaN, in ``[lo, hi)``."""
     return readings.where(is_valid_speed(F.col("value"), lo, hi))
 
 
 def filter_station_consistency(readings: DataFrame) -> DataFrame:
+    """Keep readings whose parent station id equals the sensor's own (both present)."""
     return readings.where(is_station_consistent(F.col("station_id"), F.col("station_id_sensor_value")))
 
 

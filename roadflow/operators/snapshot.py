@@ -113,6 +113,7 @@ def select_windows_for_ranges(ranges: DataFrame, windows: DataFrame, keep=("requ
 
 
 def station_text_key(df: DataFrame) -> DataFrame:
+    """Station id as decimal text, the key of the station table."""
     return df.withColumn("station_id", F.col("station_id").cast("string"))
 
 

@@ -46,6 +46,7 @@ def _session(app: str) -> SparkSession:
 
 
 def ingest_polls(args) -> None:
+    """Publish the reading messages of landed polls and append the skip report."""
     from roadflow.operators import ingest as ing
     from roadflow.sources.topics import write_messages
 
@@ -56,6 +57,7 @@ def ingest_polls(args) -> None:
 
 
 def ingest_polls_stream(args) -> None:
+    """Publish reading messages continuously as poll documents land."""
     from roadflow.streaming.ingest import start_poll_ingest_stream
 
     spark = _session("roadflow-ingest-polls-stream")
@@ -66,6 +68,7 @@ def ingest_polls_stream(args) -> None:
 
 
 def ingest_catalog(args) -> None:
+    """Publish the station messages of landed catalog pages and append the skip report."""
     from roadflow.operators import ingest as ing
     from roadflow.sources.topics import write_messages
 
@@ -76,6 +79,7 @@ def ingest_catalog(args) -> None:
 
 
 def congestion(args) -> None:
+    """Run the congestion stream: finished windows appended to the window table."""
     from roadflow.streaming.congestion import configure_state, start_congestion_stream
 
     spark = _session("roadflow-congestion")
@@ -89,6 +93,7 @@ def congestion(args) -> None:
 
 
 def stations(args) -> None:
+    """Run the station stream: every station message appended to the station table."""
     from roadflow.streaming.stations import start_station_table_stream
 
     spark = _session("roadflow-stations")
@@ -100,6 +105,7 @@ def stations(args) -> None:
 
 
 def windows_batch(args) -> None:
+    """Recompute every window of a topic, open ones included, into a date-partitioned table."""
     from roadflow.operators.readings import clean_readings, decode_reading_messages
     from roadflow.operators.windows import congestion_windows, write_window_table
     from roadflow.sources.topics import read_topic
@@ -110,6 +116,7 @@ def windows_batch(args) -> None:
 
 
 def serve(args) -> None:
+    """Answer logged map requests from the stored tables as JSON Lines, one folder per request."""
     from roadflow.operators import snapshot as snap
 
     spark = _session("roadflow-serve")
@@ -121,6 +128,7 @@ def serve(args) -> None:
 
 
 def live_map(args) -> None:
+    """Every ``--every`` seconds, write the markers for the range ending at the current time."""
     from roadflow.operators import snapshot as snap
 
     spark = _session("roadflow-live-map")
@@ -138,6 +146,7 @@ def live_map(args) -> None:
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="roadflow.plans.jobs", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
 

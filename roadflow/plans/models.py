@@ -10,12 +10,15 @@ from roadflow.plans.windows import windows
 
 
 def predict_next_window_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each later-half window's predicted label five minutes ahead, learned on the earlier half."""
     return md.predict_next_label(windows(spark, data_dir).cache())
 
 
 def forecast_station_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each later-half window's forecast mean speed fifteen minutes ahead, learned on the earlier half."""
     return md.forecast_speed(windows(spark, data_dir).cache())
 
 
 def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped by the shape of their speed over the day (k-means), with named profiles."""
     return md.cluster_station_profiles(clean(spark, data_dir))

@@ -22,10 +22,12 @@ CLEAN_COLUMNS = (
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed readings topic (one row per record)."""
     return read_landed(spark, data_dir, READINGS)
 
 
 def decoded(spark: SparkSession, data_dir: str, keep=rd.RECORD_ID) -> DataFrame:
+    """Every reading record decoded, with the kept record columns."""
     return rd.decode_reading_messages(records(spark, data_dir), keep)
 
 
@@ -47,14 +49,17 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_speed_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids (partition, offset) of readings whose unit is exactly km/h."""
     return rd.filter_speed_unit(decoded(spark, data_dir)).select("partition", "offset")
 
 
 def filter_valid_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids of readings with a usable speed value (not null, not NaN, 0 <= v < 150)."""
     return rd.filter_valid_speed(decoded(spark, data_dir)).select("partition", "offset")
 
 
 def filter_station_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids of readings whose parent station id equals the sensor's own."""
     return rd.filter_station_consistency(decoded(spark, data_dir)).select("partition", "offset")
 
 
@@ -73,6 +78,7 @@ def encode_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per decoded station id: records, how many each cleaning rule removed, kept and kept without a time."""
     return rd.cleaning_drop_report(decoded(spark, data_dir))
 
 
@@ -90,14 +96,17 @@ def sensor_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages published more than once with byte-identical key and value, with first and last publish time."""
     return quality.repeated_messages(records(spark, data_dir))
 
 
 def publish_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, how far behind (or ahead of) their measurement time clean readings were published."""
     return quality.publish_lag_report(clean(spark, data_dir, keep=("partition", "offset", "timestamp")))
 
 
 def stale_sensors(spark: SparkSession, data_dir: str, threshold_minutes: int = 15) -> DataFrame:
+    """Per station sensor: newest measurement, newest publish time and whether the gap exceeds the threshold."""
     return quality.stale_sensors(
         clean(spark, data_dir, keep=("partition", "offset", "timestamp")), threshold_minutes
     )

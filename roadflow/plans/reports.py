@@ -12,26 +12,32 @@ from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, windows
 
 
 def station_congestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: windows per label, lowest mean speed and highest count over the history."""
     return an.station_congestion_summary(windows(spark, data_dir))
 
 
 def hourly_congestion_profile(spark: SparkSession, data_dir: str, zone: str = "Europe/Helsinki") -> DataFrame:
+    """Per station and local hour: windows, congested share and mean of the window speeds."""
     return an.hourly_congestion_profile(windows(spark, data_dir), zone)
 
 
 def top_congested_stations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k stations with the most congested windows, ranked, with their current location."""
     return an.top_congested_stations(windows(spark, data_dir), current_locations(spark, data_dir), k)
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive congested windows per station, with start, end, length and worst label."""
     return an.congestion_episodes(windows(spark, data_dir))
 
 
 def congestion_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each label follows each label between a station's windows one minute apart."""
     return an.congestion_state_transitions(windows(spark, data_dir))
 
 
 def regional_congestion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows of located stations aggregated per window onto a longitude-latitude grid."""
     return an.regional_congestion_grid(windows(spark, data_dir), current_locations(spark, data_dir))
 
 
@@ -41,22 +47,27 @@ def congestion_onset_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_speed_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC minute with clean readings: counts and mean speed."""
     return tsr.station_speed_minutely(clean(spark, data_dir))
 
 
 def speed_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 85th percentile speed per station and UTC hour."""
     return tsr.speed_percentiles(clean(spark, data_dir))
 
 
 def active_stations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct stations with clean readings per UTC minute."""
     return tsr.active_stations(clean(spark, data_dir))
 
 
 def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of whole minutes without clean readings inside each station's reporting span."""
     return tsr.coverage_gaps(tsr.station_speed_minutely(clean(spark, data_dir)))
 
 
 def forward_filled_station_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A regular per-minute speed series per station, gaps filled from the last known minute."""
     return tsr.forward_filled_speed(tsr.station_speed_minutely(clean(spark, data_dir)))
 
 

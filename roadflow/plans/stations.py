@@ -14,10 +14,12 @@ DECODED_STATION_COLUMNS = (
 
 
 def station_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed station topic (one row per record)."""
     return read_landed(spark, data_dir, STATION_MESSAGES)
 
 
 def decoded_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station record decoded, with partition, offset and publish time."""
     return st.decode_station_messages(station_records(spark, data_dir), keep=("partition", "offset", "timestamp"))
 
 
@@ -28,14 +30,17 @@ def station_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current location per station id, with the version that decided it."""
     return st.current_station_locations(decoded_stations(spark, data_dir))
 
 
 def decode_station_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station record decoded, with partition, offset, key and publish time for auditing."""
     return decoded_stations(spark, data_dir).select(*DECODED_STATION_COLUMNS)
 
 
 def conflicting_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids stored more than once, with how many different locations their rows give."""
     return st.conflicting_station_records(station_table(spark, data_dir))
 
 
@@ -45,6 +50,7 @@ def current_station_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlocated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window station id that cannot be placed on a map: the reason and its window count."""
     return st.unlocated_windows(windows(spark, data_dir), station_table(spark, data_dir))
 
 

@@ -29,10 +29,12 @@ DEFAULT_RESTART_AT = datetime.datetime(2025, 3, 4, 5, 30, tzinfo=UTC)
 
 
 def readings_topic(data_dir: str) -> Topic:
+    """The landed readings topic of a data folder."""
     return Topic(table_path(data_dir, READINGS))
 
 
 def stations_topic(data_dir: str) -> Topic:
+    """The landed station topic of a data folder."""
     return Topic(table_path(data_dir, STATION_MESSAGES))
 
 
@@ -200,6 +202,7 @@ def upsert_congestion_windows(spark: SparkSession, data_dir: str, cuts=None) ->
 
 
 def late_window_contributions(spark: SparkSession, data_dir: str, cuts=None) -> DataFrame:
+    """Every (reading, window) contribution the stream drops as late, with the watermark in force."""
     _, contribs = _arrival(spark, data_dir, cuts)
     return contribs.where(F.col("late")).select(
         "partition", "offset", "window_start", F.col("wm_before").alias("watermark")
@@ -207,6 +210,7 @@ def late_window_contributions(spark: SparkSession, data_dir: str, cuts=None) ->
 
 
 def watermark_progress(spark: SparkSession, data_dir: str, cuts=None) -> DataFrame:
+    """Per arrival-ordered micro-batch: records, watermark after it and contributions dropped in it."""
     marks, contribs = _arrival(spark, data_dir, cuts)
     dropped = contribs.where(F.col("late")).groupBy("batch_start").agg(F.count(F.lit(1)).alias("dropped"))
     return marks.join(dropped, "batch_start", "left").select(

@@ -36,20 +36,24 @@ def sliding_window_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_vehicle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (window, station): clean readings with a sensor id."""
     return win.window_stats(clean(spark, data_dir)).select("window_start", "station_id", "vehicle_count")
 
 
 def window_avg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (window, station): mean value of the clean readings."""
     return win.window_stats(clean(spark, data_dir)).select("window_start", "station_id", "avg_speed")
 
 
 def classify_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's label from its unrounded mean speed and reading count."""
     return windows(spark, data_dir).select(
         "window_start", "station_id", "avg_speed", "vehicle_count", "congestion_state"
     )
 
 
 def congestion_color(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's marker colour by its label."""
     from roadflow.functions.congestion import congestion_color as color
 
     return windows(spark, data_dir).select(
@@ -58,6 +62,7 @@ def congestion_color(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marker_popup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's map popup text."""
     from roadflow.functions.congestion import marker_popup as popup
 
     return windows(spark, data_dir).select(
