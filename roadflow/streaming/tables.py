@@ -1,11 +1,18 @@
 """Keyed tables that streams merge into (upserts without a table format).
 
-A :class:`MergeTable` stores one folder of rows per micro-batch, each row
-stamped with a version.  Reading it keeps, per key, the row with the highest
-version: a merge-on-read upsert.  Writing a batch replaces that batch's own
-folder, so a micro-batch that is retried after a failure rewrites the same
-rows instead of adding copies, and replaying rows that carry their own
-version (such as a message's publish time) changes nothing.
+A :class:`MergeTable` stores one folder of rows per micro-batch
+(``_batch=N``), each row stamped with a version.  Reading it keeps, per key,
+the row with the highest version: a merge-on-read upsert.  Writing a batch
+replaces that batch's own folder, so a micro-batch that is retried after a
+failure rewrites the same rows instead of adding copies, and replaying rows
+that carry their own version (such as a message's publish time) changes
+nothing.
+
+:meth:`MergeTable.compact` writes the current rows as a snapshot
+(``_snapshot=N``) and records it in a small log (``_snapshots``); reads then
+take the latest recorded snapshot plus only the batches after it, selected by
+partition pruning, so reads stay bounded however long the stream runs.  Older
+folders are left in place for their owner to remove.
 """
 
 from __future__ import annotations
@@ -14,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 @dataclass(frozen=True)
@@ -27,18 +35,51 @@ class MergeTable:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of rows (at most one per key)."""
-        stamped = rows.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
+        stamped = rows.withColumn("_order", F.lit(int(batch_id)).cast("long"))
         if self.version is None:
-            stamped = stamped.withColumn("_version", F.col("_batch"))
+            stamped = stamped.withColumn("_version", F.col("_order"))
         else:
             stamped = stamped.withColumn("_version", F.col(self.version))
         stamped.write.mode("overwrite").parquet(f"{self.path}/_batch={int(batch_id)}")
 
+    def _latest_snapshot(self, spark: SparkSession):
+        try:
+            return spark.read.parquet(f"{self.path}/_snapshots").agg(F.max("snapshot")).first()[0]
+        except AnalysisException:
+            return None
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        snapshot = self._latest_snapshot(spark)
+        try:
+            batches = spark.read.option("basePath", self.path).parquet(f"{self.path}/_batch=*")
+        except AnalysisException:
+            batches = None
+        if snapshot is None:
+            return batches.drop("_batch")
+        base = spark.read.parquet(f"{self.path}/_snapshot={int(snapshot)}")
+        if batches is None:
+            return base
+        newer = batches.where(F.col("_batch") > F.lit(int(snapshot))).drop("_batch")
+        return base.unionByName(newer)
+
+    def _current(self, spark: SparkSession) -> DataFrame:
+        rows = self._stored(spark)
+        cols = [c for c in rows.columns if c not in self.keys and c not in ("_order", "_version")]
+        order = F.struct("_version", "_order")
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*cols, "_order", "_version"), order).alias("_row")
+        )
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in cols + ["_order", "_version"]])
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Current rows: per key, the row with the highest version (ties go to
         the later micro-batch)."""
-        rows = spark.read.option("basePath", self.path).parquet(f"{self.path}/_batch=*")
-        cols = [c for c in rows.columns if c not in self.keys and c not in ("_batch", "_version")]
-        order = F.struct("_version", "_batch")
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), order).alias("_row"))
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+        return self._current(spark).drop("_order", "_version")
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the rows current after ``batch_id`` as a snapshot and record
+        it; call it from the micro-batch ``batch_id`` after its merge."""
+        current = self._current(spark)
+        current.write.mode("overwrite").parquet(f"{self.path}/_snapshot={int(batch_id)}")
+        log = spark.createDataFrame([(int(batch_id),)], "snapshot long")
+        log.write.mode("append").parquet(f"{self.path}/_snapshots")

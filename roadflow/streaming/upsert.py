@@ -22,15 +22,19 @@ def start_upsert_stream(
     checkpoint: str,
     lateness: str = ALLOWED_LATENESS,
     available_now: bool = True,
+    compact_every: int = 100,
 ):
     """Run the congestion aggregation in update mode and merge each
     micro-batch's changed windows into ``table``.  Late contributions are
-    dropped per window exactly as in the appending stream."""
+    dropped per window exactly as in the appending stream.  Every
+    ``compact_every`` micro-batches the table is compacted into a snapshot."""
     records = read_topic_stream(spark, topic)
     windows = congestion_windows_stream(records, lateness)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.select(*CONGESTION_COLUMNS), batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch.sparkSession, batch_id)
 
     writer = windows.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
@@ -38,8 +42,10 @@ def start_upsert_stream(
     return writer.start()
 
 
-def run_upsert_stream(spark: SparkSession, topic: Topic, table_path: str, checkpoint: str) -> MergeTable:
+def run_upsert_stream(
+    spark: SparkSession, topic: Topic, table_path: str, checkpoint: str, compact_every: int = 100
+) -> MergeTable:
     """Drain a topic through the upserting stream; returns the merged table."""
     table = MergeTable(table_path, WINDOW_KEYS)
-    start_upsert_stream(spark, topic, table, checkpoint).awaitTermination()
+    start_upsert_stream(spark, topic, table, checkpoint, compact_every=compact_every).awaitTermination()
     return table

@@ -78,7 +78,7 @@ def test_upsert_stream_matches_model(spark, small_dir, scratch):
         if hi is not None:
             part = part.where(F.col("timestamp") < F.lit(hi))
         part.write.mode("append").parquet(topic)
-        table = run_upsert_stream(spark, Topic(topic), f"{scratch}/table", f"{scratch}/checkpoint")
+        table = run_upsert_stream(spark, Topic(topic), f"{scratch}/table", f"{scratch}/checkpoint", compact_every=1)
     real = table.read(spark).select(*CONGESTION_COLUMNS)
     model = streams.upsert_congestion_windows(spark, small_dir, cuts=cuts)
     assert spark_rows(real) == spark_rows(model)
@@ -158,3 +158,19 @@ def test_default_trigger_stream_matches_its_slices(spark, small_dir):
     cuts = [epoch + datetime.timedelta(microseconds=span[0] + step * i) for i in (1, 2)]
     model = streams.congestion_windows_by_arrival(spark, small_dir, cuts=cuts)
     assert spark_rows(got) == spark_rows(model)
+
+
+def test_merge_table_compaction_keeps_current_rows(spark, scratch):
+    from roadflow.streaming.tables import MergeTable
+
+    table = MergeTable(f"{scratch}/t", ("k",))
+    table.merge(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
+    table.merge(spark.createDataFrame([(2, "c")], "k int, v string"), 1)
+    table.compact(spark, 1)
+    batch2 = spark.createDataFrame([(1, "d"), (3, "e")], "k int, v string")
+    table.merge(batch2, 2)
+    table.merge(batch2, 2)  # a retried micro-batch rewrites its own folder
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, "d"), (2, "c"), (3, "e")]
+    table.compact(spark, 2)
+    table.merge(spark.createDataFrame([(3, "f")], "k int, v string"), 3)
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, "d"), (2, "c"), (3, "f")]
