@@ -87,7 +87,7 @@ def congestion(args) -> None:
     trigger = "available_now" if args.once else args.trigger
     query = start_congestion_stream(
         spark, _topic(args.topic, args.kafka), args.table, args.checkpoint, trigger=trigger,
-        starting_offsets=args.starting_offsets, lateness=args.lateness,
+        starting_offsets=args.starting_offsets, lateness=args.lateness, size=args.size, slide=args.slide,
     )
     query.awaitTermination()
 
@@ -112,7 +112,8 @@ def windows_batch(args) -> None:
 
     spark = _session("roadflow-windows-batch")
     records = read_topic(spark, _topic(args.topic, args.kafka))
-    write_window_table(congestion_windows(clean_readings(decode_reading_messages(records))), args.table)
+    clean = clean_readings(decode_reading_messages(records))
+    write_window_table(congestion_windows(clean, size=args.size, slide=args.slide), args.table)
 
 
 def serve(args) -> None:
@@ -180,6 +181,8 @@ def main(argv=None) -> None:
     p.add_argument("--kafka")
     p.add_argument("--starting-offsets", default="latest")
     p.add_argument("--lateness", default="1 minute")
+    p.add_argument("--size", default="5 minutes", help="window length")
+    p.add_argument("--slide", default="1 minute", help="window slide")
     p.add_argument("--trigger", default=None, help="processing-time interval; default: Spark's default trigger")
     p.add_argument("--once", action="store_true", help="drain what is available and stop")
     p.add_argument("--rocksdb", action="store_true", help="keep window state in RocksDB")
@@ -198,6 +201,8 @@ def main(argv=None) -> None:
     p = sub.add_parser("windows-batch")
     p.add_argument("--topic", required=True)
     p.add_argument("--table", required=True)
+    p.add_argument("--size", default="5 minutes", help="window length")
+    p.add_argument("--slide", default="1 minute", help="window slide")
     p.add_argument("--kafka")
     p.set_defaults(run=windows_batch)
 
