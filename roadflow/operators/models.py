@@ -53,8 +53,22 @@ def with_lags(windows: DataFrame) -> DataFrame:
     return windows.join(prev5, ["station_id", "window_start"], "left").join(prev10, ["station_id", "window_start"], "left")
 
 
+# Band edges around the congestion rule's thresholds (speed km/h, reading count):
+# how close a window is to a threshold says most about its next label.
+SPEED_EDGES = (5.0, 10.0, 15.0, 25.0, 35.0, 45.0, 60.0, 80.0)
+COUNT_EDGES = (20, 35, 50, 75, 100)
+
+
+def _band(x: Column, edges) -> Column:
+    """Index of the first edge that ``x`` does not exceed (len(edges) above all)."""
+    expr = None
+    for i, edge in enumerate(edges):
+        expr = F.when(x <= edge, F.lit(i)) if expr is None else expr.when(x <= edge, F.lit(i))
+    return expr.otherwise(F.lit(len(edges)))
+
+
 def _speed_band(speed: Column) -> Column:
-    return F.least(F.floor(speed / 10), F.lit(12)).cast("int")
+    return _band(speed, SPEED_EDGES)
 
 
 def _trend(now: Column, before: Column) -> Column:
@@ -64,7 +78,7 @@ def _trend(now: Column, before: Column) -> Column:
     )
 
 
-FEATURES = ("congestion_state", "f_state_5", "f_band", "f_trend")
+FEATURES = ("congestion_state", "f_state_5", "f_band", "f_count", "f_trend")
 
 
 def predict_next_label(windows: DataFrame, horizon_minutes: int = 5, min_support: int = 5, margin: float = 0.05):
@@ -84,6 +98,7 @@ def predict_next_label(windows: DataFrame, horizon_minutes: int = 5, min_support
         "congestion_state",
         F.coalesce(F.col("state_5"), F.lit("none")).alias("f_state_5"),
         _speed_band(F.col("avg_speed")).alias("f_band"),
+        _band(F.col("vehicle_count"), COUNT_EDGES).alias("f_count"),
         _trend(F.col("avg_speed"), F.col("speed_5")).alias("f_trend"),
     )
     target = shifted(windows, horizon_minutes, {"congestion_state": "target"})
