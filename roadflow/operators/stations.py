@@ -65,21 +65,6 @@ def current_station_locations(decoded: DataFrame) -> DataFrame:
     )
 
 
-def merge_station_locations(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert newer station locations over a current-location table.
-
-    Both inputs have the columns of :func:`current_station_locations`, including
-    its ``version``.  The newer version wins per station; replays are no-ops.
-    """
-    both = current.unionByName(updates)
-    latest = F.struct("longitude", "latitude", "altitude", "updated_at")
-    return (
-        both.groupBy("station_id")
-        .agg(F.max_by(latest, F.col("version")).alias("s"), F.max("version").alias("version"))
-        .select("station_id", "s.longitude", "s.latitude", "s.altitude", "s.updated_at", "version")
-    )
-
-
 def unlocated_windows(windows: DataFrame, stations: DataFrame) -> DataFrame:
     """Per window station id that cannot be placed on a map: 'no_station' when
     no station row has the id, 'no_coordinates' when none of its rows has both
