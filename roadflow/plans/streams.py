@@ -19,7 +19,7 @@ from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, WINDOW_CONTRIBU
 from roadflow.schemas import CONGESTION_COLUMNS
 from roadflow.session import run_dir
 from roadflow.sources.landed import READINGS, STATION_MESSAGES, read_landed, table_path
-from roadflow.sources.topics import Topic, read_topic_stream
+from roadflow.sources.topics import Topic
 from roadflow.streaming import congestion as cs
 from roadflow.streaming import stations as ss
 from roadflow.streaming.tables import MergeTable
@@ -183,9 +183,16 @@ def _arrival(spark: SparkSession, data_dir: str, cuts=None):
     return marks, arr.contributions(clean, marks)
 
 
-def congestion_windows_by_arrival(spark: SparkSession, data_dir: str, cuts=None) -> DataFrame:
+def congestion_windows_by_arrival(spark: SparkSession, data_dir: str, cuts=None, replay: bool = False) -> DataFrame:
     """Windows the stream emits when consuming the topic in arrival order, one
-    micro-batch per cut interval (default: per publish minute)."""
+    micro-batch per cut interval (default: per publish minute).
+
+    Computed in batch from the stream's rules; with ``replay`` and explicit
+    ``cuts`` the real stream is run once per interval instead."""
+    if replay and cuts:
+        from roadflow.streaming.replay import replay_congestion
+
+        return replay_congestion(spark, read_landed(spark, data_dir, READINGS), cuts, run_dir(spark, "replay"))
     marks, contribs = _arrival(spark, data_dir, cuts)
     final = marks.agg(F.max(F.unix_micros("wm_after"))).first()[0]
     windows = arr.windows_from_contributions(contribs, DEFAULT_THRESHOLDS)
@@ -194,9 +201,16 @@ def congestion_windows_by_arrival(spark: SparkSession, data_dir: str, cuts=None)
     return windows.where(F.col("window_end") <= F.timestamp_micros(F.lit(final))).select(*CONGESTION_COLUMNS)
 
 
-def upsert_congestion_windows(spark: SparkSession, data_dir: str, cuts=None) -> DataFrame:
+def upsert_congestion_windows(spark: SparkSession, data_dir: str, cuts=None, replay: bool = False) -> DataFrame:
     """The window table an upserting stream leaves after draining: every window
-    with a contribution that was not late, open windows included."""
+    with a contribution that was not late, open windows included.
+
+    Computed in batch from the stream's rules; with ``replay`` and explicit
+    ``cuts`` the real upserting stream is run once per interval instead."""
+    if replay and cuts:
+        from roadflow.streaming.replay import replay_upsert
+
+        return replay_upsert(spark, read_landed(spark, data_dir, READINGS), cuts, run_dir(spark, "replay_upsert"))
     _, contribs = _arrival(spark, data_dir, cuts)
     return arr.windows_from_contributions(contribs, DEFAULT_THRESHOLDS).select(*CONGESTION_COLUMNS)
 

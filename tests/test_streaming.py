@@ -16,30 +16,15 @@ from roadflow.streaming import congestion as cs
 UTC = datetime.timezone.utc
 
 
-def _stream_in_batches(spark, data_dir, cuts, out):
-    """Feed the landed readings to a real congestion stream one cut interval at
-    a time, restarting it from its checkpoint for every interval."""
-    landed = read_landed(spark, data_dir, READINGS)
-    bounds = [None, *sorted(cuts), None]
-    topic, table, checkpoint = f"{out}/topic", f"{out}/table", f"{out}/checkpoint"
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        part = landed
-        if lo is not None:
-            part = part.where(F.col("timestamp") >= F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("timestamp") < F.lit(hi))
-        part.write.mode("append").parquet(topic)
-        cs.run_congestion_stream(spark, Topic(topic), table, checkpoint)
-    return cs.read_congestion_table(spark, table).select(*CONGESTION_COLUMNS)
-
-
 def test_multi_batch_stream_matches_arrival_model(spark, small_dir, scratch):
     cuts = [
         datetime.datetime(2025, 3, 4, 4, 40, tzinfo=UTC),
         datetime.datetime(2025, 3, 4, 5, 20, tzinfo=UTC),
         datetime.datetime(2025, 3, 4, 6, 10, tzinfo=UTC),
     ]
-    real = _stream_in_batches(spark, small_dir, cuts, scratch)
+    from roadflow.streaming.replay import replay_congestion
+
+    real = replay_congestion(spark, read_landed(spark, small_dir, READINGS), cuts, scratch)
     model = streams.congestion_windows_by_arrival(spark, small_dir, cuts=cuts)
     assert real.count() > 0
     assert spark_rows(real) == spark_rows(model)
@@ -64,22 +49,10 @@ def test_restart_without_new_data_writes_nothing(spark, small_dir, scratch):
 
 
 def test_upsert_stream_matches_model(spark, small_dir, scratch):
-    from roadflow.streaming.upsert import run_upsert_stream
+    from roadflow.streaming.replay import replay_upsert
 
     cuts = [datetime.datetime(2025, 3, 4, 5, 0, tzinfo=UTC), datetime.datetime(2025, 3, 4, 6, 0, tzinfo=UTC)]
-    landed = read_landed(spark, small_dir, READINGS)
-    topic = f"{scratch}/topic"
-    bounds = [None, *cuts, None]
-    table = None
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        part = landed
-        if lo is not None:
-            part = part.where(F.col("timestamp") >= F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("timestamp") < F.lit(hi))
-        part.write.mode("append").parquet(topic)
-        table = run_upsert_stream(spark, Topic(topic), f"{scratch}/table", f"{scratch}/checkpoint", compact_every=1)
-    real = table.read(spark).select(*CONGESTION_COLUMNS)
+    real = replay_upsert(spark, read_landed(spark, small_dir, READINGS), cuts, scratch, compact_every=1)
     model = streams.upsert_congestion_windows(spark, small_dir, cuts=cuts)
     assert spark_rows(real) == spark_rows(model)
 
