@@ -88,6 +88,7 @@ def congestion(args) -> None:
     query = start_congestion_stream(
         spark, _topic(args.topic, args.kafka), args.table, args.checkpoint, trigger=trigger,
         starting_offsets=args.starting_offsets, lateness=args.lateness, size=args.size, slide=args.slide,
+        spread_partitions=args.spread,
     )
     query.awaitTermination()
 
@@ -186,6 +187,7 @@ def main(argv=None) -> None:
     p.add_argument("--trigger", default=None, help="processing-time interval; default: Spark's default trigger")
     p.add_argument("--once", action="store_true", help="drain what is available and stop")
     p.add_argument("--rocksdb", action="store_true", help="keep window state in RocksDB")
+    p.add_argument("--spread", action="store_true", help="deal each micro-batch over the cores (few large files)")
     p.add_argument("--state-partitions", type=int, default=None, help="fixed by the first run of a checkpoint")
     p.set_defaults(run=congestion)
 

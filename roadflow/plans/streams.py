@@ -28,6 +28,10 @@ UTC = datetime.timezone.utc
 DEFAULT_RESTART_AT = datetime.datetime(2025, 3, 4, 5, 30, tzinfo=UTC)
 
 
+# The landed readings topic is one large file: spread each micro-batch over the cores.
+SPREAD = {"spread_partitions": True}
+
+
 def readings_topic(data_dir: str) -> Topic:
     """The landed readings topic of a data folder."""
     return Topic(table_path(data_dir, READINGS))
@@ -45,7 +49,7 @@ def congestion_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the congestion stream over the readings topic until drained and
     return the finished windows it appended."""
     out = run_dir(spark, "congestion_stream")
-    cs.run_congestion_stream(spark, readings_topic(data_dir), f"{out}/table", f"{out}/checkpoint")
+    cs.run_congestion_stream(spark, readings_topic(data_dir), f"{out}/table", f"{out}/checkpoint", **SPREAD)
     return cs.read_congestion_table(spark, f"{out}/table").select(*CONGESTION_COLUMNS)
 
 
@@ -83,7 +87,9 @@ def congestion_windows_default_trigger(spark: SparkSession, data_dir: str, slice
 
     if span[0] is not None:
         part(bounds[0], bounds[1]).write.mode("append").parquet(topic_dir)
-    query = cs.start_congestion_stream(spark, Topic(topic_dir), f"{out}/table", f"{out}/checkpoint", trigger=None)
+    query = cs.start_congestion_stream(
+        spark, Topic(topic_dir), f"{out}/table", f"{out}/checkpoint", trigger=None, **SPREAD
+    )
     try:
         query.processAllAvailable()
         for lo, hi in zip(bounds[1:-1], bounds[2:]):
@@ -124,9 +130,9 @@ def resume_after_restart(spark: SparkSession, data_dir: str, restart_at=DEFAULT_
     landed = read_landed(spark, data_dir, READINGS)
     cut = F.lit(restart_at).cast("timestamp")
     landed.where(F.col("timestamp") < cut).write.mode("append").parquet(topic_dir)
-    cs.run_congestion_stream(spark, Topic(topic_dir), table, checkpoint)
+    cs.run_congestion_stream(spark, Topic(topic_dir), table, checkpoint, **SPREAD)
     landed.where(F.col("timestamp") >= cut).write.mode("append").parquet(topic_dir)
-    cs.run_congestion_stream(spark, Topic(topic_dir), table, checkpoint)
+    cs.run_congestion_stream(spark, Topic(topic_dir), table, checkpoint, **SPREAD)
     return cs.read_congestion_table(spark, table).select(*CONGESTION_COLUMNS)
 
 
@@ -134,7 +140,7 @@ def congestion_state_counts_stream(spark: SparkSession, data_dir: str) -> DataFr
     """Stations per (window, label), maintained by a second stream that reads
     the finished windows the congestion stream appends."""
     out = run_dir(spark, "state_counts")
-    cs.run_congestion_stream(spark, readings_topic(data_dir), f"{out}/windows", f"{out}/windows_checkpoint")
+    cs.run_congestion_stream(spark, readings_topic(data_dir), f"{out}/windows", f"{out}/windows_checkpoint", **SPREAD)
     finished = spark.readStream.schema(spark.read.parquet(f"{out}/windows").schema).parquet(f"{out}/windows")
     counts = an.state_counts(finished)
 
@@ -245,7 +251,7 @@ def live_map_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     congestion stream has stored.  ``refresh_at`` is the refresh's range end.
     The live job does the same for the current time (see ``roadflow.plans.jobs``)."""
     out = run_dir(spark, "live_map")
-    cs.run_congestion_stream(spark, readings_topic(data_dir), f"{out}/table", f"{out}/checkpoint")
+    cs.run_congestion_stream(spark, readings_topic(data_dir), f"{out}/table", f"{out}/checkpoint", **SPREAD)
     windows = cs.read_congestion_table(spark, f"{out}/table")
     span = read_landed(spark, data_dir, READINGS).agg(
         F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))
