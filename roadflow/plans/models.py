@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.operators import models as md
 from roadflow.plans.readings import clean
 from roadflow.plans.windows import windows
+from roadflow.session import reliable_checkpoint
 
 
 def predict_next_window_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later-half window's predicted label five minutes ahead, learned on the earlier half."""
-    return md.predict_next_label(windows(spark, data_dir).cache())
+    return md.predict_next_label(reliable_checkpoint(windows(spark, data_dir)))
 
 
 def forecast_station_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later-half window's forecast mean speed fifteen minutes ahead, learned on the earlier half."""
-    return md.forecast_speed(windows(spark, data_dir).cache())
+    return md.forecast_speed(reliable_checkpoint(windows(spark, data_dir)))
 
 
 def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from roadflow.plans.readings import CLEAN_READINGS_ALL_SQL, DECODED_READINGS_SQL
 from roadflow.plans.stations import CURRENT_STATION_LOCATIONS_SQL, STATION_ROWS_SQL, current_locations, station_table
 from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, WINDOW_CONTRIBUTIONS_SQL
 from roadflow.schemas import CONGESTION_COLUMNS
-from roadflow.session import run_dir
+from roadflow.session import reliable_checkpoint, run_dir
 from roadflow.sources.landed import READINGS, STATION_MESSAGES, read_landed, table_path
 from roadflow.sources.topics import Topic
 from roadflow.streaming import congestion as cs
@@ -183,7 +183,7 @@ def _arrival(spark: SparkSession, data_dir: str, cuts=None):
         "clean", is_clean() & F.col("ts").isNotNull()
     )
     # One small row per micro-batch, used by several joins and aggregates.
-    marks = arr.batch_watermarks(batched).persist()
+    marks = reliable_checkpoint(arr.batch_watermarks(batched))
     clean = batched.where(F.col("clean")).select("partition", "offset", "batch_start", "station_id", "entry_id",
                                                  "value", "ts")
     return marks, arr.contributions(clean, marks)

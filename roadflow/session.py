@@ -57,3 +57,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/roadflow/{name}/{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` once into the shared checkpoint folder and return a
+    DataFrame that reads it back.
+
+    Used where a plan needs the same intermediate result twice (for a scalar
+    and for the rows): the result is computed once, survives the loss of an
+    executor, cuts the lineage, and is not registered in the session cache,
+    so later queries are not served from it.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+    return df.checkpoint(eager=True)
