@@ -16,7 +16,7 @@ from roadflow.operators.readings import decode_reading_messages, is_clean, with_
 from roadflow.plans.readings import CLEAN_READINGS_ALL_SQL, DECODED_READINGS_SQL
 from roadflow.plans.stations import CURRENT_STATION_LOCATIONS_SQL, STATION_ROWS_SQL, current_locations, station_table
 from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, WINDOW_CONTRIBUTIONS_SQL
-from roadflow.schemas import CONGESTION_COLUMNS
+from roadflow.schemas import CONGESTION_COLUMNS, CONGESTION_TABLE
 from roadflow.session import reliable_checkpoint, run_dir
 from roadflow.sources.landed import READINGS, STATION_MESSAGES, read_landed, table_path
 from roadflow.sources.topics import Topic
@@ -141,7 +141,7 @@ def congestion_state_counts_stream(spark: SparkSession, data_dir: str) -> DataFr
     the finished windows the congestion stream appends."""
     out = run_dir(spark, "state_counts")
     cs.run_congestion_stream(spark, readings_topic(data_dir), f"{out}/windows", f"{out}/windows_checkpoint", **SPREAD)
-    finished = spark.readStream.schema(spark.read.parquet(f"{out}/windows").schema).parquet(f"{out}/windows")
+    finished = spark.readStream.schema(CONGESTION_TABLE).parquet(f"{out}/windows")
     counts = an.state_counts(finished)
 
     def replace(batch: DataFrame, batch_id: int) -> None:

@@ -147,3 +147,11 @@ def test_merge_table_compaction_keeps_current_rows(spark, scratch):
     table.compact(spark, 2)
     table.merge(spark.createDataFrame([(3, "f")], "k int, v string"), 3)
     assert sorted(map(tuple, table.read(spark).collect())) == [(1, "d"), (2, "c"), (3, "f")]
+
+
+def test_stream_over_an_empty_topic_stores_an_empty_table(spark, small_dir, scratch):
+    landed = read_landed(spark, small_dir, READINGS)
+    landed.limit(0).write.parquet(f"{scratch}/topic")
+    cs.run_congestion_stream(spark, Topic(f"{scratch}/topic"), f"{scratch}/table", f"{scratch}/checkpoint")
+    stored = cs.read_congestion_table(spark, f"{scratch}/table")
+    assert stored.count() == 0 and "congestion_state" in stored.columns
