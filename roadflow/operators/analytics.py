@@ -165,3 +165,20 @@ def congestion_onsets(windows: DataFrame, lead_minutes: int = 5) -> DataFrame:
     pairs = before.join(now, ["station_id", "window_start"])
     onsets = pairs.where((F.col("from_state") == FREE) & is_congested(F.col("to_state")))
     return onsets.withColumn("speed_drop", F.col("speed_before") - F.col("speed_now"))
+
+
+def travel_time_index(windows: DataFrame) -> DataFrame:
+    """Per window: the station's free-flow speed (mean of its windows labelled
+    'Not congested') and the travel time index, free-flow speed divided by the
+    window's mean speed (1.0 is free flow, 2.0 means trips take twice as
+    long).  Null where either speed is missing or the window speed is 0."""
+    free_flow = (
+        windows.where(F.col("congestion_state") == FREE)
+        .groupBy("station_id")
+        .agg(F.avg("avg_speed").alias("free_flow_speed"))
+    )
+    joined = windows.join(broadcast_if_small(free_flow), "station_id", "left")
+    index = F.when(F.col("avg_speed") > 0, F.col("free_flow_speed") / F.col("avg_speed"))
+    return joined.select(
+        "window_start", "station_id", "avg_speed", "free_flow_speed", index.alias("travel_time_index")
+    )

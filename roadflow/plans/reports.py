@@ -9,6 +9,7 @@ from roadflow.operators import timeseries as tsr
 from roadflow.plans.readings import CLEAN_READINGS_ALL_SQL, clean
 from roadflow.plans.stations import CURRENT_STATION_LOCATIONS_SQL, current_locations
 from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, windows
+from roadflow.session import reliable_checkpoint
 
 
 def station_congestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,11 @@ def congestion_onset_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.congestion_onsets(windows(spark, data_dir))
 
 
+def travel_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's travel time index against its station's free-flow speed."""
+    return an.travel_time_index(reliable_checkpoint(windows(spark, data_dir)))
+
+
 def station_speed_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC minute with clean readings: counts and mean speed."""
     return tsr.station_speed_minutely(clean(spark, data_dir))
@@ -165,3 +171,12 @@ SELECT b.station_id, b.window_start, a.congestion_state AS from_state, a.avg_spe
 FROM w a JOIN w b ON a.station_id = b.station_id AND b.window_start = a.window_start + INTERVAL 5 MINUTE
 WHERE a.congestion_state = 'Not congested' AND b.congestion_state <> 'Not congested'
 """
+
+TRAVEL_TIME_INDEX_SQL = f"""
+WITH w AS ({CONGESTION_WINDOWS_BATCH_SQL}),
+f AS (SELECT station_id, avg(avg_speed) AS free_flow_speed FROM w
+      WHERE congestion_state = 'Not congested' GROUP BY station_id)
+SELECT w.window_start, w.station_id, w.avg_speed, f.free_flow_speed,
+       CASE WHEN w.avg_speed > 0 THEN f.free_flow_speed / w.avg_speed END AS travel_time_index
+FROM w LEFT JOIN f ON w.station_id = f.station_id
+"""
