@@ -12,6 +12,7 @@ Jobs:
 * ``windows-batch``   readings topic -> all congestion windows (batch recompute)
 * ``serve``           logged map requests -> located snapshots as JSON Lines
 * ``live-map``        every ``--every`` seconds, markers for the current range
+* ``report``          one window report over the stored window (and station) tables
 
 Every path, zone and time is an option.  Topics are folders of landed records
 unless ``--kafka`` names the bootstrap servers, in which case the topic
@@ -147,6 +148,46 @@ def live_map(args) -> None:
             time.sleep(args.every)
 
 
+# Window reports a data team runs over the stored tables: name -> (needs current
+# station locations, report function).
+def _reports():
+    from roadflow.operators import analytics as an
+
+    return {
+        "station_congestion_summary": (False, an.station_congestion_summary),
+        "hourly_congestion_profile": (False, an.hourly_congestion_profile),
+        "congestion_episodes": (False, an.congestion_episodes),
+        "congestion_state_transitions": (False, an.congestion_state_transitions),
+        "congestion_onset_alerts": (False, an.congestion_onsets),
+        "travel_time_index": (False, an.travel_time_index),
+        "top_congested_stations": (True, an.top_congested_stations),
+        "regional_congestion_grid": (True, an.regional_congestion_grid),
+        "latest_station_state": (True, an.latest_window_per_station),
+    }
+
+
+def report(args) -> None:
+    """Run one window report over the stored tables and write it as Parquet."""
+    from roadflow.operators.stations import current_station_locations
+    from roadflow.streaming.congestion import read_congestion_table
+
+    spark = _session(f"roadflow-report-{args.name}")
+    needs_stations, run = _reports()[args.name]
+    windows = read_congestion_table(spark, args.windows).drop("window_date")
+    if needs_stations:
+        if not args.station_topic:
+            raise SystemExit(f"{args.name} needs --station-topic")
+        from roadflow.operators.stations import decode_station_messages
+        from roadflow.sources.topics import read_topic
+
+        records = read_topic(spark, _topic(args.station_topic, args.kafka))
+        locations = current_station_locations(decode_station_messages(records, keep=("partition", "offset", "timestamp")))
+        result = run(windows, locations)
+    else:
+        result = run(windows)
+    result.write.mode("overwrite").parquet(args.out)
+
+
 def main(argv=None) -> None:
     """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="roadflow.plans.jobs", description=__doc__.split("\n\n")[0])
@@ -224,6 +265,14 @@ def main(argv=None) -> None:
     p.add_argument("--refreshes", type=int, default=None)
     p.set_defaults(run=live_map)
 
+    p = sub.add_parser("report")
+    p.add_argument("--name", required=True, choices=sorted(_reports()))
+    p.add_argument("--windows", required=True, help="stored window table")
+    p.add_argument("--station-topic", help="station topic, for reports that locate stations")
+    p.add_argument("--out", required=True)
+    p.add_argument("--kafka")
+    p.set_defaults(run=report)
+
     args = parser.parse_args(argv)
     args.run(args)
 

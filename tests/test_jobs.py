@@ -37,3 +37,16 @@ def test_jobs_chain(spark, small_dir, scratch):
 
     jobs.main(["windows-batch", "--topic", f"{small_dir}/tms_readings.parquet", "--table", f"{out}/all_windows"])
     assert spark.read.parquet(f"{out}/all_windows").count() >= windows.count()
+
+    jobs.main(["report", "--name", "station_congestion_summary", "--windows", f"{out}/all_windows",
+               "--out", f"{out}/summary"])
+    jobs.main(["report", "--name", "top_congested_stations", "--windows", f"{out}/all_windows",
+               "--station-topic", f"{small_dir}/station_messages.parquet", "--out", f"{out}/top"])
+    from roadflow.plans import reports
+
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/summary").collect())) == sorted(
+        map(tuple, reports.station_congestion_summary(spark, small_dir).collect())
+    )
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/top").collect()), key=str) == sorted(
+        map(tuple, reports.top_congested_stations(spark, small_dir).collect()), key=str
+    )
