@@ -29,9 +29,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Landed tables that grow with the traffic (the others grow only with the
-# number of stations or requests).
-LARGE_TABLES = (READINGS, TRAFFIC_POLLS)
+# Landed tables that grow with the traffic and are processed record by record
+# (poll documents are first deduplicated by id, a shuffle that spreads them
+# anyway; the other tables grow only with the number of stations or requests).
+LARGE_TABLES = (READINGS,)
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
