@@ -275,3 +275,15 @@ def test_coerce_value_from_text(spark):
     df = spark.createDataFrame([("12.5",), ("abc",), (None,), (" 7 ",), ("NaN",)], "value string")
     got = [r.value for r in rd.coerce_value(df).collect()]
     assert got[:4] == [12.5, None, None, 7.0] and math.isnan(got[4])
+
+
+def test_snapshot_of_an_empty_range_has_the_full_schema(spark, small_dir):
+    from roadflow.plans import stations, windows as plan_windows
+    from roadflow.schemas import SNAPSHOT_COLUMNS
+
+    snapshot = snap.traffic_snapshot(
+        plan_windows.windows(spark, small_dir), stations.station_table(spark, small_dir), utc(2030, 1, 1, 12, 0)
+    )
+    assert snapshot.count() == 0
+    assert tuple(snapshot.columns) == SNAPSHOT_COLUMNS
+    assert dict(snapshot.dtypes)["station_id"] == "string"
