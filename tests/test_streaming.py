@@ -155,3 +155,49 @@ def test_stream_over_an_empty_topic_stores_an_empty_table(spark, small_dir, scra
     cs.run_congestion_stream(spark, Topic(f"{scratch}/topic"), f"{scratch}/table", f"{scratch}/checkpoint")
     stored = cs.read_congestion_table(spark, f"{scratch}/table")
     assert stored.count() == 0 and "congestion_state" in stored.columns
+
+
+def test_late_data_and_restart_step_by_step(spark, scratch):
+    # Made-up readings of one station, fed one file per step; the query is
+    # restarted from the same checkpoint for every step.
+    import json as _json
+
+    def record(offset, event_time):
+        payload = {"event_time": event_time, "station_id": 7, "entry_id": 1, "station_id_sensor_value": 7,
+                   "sensor_name": "SPEED", "sensor_short_name": "v", "unit": "km/h", "value": 50.0}
+        return (b"7", _json.dumps(payload).encode(), "readings", 0, offset, utc_dt(2024, 1, 1, 1, 0), 0)
+
+    steps = [
+        ["2024-01-01T00:10:00Z"],
+        ["2024-01-01T00:14:00Z"],
+        ["2024-01-01T00:10:30Z", "2024-01-01T00:02:00Z"],
+        ["2024-01-01T00:30:00Z"],
+    ]
+    expected_new = [
+        {},
+        {"00:06": 1, "00:07": 1, "00:08": 1},
+        {},
+        {"00:09": 2, "00:10": 3, "00:11": 1, "00:12": 1, "00:13": 1, "00:14": 1},
+    ]
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    seen, offset = {}, 0
+    for events, want in zip(steps, expected_new):
+        rows = []
+        for event_time in events:
+            rows.append(record(offset, event_time))
+            offset += 1
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        query = cs.start_congestion_stream(spark, Topic(f"{scratch}/topic"), f"{scratch}/table", f"{scratch}/ck")
+        query.awaitTermination()
+        dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in query.recentProgress)
+        stored = {r.window_start.strftime("%H:%M"): r.vehicle_count
+                  for r in cs.read_congestion_table(spark, f"{scratch}/table").collect()}
+        new = {k: v for k, v in stored.items() if k not in seen}
+        assert new == want
+        if events[0] == "2024-01-01T00:10:30Z":
+            assert dropped == 8
+        seen.update(stored)
+
+
+def utc_dt(*args):
+    return datetime.datetime(*args, tzinfo=UTC)
