@@ -356,3 +356,23 @@ FROM ({ARRIVAL_BATCHES_SQL}) b
 LEFT JOIN (SELECT date_trunc('minute', "timestamp") AS batch_start, count(*) AS dropped
            FROM ({ARRIVAL_CONTRIBUTIONS_SQL}) c WHERE late GROUP BY 1) l USING (batch_start)
 """
+
+# The live map replayed: refreshes every five minutes of the publish span, each
+# drawing the finished windows overlapping or touching the range ending there.
+LIVE_MAP_REFRESH_SQL = f"""
+WITH w AS ({CONGESTION_WINDOWS_STREAM_SQL}),
+s AS ({STATION_ROWS_SQL}),
+b AS (
+  SELECT unnest(generate_series(
+           to_timestamp(ceil(epoch_us(min("timestamp")) / 300000000.0) * 300),
+           to_timestamp((epoch_us(max("timestamp")) // 300000000) * 300),
+           INTERVAL 5 MINUTE)) AS refresh_at
+  FROM tms_readings)
+SELECT b.refresh_at, s.latitude, s.longitude,
+  CASE w.congestion_state WHEN 'Full stop' THEN 'black' WHEN 'Heavy traffic' THEN 'red'
+       WHEN 'Slightly congested' THEN 'yellow' WHEN 'Not congested' THEN 'green' ELSE 'gray' END AS color,
+  'Station ID: ' || w.station_id || '<br>Vehicle Count: ' || w.vehicle_count || '<br>Avg Speed: '
+  || printf('%.2f', floor(w.avg_speed * 100 + 0.5) / 100) || '<br>Congestion: ' || w.congestion_state AS popup
+FROM b JOIN w ON w.window_start <= b.refresh_at AND w.window_end >= b.refresh_at - INTERVAL 5 MINUTE
+LEFT JOIN s ON CAST(w.station_id AS VARCHAR) = s.station_id
+"""

@@ -62,6 +62,7 @@ CASES = [
     (streams.late_window_contributions, streams.LATE_WINDOW_CONTRIBUTIONS_SQL),
     (streams.watermark_progress, streams.WATERMARK_PROGRESS_SQL),
     (streams.resume_after_restart, streams.RESUME_AFTER_RESTART_SQL),
+    (streams.live_map_refresh, streams.LIVE_MAP_REFRESH_SQL),
 ]
 
 
