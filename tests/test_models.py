@@ -71,3 +71,11 @@ def test_profiles_cover_every_station(spark, data_root):
 
     stations = clean(spark, data_dir).where(F.col("ts").isNotNull()).select("station_id").distinct().count()
     assert profiles.count() == stations
+
+
+def test_profile_names_follow_the_cluster_centres(spark, data_root):
+    profiles = models.cluster_station_profiles(spark, f"{data_root}/sf0.1")
+    means = {r.profile: r.speed for r in profiles.groupBy("profile").agg(F.avg("mean_speed").alias("speed")).collect()}
+    assert set(means) == set(md.PROFILE_NAMES)
+    assert means["free-flowing"] > means["chronically slow"]
+    assert means["free-flowing"] == max(means.values()) and means["chronically slow"] == min(means.values())
