@@ -183,6 +183,8 @@ def report(args) -> None:
         records = read_topic(spark, _topic(args.station_topic, args.kafka))
         locations = current_station_locations(decode_station_messages(records, keep=("partition", "offset", "timestamp")))
         result = run(windows, locations)
+    elif args.name == "hourly_congestion_profile":
+        result = run(windows, args.zone)
     else:
         result = run(windows)
     result.write.mode("overwrite").parquet(args.out)
@@ -269,6 +271,7 @@ def main(argv=None) -> None:
     p.add_argument("--name", required=True, choices=sorted(_reports()))
     p.add_argument("--windows", required=True, help="stored window table")
     p.add_argument("--station-topic", help="station topic, for reports that locate stations")
+    p.add_argument("--zone", default="Europe/Helsinki", help="zone of local hours (hourly profile)")
     p.add_argument("--out", required=True)
     p.add_argument("--kafka")
     p.set_defaults(run=report)

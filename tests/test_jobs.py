@@ -42,6 +42,10 @@ def test_jobs_chain(spark, small_dir, scratch):
                "--out", f"{out}/summary"])
     jobs.main(["report", "--name", "top_congested_stations", "--windows", f"{out}/all_windows",
                "--station-topic", f"{small_dir}/station_messages.parquet", "--out", f"{out}/top"])
+    jobs.main(["report", "--name", "hourly_congestion_profile", "--windows", f"{out}/all_windows",
+               "--zone", "UTC", "--out", f"{out}/hourly_utc"])
+    hours = {r.hour for r in spark.read.parquet(f"{out}/hourly_utc").collect()}
+    assert hours <= set(range(24)) and hours
     from roadflow.plans import reports
 
     assert sorted(map(tuple, spark.read.parquet(f"{out}/summary").collect())) == sorted(
