@@ -55,6 +55,11 @@ def reading_decode_problem(text: Column, decoded: Column) -> Column:
     present and non-null whose JSON type its declared type cannot take), or
     'missing_field' (one of the eight keys absent).
     """
+    # A payload whose eight typed fields are all present needs no second look:
+    # only the others are parsed again as a key map.
+    complete = F.lit(True)
+    for name in READING_FIELDS:
+        complete = complete & decoded.getField(name).isNotNull()
     raw = parse_payload_map(text)
     wrong_type = F.lit(False)
     for name in READING_NUMBER_FIELDS:
@@ -63,7 +68,8 @@ def reading_decode_problem(text: Column, decoded: Column) -> Column:
     for name in READING_FIELDS:
         missing = missing | ~F.map_contains_key(raw, F.lit(name))
     return (
-        F.when(raw.isNull(), F.lit("unparsable"))
+        F.when(complete, F.lit(None).cast("string"))
+        .when(raw.isNull(), F.lit("unparsable"))
         .when(wrong_type, F.lit("wrong_type"))
         .when(missing, F.lit("missing_field"))
     )
