@@ -182,7 +182,7 @@ def report(args) -> None:
 
         records = read_topic(spark, _topic(args.station_topic, args.kafka))
         locations = current_station_locations(decode_station_messages(records, keep=("partition", "offset", "timestamp")))
-        result = run(windows, locations)
+        result = run(windows, locations, args.k) if args.name == "top_congested_stations" else run(windows, locations)
     elif args.name == "hourly_congestion_profile":
         result = run(windows, args.zone)
     else:
@@ -272,6 +272,7 @@ def main(argv=None) -> None:
     p.add_argument("--windows", required=True, help="stored window table")
     p.add_argument("--station-topic", help="station topic, for reports that locate stations")
     p.add_argument("--zone", default="Europe/Helsinki", help="zone of local hours (hourly profile)")
+    p.add_argument("--k", type=int, default=20, help="stations to rank (top congested stations)")
     p.add_argument("--out", required=True)
     p.add_argument("--kafka")
     p.set_defaults(run=report)

@@ -42,6 +42,9 @@ def test_jobs_chain(spark, small_dir, scratch):
                "--out", f"{out}/summary"])
     jobs.main(["report", "--name", "top_congested_stations", "--windows", f"{out}/all_windows",
                "--station-topic", f"{small_dir}/station_messages.parquet", "--out", f"{out}/top"])
+    jobs.main(["report", "--name", "top_congested_stations", "--windows", f"{out}/all_windows", "--k", "3",
+               "--station-topic", f"{small_dir}/station_messages.parquet", "--out", f"{out}/top3"])
+    assert [r.rank for r in spark.read.parquet(f"{out}/top3").orderBy("rank").collect()] == [1, 2, 3]
     jobs.main(["report", "--name", "hourly_congestion_profile", "--windows", f"{out}/all_windows",
                "--zone", "UTC", "--out", f"{out}/hourly_utc"])
     hours = {r.hour for r in spark.read.parquet(f"{out}/hourly_utc").collect()}
