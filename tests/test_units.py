@@ -287,3 +287,23 @@ def test_snapshot_of_an_empty_range_has_the_full_schema(spark, small_dir):
     assert snapshot.count() == 0
     assert tuple(snapshot.columns) == SNAPSHOT_COLUMNS
     assert dict(snapshot.dtypes)["station_id"] == "string"
+
+
+def test_date_pruning_keeps_windows_across_midnight(spark, mid_dir):
+    from roadflow.plans import windows as plan_windows
+    from roadflow.schemas import CONGESTION_COLUMNS
+
+    lazy = plan_windows.windows(spark, mid_dir)
+    stored = plan_windows.stored_windows(spark, mid_dir)
+    for lo, hi in [
+        (utc(2025, 3, 4, 0, 0, 30), utc(2025, 3, 4, 0, 2)),
+        (utc(2025, 3, 3, 23, 58), utc(2025, 3, 4, 0, 3)),
+        (utc(2025, 3, 4, 5, 10), utc(2025, 3, 4, 5, 15)),
+    ]:
+        want = sorted(map(tuple, snap.filter_window_overlap(lazy, lo, hi).select(*CONGESTION_COLUMNS).collect()))
+        got = sorted(map(tuple, snap.filter_window_overlap(stored, lo, hi).select(*CONGESTION_COLUMNS).collect()))
+        assert got == want
+    crossing = snap.filter_window_overlap(stored, utc(2025, 3, 4, 0, 0, 30), utc(2025, 3, 4, 0, 2))
+    assert {r.d for r in crossing.select(F.col("window_date").cast("string").alias("d")).distinct().collect()} >= {
+        "2025-03-03"
+    }
