@@ -201,3 +201,16 @@ def test_late_data_and_restart_step_by_step(spark, scratch):
 
 def utc_dt(*args):
     return datetime.datetime(*args, tzinfo=UTC)
+
+
+def test_latest_on_a_file_topic_keeps_records_published_after_the_start(spark, small_dir, scratch):
+    from roadflow.streaming.records import start_record_stream
+
+    start = datetime.datetime(2025, 3, 4, 6, 0, tzinfo=UTC)
+    start_record_stream(
+        spark, streams.readings_topic(small_dir), f"{scratch}/table", f"{scratch}/ck",
+        starting_offsets="latest", latest_after=start,
+    ).awaitTermination()
+    landed = read_landed(spark, small_dir, READINGS)
+    stored = spark.read.parquet(f"{scratch}/table")
+    assert stored.count() == landed.where(F.col("timestamp") > F.lit(start)).count() > 0
