@@ -20,10 +20,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
     The count runs one job over ``df``; use it on sides that are cheap to
-    compute (small scans) or persisted.  Counting stops early: only
-    ``max_rows + 1`` rows are ever needed to decide.
+    compute (small scans) or persisted.  Tasks send one number each.
     """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
