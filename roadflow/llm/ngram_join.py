@@ -73,7 +73,8 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFra
         F.coalesce("first.text_key", "text_key").alias("class_key"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
     )
-    return rows.select("doc_id", "text_key").join(per_text, "text_key", "left").select(
+    # stored first, so that Spark can split the rows of a text with very many copies
+    return rows.select("doc_id", "text_key").join(reliable_checkpoint(per_text), "text_key", "left").select(
         "doc_id",
         "text_key",
         F.coalesce("class_id", "doc_id").alias("class_id"),

@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.words import Words, span_hashes, word_chunks
-from roadflow.operators.sizing import broadcast_if_small
 from roadflow.session import reliable_checkpoint
 
 ANCHOR_WORDS = 5
 FLUSH_ROWS = 1_000_000
 #: A start counts words; the bits above hold the text's fingerprint.
 START_BITS = 40
+#: Spans (of 32 bytes) that are sent to every task; more are joined by a shuffle.
+MAX_BROADCAST_SPANS = 4_000_000
 NO_ID = -(2**63)
 
 _PATHS = "anchor long, path long, doc long, at long, edges long, knot boolean, repeat boolean"
@@ -52,17 +53,22 @@ def remove_repeated_spans(docs: DataFrame, span: int = 20) -> DataFrame:
     )
     paths = texts.select("doc", "at", "text").mapInArrow(lambda b: _first_of_equal(_paths(b, span)), _PATHS)
     found = reliable_checkpoint(_judge(paths))
-    branches = _by_document(found.where("not repeat"), "branches")
-    edges = texts.join(broadcast_if_small(branches, 500_000), ["doc", "at"]).select("doc", "at", "text", "branches")
+    branches = reliable_checkpoint(_by_document(found.where("not repeat"), "branches"))
+    edges = texts.join(_if_small(branches), ["doc", "at"]).select("doc", "at", "text", "branches")
     edges = edges.mapInArrow(lambda b: _first_of_equal(_edges(b, span)), _PATHS)
     repeats = reliable_checkpoint(_by_document(found.where("repeat").unionByName(_judge(edges)), "repeats"))
     return (
-        texts.join(broadcast_if_small(repeats, 500_000), ["doc", "at"], "left")
+        texts.join(_if_small(repeats), ["doc", "at"], "left")
         .select("doc_id", "text", "repeats")
         .mapInArrow(lambda b: _without(b, span), "doc_id long, n_words long, n_removed long, text string")
     )
 
 
+def _if_small(spans: DataFrame) -> DataFrame:
+    total = spans.agg(F.sum(F.size(spans.columns[-1]))).first()[0] or 0
+    return F.broadcast(spans) if total + spans.count() <= MAX_BROADCAST_SPANS else spans
+
+
 def _judge(paths: DataFrame) -> DataFrame:
     """Paths that start earlier too (repeat), and paths at minimizers where others meet."""
     anchor = Window.partitionBy("anchor")

@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from roadflow.llm import repeated_spans
 from roadflow.llm.repeated_spans import remove_repeated_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,6 +54,11 @@ def test_spans_over_branches_periods_and_odd_texts(spark):
     check(spark, rows, 3)
 
 
+def test_long_lists_of_spans_are_joined_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "MAX_BROADCAST_SPANS", -1)
+    check(spark, [(i, " ".join(f"{i % 7}{w}" if w == i else str(w) for w in range(30))) for i in range(20)], 6)
+
+
 def test_repeated_rows_are_one_document(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
