@@ -3,11 +3,14 @@
 Payloads are parsed with ``from_json`` against a declared schema, in Spark's
 permissive mode: a field whose JSON type the declared type cannot take becomes
 null without nulling the others, and an empty, truncated or non-object payload
-gives a row of nulls.  ``NaN`` is accepted as a number.
+gives a row of nulls, as does one with text after the object.  A bare ``NaN`` is
+accepted as a number, a quoted one is text.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +26,26 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(text: Column, ddl: str) -> Column:
-    """Parse JSON text into a struct of the declared fields (null when not an object)."""
-    return F.from_json(text, ddl)
+    """Parse JSON text into a struct of the declared fields (null when not one object)."""
+    return F.when(is_one_object(text), F.from_json(_quoted_specials_as_null(text, ddl), ddl))
+
+
+def is_one_object(text: Column) -> Column:
+    """False for text after a JSON object, which the parser itself would ignore.
+
+    Payloads are flat, so only one with a ``}`` before its end is looked at again.
+    """
+    plain = F.instr(text, "}") >= F.length(text)
+    numbers = F.regexp_replace(text, r":\s*[+-]?(NaN|Infinity)\b", ":0")  # which strict JSON lacks
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), numbers, F.lit("]"))) == 1, F.lit(False))
+    return plain | (F.instr(text, "}") == 0) | (alone & text.rlike(r"\}\s*$"))
+
+
+def _quoted_specials_as_null(text: Column, ddl: str) -> Column:
+    """A quoted "NaN" or "Infinity" is text, though the parser takes it for a number."""
+    doubles = "|".join(re.findall(r"(\w+) DOUBLE", ddl))
+    quoted = rf'("(?:{doubles})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
+    return F.when(text.rlike('(NaN|INF|nfinity)"'), F.regexp_replace(text, quoted, "$1null")).otherwise(text)
 
 
 def parse_payload_map(text: Column) -> Column:
@@ -33,7 +54,7 @@ def parse_payload_map(text: Column) -> Column:
     Null when the text is not one JSON object.  String values map to their
     content, other values to their JSON text, JSON null to null.
     """
-    return F.from_json(text, "MAP<STRING, STRING>")
+    return F.when(is_one_object(text), F.from_json(text, "MAP<STRING, STRING>"))
 
 
 def encode_payload(fields: dict[str, Column]) -> Column:
