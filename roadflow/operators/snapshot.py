@@ -13,6 +13,8 @@ hash join instead of comparing every request with every window.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ from roadflow.schemas import SNAPSHOT_COLUMNS
 
 RANGE_SECONDS = 300
 DEFAULT_ZONE = "Europe/Helsinki"
-WINDOW_SIZE_SECONDS = 300
-WINDOW_SLIDE_SECONDS = 60
+# Length and slide of the windows, in seconds.
+DEFAULT_SHAPE = (300, 60)
 
 
 def _instant(value) -> Column:
@@ -60,29 +62,38 @@ def request_ranges(resolved: DataFrame, range_seconds: int = RANGE_SECONDS) -> D
     return resolved.where(F.col("as_of").isNotNull()).withColumn("range_start", lo).withColumn("range_end", hi)
 
 
+def window_shape(windows: DataFrame) -> tuple[int, int]:
+    """Length and slide, in seconds, of the windows a stored table holds."""
+    start = F.unix_seconds("window_start")
+    longest, starts = windows.agg(
+        F.max(F.unix_seconds("window_end") - start), F.collect_set(F.pmod(start, F.lit(86400)))
+    ).first()  # at most one number for each second of a day
+    return (longest, math.gcd(86400, *starts)) if longest else DEFAULT_SHAPE
+
+
 def overlaps(lo: Column, hi: Column) -> Column:
     """A window overlaps or touches [lo, hi] (both bounds inclusive)."""
     return (F.col("window_start") <= hi) & (F.col("window_end") >= lo)
 
 
-def filter_window_overlap(windows: DataFrame, lo, hi) -> DataFrame:
+def filter_window_overlap(windows: DataFrame, lo, hi, shape: tuple[int, int] = DEFAULT_SHAPE) -> DataFrame:
     """Windows overlapping or touching the range [lo, hi].
 
     On a stored window table the UTC-date partition column is constrained as
     well, so only the dates that can hold such windows are read.
     """
-    lo_c, hi_c = F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")
+    lo_c, hi_c = _instant(lo), _instant(hi)
     selected = windows.where(overlaps(lo_c, hi_c))
     if "window_date" in windows.columns:
-        earliest = lo_c - F.expr(f"INTERVAL {WINDOW_SIZE_SECONDS} SECONDS")
+        earliest = lo_c - F.expr(f"INTERVAL {shape[0]} SECONDS")
         selected = selected.where(F.col("window_date").between(utc_date(earliest), utc_date(hi_c)))
     return selected
 
 
 def candidate_starts(
     ranges: DataFrame,
-    window_size_seconds: int = WINDOW_SIZE_SECONDS,
-    slide_seconds: int = WINDOW_SLIDE_SECONDS,
+    window_size_seconds: int = DEFAULT_SHAPE[0],
+    slide_seconds: int = DEFAULT_SHAPE[1],
 ) -> DataFrame:
     """One row per (range, window start) that could overlap or touch it.
 
@@ -96,14 +107,14 @@ def candidate_starts(
     )
 
 
-def select_windows_for_ranges(ranges: DataFrame, windows: DataFrame, keep=("request_id",)) -> DataFrame:
+def select_windows_for_ranges(ranges: DataFrame, windows: DataFrame, keep=("request_id",), shape: tuple[int, int] = DEFAULT_SHAPE) -> DataFrame:
     """Windows each range selects, tagged with the range's kept columns.
 
     Equi-join on the window start (and on the window's UTC date when the window
     table is stored partitioned by it, so that dynamic partition pruning reads
     only the requested dates), then the exact overlap test.
     """
-    cands = candidate_starts(ranges).select(*keep, "range_start", "range_end", "window_start")
+    cands = candidate_starts(ranges, *shape).select(*keep, "range_start", "range_end", "window_start")
     on = ["window_start"]
     if "window_date" in windows.columns:
         cands = cands.withColumn("window_date", utc_date(F.col("window_start")))
@@ -138,20 +149,24 @@ def stations_with_traffic(stations: DataFrame, selected_windows: DataFrame) -> D
     return stations.join(ids, "station_id", "left_semi")
 
 
-def traffic_snapshot(windows: DataFrame, stations: DataFrame, as_of, range_seconds: int = RANGE_SECONDS) -> DataFrame:
+def traffic_snapshot(windows: DataFrame, stations: DataFrame, as_of, range_seconds: int = RANGE_SECONDS, shape: tuple[int, int] = DEFAULT_SHAPE) -> DataFrame:
     """Located windows around one instant: the windows overlapping or touching
     the five minutes before ``as_of`` floored to five minutes."""
     lo, hi = snapshot_range(F.lit(as_of).cast("timestamp"), range_seconds)
-    return enrich_with_stations(windows.where(overlaps(lo, hi)), stations)
+    return enrich_with_stations(filter_window_overlap(windows, lo, hi, shape), stations)
 
 
 def serve_snapshot_requests(
-    requests: DataFrame, windows: DataFrame, stations: DataFrame, zone: str = DEFAULT_ZONE
+    requests: DataFrame,
+    windows: DataFrame,
+    stations: DataFrame,
+    zone: str = DEFAULT_ZONE,
+    shape: tuple[int, int] = DEFAULT_SHAPE,
 ) -> DataFrame:
     """Every logged request answered with its located snapshot, tagged with
     its ``request_id``.  Requests that do not parse or match nothing give no rows."""
     ranges = request_ranges(resolve_requests(requests, zone)).select("request_id", "range_start", "range_end")
-    selected = select_windows_for_ranges(ranges, windows)
+    selected = select_windows_for_ranges(ranges, windows, shape=shape)
     return enrich_with_stations(selected, stations, keep=("request_id",))
 
 

@@ -78,10 +78,11 @@ def with_window_date(windows: DataFrame) -> DataFrame:
 def write_window_table(windows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store windows as Parquet, partitioned by the UTC date of their start, so
     time-range lookups read only the dates they need.  Rows are sorted by
-    date and start within each task, so a task writes one file per date and
-    each file's row groups cover narrow time ranges that pushed-down filters
+    date and start within each task and an hour's windows meet in one task, so a date
+    has at most 24 files and each file's row groups cover narrow time ranges that pushed-down filters
     on ``window_start`` can skip."""
-    dated = with_window_date(windows).sortWithinPartitions("window_date", "window_start")
+    dated = with_window_date(windows).repartition("window_date", F.hour("window_start"))
+    dated = dated.sortWithinPartitions("window_date", "window_start")
     dated.write.mode(mode).partitionBy("window_date").parquet(path)
 
 
