@@ -88,7 +88,7 @@ def congestion(args) -> None:
     trigger = "available_now" if args.once else args.trigger
     query = start_congestion_stream(
         spark, _topic(args.topic, args.kafka), args.table, args.checkpoint, trigger=trigger,
-        starting_offsets=args.starting_offsets, lateness=args.lateness, size=args.size, slide=args.slide,
+        starting_offsets=args.starting_offsets or ("latest" if args.kafka else "earliest"), lateness=args.lateness, size=args.size, slide=args.slide,
         spread_partitions=args.spread,
     )
     query.awaitTermination()
@@ -121,26 +121,32 @@ def windows_batch(args) -> None:
 def serve(args) -> None:
     """Answer logged map requests from the stored tables as JSON Lines, one folder per request."""
     from roadflow.operators import snapshot as snap
+    from roadflow.streaming.congestion import read_congestion_table
+    from roadflow.streaming.stations import read_station_table
 
     spark = _session("roadflow-serve")
     requests = spark.read.parquet(args.requests)
-    windows = spark.read.parquet(args.windows)
-    stations_df = spark.read.parquet(args.stations)
-    records = snap.snapshot_json(snap.serve_snapshot_requests(requests, windows, stations_df, args.zone))
+    windows = read_congestion_table(spark, args.windows)
+    stations_df = read_station_table(spark, args.stations)
+    shape = snap.window_shape(windows)
+    records = snap.snapshot_json(snap.serve_snapshot_requests(requests, windows, stations_df, args.zone, shape))
     snap.write_snapshot_json(records, args.out)
 
 
 def live_map(args) -> None:
     """Every ``--every`` seconds, write the markers for the range ending at the current time."""
     from roadflow.operators import snapshot as snap
+    from roadflow.streaming.congestion import read_congestion_table
+    from roadflow.streaming.stations import read_station_table
 
     spark = _session("roadflow-live-map")
     refreshes = 0
     while args.refreshes is None or refreshes < args.refreshes:
         now = datetime.datetime.now(datetime.timezone.utc)
-        windows = spark.read.parquet(args.windows)
-        stations_df = spark.read.parquet(args.stations)
-        markers = snap.map_markers(snap.traffic_snapshot(windows, stations_df, now), keep=())
+        windows = read_congestion_table(spark, args.windows)
+        stations_df = read_station_table(spark, args.stations)
+        snapshot = snap.traffic_snapshot(windows, stations_df, now, shape=snap.window_shape(windows))
+        markers = snap.map_markers(snapshot, keep=())
         stamp = now.strftime("%Y%m%dT%H%M%SZ")
         markers.withColumn("refreshed_at", F.lit(now)).write.mode("overwrite").json(f"{args.out}/{stamp}")
         refreshes += 1
@@ -223,7 +229,7 @@ def main(argv=None) -> None:
     p.add_argument("--table", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--kafka")
-    p.add_argument("--starting-offsets", default="latest")
+    p.add_argument("--starting-offsets", help="earliest or latest; default: latest for Kafka, earliest for a folder")
     p.add_argument("--lateness", default="1 minute")
     p.add_argument("--size", default="5 minutes", help="window length")
     p.add_argument("--slide", default="1 minute", help="window slide")

@@ -144,18 +144,22 @@ def congestion_state_counts_stream(spark: SparkSession, data_dir: str) -> DataFr
     finished = spark.readStream.schema(CONGESTION_TABLE).parquet(f"{out}/windows")
     counts = an.state_counts(finished)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts")
+    done: list[int] = []
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # each batch holds all counts; the last complete one stays readable if the next fails
+        batch.write.mode("overwrite").parquet(f"{out}/counts/{batch_id}")
+        done.append(batch_id)
 
     query = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        .foreachBatch(store)
         .option("checkpointLocation", f"{out}/counts_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/counts").select("window_start", "congestion_state", "stations")
+    return spark.read.parquet(f"{out}/counts/{done[-1]}").select("window_start", "congestion_state", "stations")
 
 
 def latest_station_state(spark: SparkSession, data_dir: str) -> DataFrame:

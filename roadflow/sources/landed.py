@@ -13,8 +13,6 @@ A data folder holds one Parquet table per input, named ``<table>.parquet``:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 READINGS = "tms_readings"
@@ -61,12 +59,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if partitions < cores else df
 
 
-def split_source_path(path: str) -> tuple[str, str | None]:
+def split_source_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Folder and file-name filter for a streaming file source.
 
     A file source watches a folder.  A path naming one landed file is watched
     through its parent folder with a name filter.
     """
-    if os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(target) and files.getFileStatus(target).isFile():
+        return target.getParent().toString(), target.getName()
     return path, None

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.operators import ingest as ing
+from roadflow.session import reliable_checkpoint
 from roadflow.sources.landed import split_source_path
 from roadflow.sources.topics import Topic, write_messages
+from roadflow.streaming.tables import batch_name
 
 POLL_COLUMNS = "poll_id BIGINT, fetched_at TIMESTAMP, body STRING"
 
 
 def read_polls_stream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed poll documents as a stream (a folder, or one landed file)."""
-    folder, name_filter = split_source_path(path)
+    folder, name_filter = split_source_path(spark, path)
     reader = spark.readStream.format(fmt).schema(POLL_COLUMNS)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
@@ -35,15 +37,18 @@ def start_poll_ingest_stream(
 
     A document landed again within ``repeat_horizon`` of its first copy is
     dropped (the state for that is bounded by the horizon).  Each micro-batch
-    publishes its messages and appends its rejects; the checkpoint records
-    which documents were handled, so a restart resumes after them.
+    publishes its messages and stores its rejects under its own name, so one that is
+    retried replaces what it left; the checkpoint records which documents were
+    handled, so a restart resumes after them.
     """
     polls = read_polls_stream(spark, polls_path)
     distinct = polls.withWatermark("fetched_at", repeat_horizon).dropDuplicatesWithinWatermark(["poll_id"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_messages(ing.reading_messages_from_polls(batch).select("key", "value"), topic)
-        ing.poll_rejects(batch).write.mode("append").parquet(rejects_path)
+        name = batch_name(checkpoint, batch_id)
+        batch = reliable_checkpoint(batch)  # two results from one reading of the documents
+        write_messages(ing.reading_messages_from_polls(batch).select("key", "value"), topic, name)
+        ing.poll_rejects(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch={name}")
 
     writer = distinct.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:

@@ -23,7 +23,7 @@ def start_record_stream(
     publish time) to a Parquet table.  The file sink commits each micro-batch
     with the checkpoint, so a restart continues after the last committed
     records and nothing is lost or written twice."""
-    records = read_topic_stream(spark, topic, starting_offsets, latest_after=latest_after).select(*RECORD_COLUMNS)
+    records = read_topic_stream(spark, topic, starting_offsets, latest_after=latest_after, checkpoint=checkpoint).select(*RECORD_COLUMNS)
     writer = records.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -1,66 +1,58 @@
 """Keyed tables that streams merge into (upserts without a table format).
 
-A :class:`MergeTable` stores one folder of rows per micro-batch
-(``_batch=N``), each row stamped with a version.  Reading it keeps, per key,
-the row with the highest version: a merge-on-read upsert.  Writing a batch
-replaces that batch's own folder, so a micro-batch that is retried after a
-failure rewrites the same rows instead of adding copies, and replaying rows
-that carry their own version (such as a message's publish time) changes
-nothing.
-
-:meth:`MergeTable.compact` writes the current rows as a snapshot
-(``_snapshot=N``) and records it in a small log (``_snapshots``); reads then
-take the latest recorded snapshot plus only the batches after it, selected by
-partition pruning, so reads stay bounded however long the stream runs.  Older
-folders are left in place for their owner to remove.
+A :class:`MergeTable` stores one folder of rows per micro-batch, named after the
+query's checkpoint and the batch, so that any number of queries, or a new checkpoint,
+can merge into it.  Reading keeps, per key, the row with the highest version.  A
+micro-batch that is retried replaces its own folder instead of adding copies.
+
+:meth:`MergeTable.compact` writes the current rows as a snapshot and records which
+batches it covers; reads take the latest snapshot and the batches it does not cover.
+Covered folders are left in place for their owner to remove.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no other query's batches have."""
+    return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{int(batch_id)}"
 
 
 @dataclass(frozen=True)
 class MergeTable:
     """A keyed table at ``path``; ``version`` orders the rows of one key (a
-    column of the merged rows, or None to use the micro-batch id)."""
+    column of the merged rows, or None for the time of merging)."""
 
     path: str
     keys: tuple
     version: str | None = None
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
+    def merge(self, rows: DataFrame, batch: str) -> None:
         """Merge one micro-batch of rows (at most one per key)."""
-        stamped = rows.withColumn("_order", F.lit(int(batch_id)).cast("long"))
-        if self.version is None:
-            stamped = stamped.withColumn("_version", F.col("_order"))
-        else:
-            stamped = stamped.withColumn("_version", F.col(self.version))
-        stamped.write.mode("overwrite").parquet(f"{self.path}/_batch={int(batch_id)}")
-
-    def _latest_snapshot(self, spark: SparkSession):
-        try:
-            return spark.read.parquet(f"{self.path}/_snapshots").agg(F.max("snapshot")).first()[0]
-        except AnalysisException:
-            return None
+        stamped = rows.withColumn("_order", F.lit(time.time_ns()))
+        stamped = stamped.withColumn("_version", F.col(self.version or "_order"))
+        stamped.write.mode("overwrite").parquet(f"{self.path}/_batch=b{batch}")
 
     def _stored(self, spark: SparkSession) -> DataFrame:
-        snapshot = self._latest_snapshot(spark)
+        batches = self._batches(spark)
         try:
-            batches = spark.read.option("basePath", self.path).parquet(f"{self.path}/_batch=*")
+            last = spark.read.parquet(f"{self.path}/_snapshots").orderBy(F.desc("at")).first()
         except AnalysisException:
-            batches = None
-        if snapshot is None:
             return batches.drop("_batch")
-        base = spark.read.parquet(f"{self.path}/_snapshot={int(snapshot)}")
-        if batches is None:
-            return base
-        newer = batches.where(F.col("_batch") > F.lit(int(snapshot))).drop("_batch")
-        return base.unionByName(newer)
+        base = spark.read.parquet(f"{self.path}/_snapshot={last.snapshot}")
+        return base.unionByName(batches.where(~F.col("_batch").isin(last.batches)).drop("_batch"))
+
+    def _batches(self, spark: SparkSession) -> DataFrame:
+        return spark.read.option("basePath", self.path).parquet(f"{self.path}/_batch=*")
 
     def _current(self, spark: SparkSession) -> DataFrame:
         rows = self._stored(spark)
@@ -73,13 +65,13 @@ class MergeTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current rows: per key, the row with the highest version (ties go to
-        the later micro-batch)."""
+        the row merged last)."""
         return self._current(spark).drop("_order", "_version")
 
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Write the rows current after ``batch_id`` as a snapshot and record
-        it; call it from the micro-batch ``batch_id`` after its merge."""
-        current = self._current(spark)
-        current.write.mode("overwrite").parquet(f"{self.path}/_snapshot={int(batch_id)}")
-        log = spark.createDataFrame([(int(batch_id),)], "snapshot long")
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current rows as a snapshot; call it between merges."""
+        covered = [r[0] for r in self._batches(spark).select("_batch").distinct().collect()]
+        name = uuid.uuid4().hex
+        self._current(spark).write.parquet(f"{self.path}/_snapshot=s{name}")
+        log = spark.createDataFrame([(time.time_ns(), f"s{name}", covered)], "at long, snapshot string, batches array<string>")
         log.write.mode("append").parquet(f"{self.path}/_snapshots")

@@ -10,7 +10,7 @@ from roadflow.operators.windows import ALLOWED_LATENESS
 from roadflow.schemas import CONGESTION_COLUMNS
 from roadflow.sources.topics import Topic, read_topic_stream
 from roadflow.streaming.congestion import congestion_windows_stream
-from roadflow.streaming.tables import MergeTable
+from roadflow.streaming.tables import MergeTable, batch_name
 
 WINDOW_KEYS = ("window_start", "station_id")
 
@@ -32,9 +32,9 @@ def start_upsert_stream(
     windows = congestion_windows_stream(records, lateness)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*CONGESTION_COLUMNS), batch_id)
+        table.merge(batch.select(*CONGESTION_COLUMNS), batch_name(checkpoint, batch_id))
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            table.compact(batch.sparkSession, batch_id)
+            table.compact(batch.sparkSession)
 
     writer = windows.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:

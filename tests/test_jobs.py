@@ -7,6 +7,22 @@ import os
 from roadflow.plans import jobs
 
 
+def test_ingested_topics_feed_the_other_jobs(spark, small_dir, scratch):
+    out = scratch
+    jobs.main(["ingest-polls", "--polls", f"{small_dir}/traffic_polls.parquet", "--topic", f"{out}/readings",
+               "--rejects", f"{out}/poll_rejects"])
+    jobs.main(["ingest-catalog", "--pages", f"{small_dir}/station_catalog.parquet", "--topic", f"{out}/stations_topic",
+               "--rejects", f"{out}/catalog_rejects"])
+    jobs.main(["congestion", "--topic", f"{out}/readings", "--table", f"{out}/windows", "--checkpoint", f"{out}/ck", "--once"])
+    jobs.main(["windows-batch", "--topic", f"{out}/readings", "--table", f"{out}/all"])
+    jobs.main(["report", "--name", "top_congested_stations", "--windows", f"{out}/all",
+               "--station-topic", f"{out}/stations_topic", "--out", f"{out}/top"])
+    finished = {tuple(r) for r in spark.read.parquet(f"{out}/windows").select("window_start", "station_id", "vehicle_count").collect()}
+    every = {tuple(r) for r in spark.read.parquet(f"{out}/all").select("window_start", "station_id", "vehicle_count").collect()}
+    assert finished and finished <= every
+    assert spark.read.parquet(f"{out}/top").where("longitude is not null").count() > 0
+
+
 def test_jobs_chain(spark, small_dir, scratch):
     out = scratch
     jobs.main(["ingest-polls", "--polls", f"{small_dir}/traffic_polls.parquet", "--topic", f"{out}/readings_topic",

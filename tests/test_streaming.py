@@ -10,7 +10,7 @@ from roadflow.plans import streams
 from roadflow.plans.stations import station_table
 from roadflow.schemas import CONGESTION_COLUMNS
 from roadflow.sources.landed import READINGS, read_landed
-from roadflow.sources.topics import Topic
+from roadflow.sources.topics import Topic, read_topic, write_messages
 from roadflow.streaming import congestion as cs
 
 UTC = datetime.timezone.utc
@@ -137,18 +137,58 @@ def test_merge_table_compaction_keeps_current_rows(spark, scratch):
     from roadflow.streaming.tables import MergeTable
 
     table = MergeTable(f"{scratch}/t", ("k",))
-    table.merge(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
-    table.merge(spark.createDataFrame([(2, "c")], "k int, v string"), 1)
-    table.compact(spark, 1)
+    table.merge(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), "q-0")
+    table.merge(spark.createDataFrame([(2, "c")], "k int, v string"), "q-1")
+    table.compact(spark)
     batch2 = spark.createDataFrame([(1, "d"), (3, "e")], "k int, v string")
-    table.merge(batch2, 2)
-    table.merge(batch2, 2)  # a retried micro-batch rewrites its own folder
+    table.merge(batch2, "q-2")
+    table.merge(batch2, "q-2")  # a retried micro-batch rewrites its own folder
     assert sorted(map(tuple, table.read(spark).collect())) == [(1, "d"), (2, "c"), (3, "e")]
-    table.compact(spark, 2)
-    table.merge(spark.createDataFrame([(3, "f")], "k int, v string"), 3)
+    table.compact(spark)
+    table.merge(spark.createDataFrame([(3, "f")], "k int, v string"), "q-3")
     assert sorted(map(tuple, table.read(spark).collect())) == [(1, "d"), (2, "c"), (3, "f")]
 
 
+def test_a_new_checkpoint_keeps_what_others_merged(spark, small_dir, scratch):
+    from roadflow.streaming.stations import start_current_location_stream
+    from roadflow.streaming.tables import MergeTable
+
+    table = MergeTable(f"{scratch}/table", ("station_id",), version="version")
+    start_current_location_stream(spark, streams.stations_topic(small_dir), table, f"{scratch}/a").awaitTermination()
+    before = table.read(spark).count()
+    message = spark.createDataFrame([("new", '{"station_id": "new", "longitude": 1.0, "latitude": 2.0, "altitude": 0.0}')], "key string, value string")
+    for checkpoint in ("b", "c"):
+        write_messages(message, Topic(f"{scratch}/{checkpoint}_topic"))
+        start_current_location_stream(spark, Topic(f"{scratch}/{checkpoint}_topic"), table, f"{scratch}/{checkpoint}").awaitTermination()
+        assert table.read(spark).count() == before + 1
+        table.compact(spark)
+        assert table.read(spark).count() == before + 1
+
+
+def test_latest_start_survives_a_restart(spark, scratch):
+    from roadflow.streaming.records import start_record_stream
+
+    message = lambda text: spark.createDataFrame([("k", text)], "key string, value string")
+    topic = Topic(f"{scratch}/topic")
+    run = lambda: start_record_stream(spark, topic, f"{scratch}/table", f"{scratch}/ck", "latest").awaitTermination()
+    write_messages(message("before"), topic)
+    run()
+    write_messages(message("while stopped"), topic)
+    run()
+    write_messages(message("later"), topic)
+    run()
+    values = [bytes(r.value).decode() for r in spark.read.parquet(f"{scratch}/table").collect()]
+    assert sorted(values) == ["later", "while stopped"]
+
+
+def test_a_repeated_ingest_batch_replaces_itself(spark, scratch):
+    message = spark.createDataFrame([("k", "v")], "key string, value string")
+    topic = Topic(f"{scratch}/topic")
+    for batch in ("q-0", "q-1", "q-1"):
+        write_messages(message, topic, batch)
+    assert read_topic(spark, topic).count() == 2
+
+
 def test_stream_over_an_empty_topic_stores_an_empty_table(spark, small_dir, scratch):
     landed = read_landed(spark, small_dir, READINGS)
     landed.limit(0).write.parquet(f"{scratch}/topic")

@@ -213,7 +213,8 @@ def test_encode_then_decode_is_identity(spark, mid_dir):
     assert joined.count() == decoded.count()
     same = F.lit(True)
     for f in fields:
-        same = same & F.col(f).eqNullSafe(F.col(f"r_{f}"))
+        sent = F.when(~F.isnan(f), F.col(f)) if f == "value" else F.col(f)  # JSON writes NaN as text
+        same = same & sent.eqNullSafe(F.col(f"r_{f}"))
     assert joined.where(~same).count() == 0
     keys = encoded.where(F.col("key").isNull()).count()
     assert keys == decoded.where(F.col("station_id").isNull()).count()
@@ -307,3 +308,57 @@ def test_date_pruning_keeps_windows_across_midnight(spark, mid_dir):
     assert {r.d for r in crossing.select(F.col("window_date").cast("string").alias("d")).distinct().collect()} >= {
         "2025-03-03"
     }
+
+
+def test_payloads_are_parsed_strictly(spark):
+    # Made-up payloads: what follows an object, and quoted special numbers.
+    from roadflow.operators.readings import decode_reading_messages, message_decode_failures
+
+    whole = '{"event_time":"t","station_id":1,"entry_id":2,"station_id_sensor_value":1,"sensor_name":"n","sensor_short_name":"s","unit":"}","value":%s}'
+    cases = {
+        0: (whole % "1.5", 1.5, None),
+        1: (whole % "NaN", "nan", None),
+        2: (whole % '"NaN"', None, "wrong_type"),
+        3: (whole % '"-Infinity"', None, "wrong_type"),
+        4: (whole % "1.5" + " junk", None, "unparsable"),
+        5: (whole % "1.5" + whole % "2.5", None, "unparsable"),
+        6: (whole % "1.5" + "]", None, "unparsable"),
+        7: (whole % "1.5" + " \n", 1.5, None),
+        8: ("", None, "unparsable"),
+    }
+    rows = [(0, i, None, bytearray(text.encode())) for i, (text, _, _) in cases.items()]
+    records = spark.createDataFrame(rows, "partition int, offset long, key binary, value binary")
+    decoded = {r.offset: r for r in decode_reading_messages(records).collect()}
+    reasons = {r.offset: r.reason for r in message_decode_failures(records).collect()}
+    for i, (_, value, reason) in cases.items():
+        assert str(decoded[i].value) == str(value) and reasons.get(i) == reason, i
+        assert (decoded[i].station_id is None) == (reason == "unparsable")
+
+
+def test_documents_are_parsed_strictly(spark):
+    from roadflow.operators.ingest import poll_rejects, reading_messages_from_polls
+
+    body = '{"stations":[{"id":1,"sensorValues":[{"id":2,"value":%s}]}]}'
+    bodies = [body % "1.5", body % "NaN", body % "1" + " junk", body % "1" + body % "2", body % "1" + "]", "[]", body % "1" + "\n"]
+    polls = spark.createDataFrame(list(enumerate(bodies)), "poll_id long, body string")
+    assert sorted(r.poll_id for r in reading_messages_from_polls(polls).collect()) == [0, 6]
+    assert sorted(r.poll_id for r in poll_rejects(polls).collect()) == [1, 2, 3, 4]
+
+
+def test_windows_of_any_length_are_found(spark):
+    import datetime
+
+    from roadflow.operators import snapshot as snap
+    from roadflow.operators.windows import with_window_date
+
+    at = datetime.datetime(2025, 3, 4, 0, 5, tzinfo=datetime.timezone.utc)
+    start = F.timestamp_seconds(F.lit(int(at.timestamp()) - 7200) + F.col("id") * 30)
+    windows = spark.range(300).select(start.alias("window_start"), (start + F.expr("INTERVAL 15 MINUTES")).alias("window_end"))
+    windows = with_window_date(windows)
+    shape = snap.window_shape(windows)
+    assert shape == (900, 30)
+    lo, hi = at - datetime.timedelta(minutes=5), at
+    want = windows.where(snap.overlaps(F.lit(lo), F.lit(hi))).count()
+    assert want == 41 == snap.filter_window_overlap(windows, lo, hi, shape).count()
+    ranges = spark.createDataFrame([(1, lo, hi)], "request_id long, range_start timestamp, range_end timestamp")
+    assert snap.select_windows_for_ranges(ranges, windows, shape=shape).count() == want
