@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.congestion import FREE, FULL_STOP, HEAVY, SLIGHT, is_congested, severity, state_of_severity
 from roadflow.functions.times import local_hour, minutes
 from roadflow.operators.sizing import broadcast_if_small
+from roadflow.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, classify_windows
 
 
 
@@ -182,3 +183,43 @@ def travel_time_index(windows: DataFrame) -> DataFrame:
     return joined.select(
         "window_start", "station_id", "avg_speed", "free_flow_speed", index.alias("travel_time_index")
     )
+
+
+def rush_hour_delay(windows: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per station, the extra minutes its road segment takes in congested windows.
+
+    Speeds are plain means over the congested and the free-flowing windows; the delay is
+    null where one of them, or the segment's length, is missing or a speed is 0.
+    """
+    free = F.col("congestion_state") == "Not congested"
+    speeds = windows.groupBy("station_id").agg(
+        F.avg(F.when(~free, F.col("avg_speed"))).alias("congested_speed"),
+        F.avg(F.when(free, F.col("avg_speed"))).alias("free_speed"),
+    )
+    lengths = segments.groupBy(F.col("station_id").cast("int").alias("station_id")).agg(F.min("length_m").alias("length_m"))
+    per_km = F.lit(1.0) / F.nullif("congested_speed", F.lit(0.0)) - F.lit(1.0) / F.nullif("free_speed", F.lit(0.0))
+    return speeds.join(lengths, "station_id", "left").select(
+        "station_id", "length_m", "congested_speed", "free_speed", (60 * F.col("length_m") / 1000 * per_km).alias("delay_minutes")
+    )
+
+
+def direction_profiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Labelled windows of clean readings for each travel direction of a station.
+
+    The direction is that of the reading's sensor in the register; readings of sensors
+    without one are left out.
+    """
+    directions = sensors.groupBy(
+        F.col("station_id").cast("int").alias("station_id"), F.col("sensor_id").cast("int").alias("entry_id")
+    ).agg(F.min("direction").alias("direction"))
+    directed = readings.where("ts is not null").join(
+        broadcast_if_small(directions.where("direction is not null")), ["station_id", "entry_id"]
+    )
+    stats = directed.groupBy(F.window("ts", WINDOW_SIZE, WINDOW_SLIDE).alias("window"), "station_id", "direction").agg(
+        F.count("entry_id").alias("vehicle_count"), F.avg("value").alias("avg_speed")
+    )
+    flat = stats.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "station_id", "direction", "vehicle_count", "avg_speed",
+    )
+    return classify_windows(flat)

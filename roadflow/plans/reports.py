@@ -8,8 +8,9 @@ from roadflow.operators import analytics as an
 from roadflow.operators import timeseries as tsr
 from roadflow.plans.readings import CLEAN_READINGS_ALL_SQL, clean
 from roadflow.plans.stations import CURRENT_STATION_LOCATIONS_SQL, current_locations
-from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, windows
+from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, WINDOW_CONTRIBUTIONS_SQL, windows
 from roadflow.session import reliable_checkpoint
+from roadflow.sources.landed import STATION_SEGMENTS, STATION_SENSORS, read_landed
 
 
 def station_congestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,19 @@ def travel_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.travel_time_index(reliable_checkpoint(windows(spark, data_dir)))
 
 
+def station_rush_hour_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the extra minutes its road segment takes in congested windows."""
+    return an.rush_hour_delay(windows(spark, data_dir), read_landed(spark, data_dir, STATION_SEGMENTS))
+
+
+def station_direction_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled congestion windows for each travel direction of a station."""
+    profiles = an.direction_profiles(clean(spark, data_dir), read_landed(spark, data_dir, STATION_SENSORS))
+    return profiles.select(
+        "window_start", "window_end", "station_id", "direction", "vehicle_count", "avg_speed", "congestion_state"
+    )
+
+
 def station_speed_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC minute with clean readings: counts and mean speed."""
     return tsr.station_speed_minutely(clean(spark, data_dir))
@@ -180,3 +194,25 @@ SELECT w.window_start, w.station_id, w.avg_speed, f.free_flow_speed,
        CASE WHEN w.avg_speed > 0 THEN f.free_flow_speed / w.avg_speed END AS travel_time_index
 FROM w LEFT JOIN f ON w.station_id = f.station_id
 """
+
+STATION_RUSH_HOUR_DELAY_SQL = f"""
+SELECT station_id, length_m, congested_speed, free_speed,
+       60 * (length_m / 1000.0) * (1 / nullif(congested_speed, 0) - 1 / nullif(free_speed, 0)) AS delay_minutes
+FROM (SELECT station_id, avg(avg_speed) FILTER (congestion_state <> 'Not congested') AS congested_speed,
+             avg(avg_speed) FILTER (congestion_state = 'Not congested') AS free_speed
+      FROM ({CONGESTION_WINDOWS_BATCH_SQL}) w GROUP BY 1) v
+LEFT JOIN (SELECT station_id, min(length_m) AS length_m FROM station_segments GROUP BY 1) s USING (station_id)
+"""
+
+STATION_DIRECTION_PROFILES_SQL = f"""
+SELECT window_start, window_end, station_id, direction, vehicle_count, avg_speed,
+  CASE WHEN avg_speed <= 5 AND vehicle_count > 100 THEN 'Full stop'
+       WHEN (avg_speed > 5 AND avg_speed <= 15) OR (vehicle_count > 50 AND vehicle_count <= 100) THEN 'Heavy traffic'
+       WHEN (avg_speed > 15 AND avg_speed <= 35) OR (vehicle_count > 20 AND vehicle_count <= 50) THEN 'Slightly congested'
+       ELSE 'Not congested' END AS congestion_state
+FROM (SELECT window_start, window_end, c.station_id, direction, count(*) AS vehicle_count, avg(value) AS avg_speed
+      FROM ({WINDOW_CONTRIBUTIONS_SQL}) c
+      JOIN (SELECT station_id, sensor_id, min(direction) AS direction FROM station_sensors GROUP BY 1, 2) s
+        ON s.station_id = c.station_id AND s.sensor_id = c.entry_id
+      WHERE direction IS NOT NULL GROUP BY 1, 2, 3, 4) a
+"""

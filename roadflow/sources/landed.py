@@ -8,7 +8,10 @@ A data folder holds one Parquet table per input, named ``<table>.parquet``:
 * ``traffic_polls`` - raw live-feed documents (``poll_id``, ``fetched_at``, ``body``);
 * ``station_catalog`` - raw catalog pages (``page_id``, ``fetch_id``, ``page_no``,
   ``fetched_at``, ``body``);
-* ``snapshot_requests`` - logged map requests (``request_id``, ``received_at``, ``start``).
+* ``snapshot_requests`` - logged map requests (``request_id``, ``received_at``, ``start``);
+* ``station_sensors`` - register of sensors (``station_id``, ``sensor_id``, ``measure``,
+  ``direction``, ``lane``);
+* ``station_segments`` - length of each station's road segment (``station_id``, ``length_m``).
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ STATION_MESSAGES = "station_messages"
 TRAFFIC_POLLS = "traffic_polls"
 STATION_CATALOG = "station_catalog"
 SNAPSHOT_REQUESTS = "snapshot_requests"
+STATION_SENSORS = "station_sensors"
+STATION_SEGMENTS = "station_segments"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("tms_readings", "station_messages", "traffic_polls", "station_catalog", "snapshot_requests")
+TABLES = ("tms_readings", "station_messages", "traffic_polls", "station_catalog", "snapshot_requests",
+          "station_sensors", "station_segments")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

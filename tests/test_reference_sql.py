@@ -49,6 +49,8 @@ CASES = [
     (reports.regional_congestion_grid, reports.REGIONAL_CONGESTION_GRID_SQL),
     (reports.congestion_onset_alerts, reports.CONGESTION_ONSET_ALERTS_SQL),
     (reports.travel_time_index, reports.TRAVEL_TIME_INDEX_SQL),
+    (reports.station_rush_hour_delay, reports.STATION_RUSH_HOUR_DELAY_SQL),
+    (reports.station_direction_profiles, reports.STATION_DIRECTION_PROFILES_SQL),
     (reports.station_speed_minutely, reports.STATION_SPEED_MINUTELY_SQL),
     (reports.station_coverage_gaps, reports.STATION_COVERAGE_GAPS_SQL),
     (reports.forward_filled_station_speed, reports.FORWARD_FILLED_STATION_SPEED_SQL),
