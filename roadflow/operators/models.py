@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import severity
 from roadflow.functions.times import minutes
+from roadflow.session import reliable_checkpoint
 
 EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
 
@@ -132,7 +133,7 @@ def forecast_speed(
     horizon_minutes: int = 15,
     grid=BLEND_GRID,
     lags=(5, 10, 15),
-    recent_minutes: int = 60,
+    stretches: int = 4,
     min_gain: float = 0.03,
 ):
     """Forecast each later-half window's mean speed ``horizon_minutes`` ahead.
@@ -142,9 +143,10 @@ def forecast_speed(
     forecast blends the current mean speed with their mean, which removes
     noise; otherwise traffic is changing and the current speed is kept.  The
     blend weight and the tolerance are chosen from ``grid`` by absolute error
-    over the last ``recent_minutes`` of the earlier half, and used only when
-    they beat keeping the current speed there by ``min_gain``.  Only the row's
-    own and earlier windows are used.
+    over the whole earlier half, dealt by half-hours into ``stretches``: a choice
+    counts only if it beats keeping the current speed by ``min_gain`` in each of
+    them, and without one the current speed is the forecast.  Only the row's own
+    and earlier windows are used.
     """
     t = split_instant(windows)
     target = shifted(windows, horizon_minutes, {"avg_speed": "target"})
@@ -164,19 +166,17 @@ def forecast_speed(
         return F.when(F.col("spread") <= g, blend).otherwise(F.col("avg_speed"))
 
     t_lit = F.lit(t).cast("timestamp")
-    train = rows.where(
-        (F.col("window_start") + minutes(horizon_minutes) < t_lit)
-        & (F.col("window_start") + minutes(horizon_minutes + recent_minutes) >= t_lit)
-    )
-    errors = train.agg(
-        F.avg(F.abs(F.col("avg_speed") - F.col("target"))).alias("keep"),
-        *[F.avg(F.abs(forecast(a, g) - F.col("target"))).alias(f"e{i}") for i, (a, g) in enumerate(grid)],
-    ).first()
+    train = rows.where(F.col("window_start") + minutes(horizon_minutes) < t_lit)
+    stretch = F.pmod(F.floor(F.unix_seconds("window_start") / 1800), F.lit(stretches))
+    error = lambda speed: F.sum(F.abs(speed - F.col("target")))
+    errors = train.groupBy(stretch.alias("stretch")).agg(
+        error(F.col("avg_speed")).alias("keep"),
+        *[error(forecast(a, g)).alias(f"e{i}") for i, (a, g) in enumerate(grid)],
+    ).collect()  # one row per stretch
+    better = [i for i in range(len(grid)) if errors and all(e[f"e{i}"] <= e["keep"] * (1 - min_gain) for e in errors)]
     predicted = F.col("avg_speed")
-    if errors is not None and errors["keep"] is not None:
-        cand = min(range(len(grid)), key=lambda i: errors[f"e{i}"])
-        if errors[f"e{cand}"] <= errors["keep"] * (1 - min_gain):
-            predicted = forecast(*grid[cand])
+    if better:
+        predicted = forecast(*grid[min(better, key=lambda i: sum(e[f"e{i}"] for e in errors))])
     return rows.where(F.col("window_start") >= t_lit).select(
         "station_id", "window_start", predicted.alias("predicted_avg_speed")
     )
@@ -221,6 +221,7 @@ def cluster_station_profiles(clean: DataFrame, k: int = 3, seed: int = 7, zone:
     per_station = per_station.withColumn(
         "dip", (F.col("fastest_slot_speed") - F.col("slowest_slot_speed")) / F.greatest(F.col("fastest_slot_speed"), F.lit(1.0))
     )
+    per_station = reliable_checkpoint(per_station)  # fitting reads these few rows many times
     feature_cols = ["mean_speed", "slowest_slot_speed", "dip"]
     assembled = VectorAssembler(inputCols=feature_cols, outputCol="raw").transform(per_station)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(
