@@ -170,16 +170,23 @@ def serve_snapshot_requests(
     return enrich_with_stations(selected, stations, keep=("request_id",))
 
 
+def _stations_per_range(requests: DataFrame, windows: DataFrame, zone: str) -> tuple[DataFrame, DataFrame]:
+    """Each resolvable request's range end, and the stations with their number of windows
+    (``n``) in each different range; many requests share a range, so it is searched once."""
+    ranges = request_ranges(resolve_requests(requests, zone)).select("request_id", "range_start", "range_end")
+    selected = select_windows_for_ranges(ranges.select("range_start", "range_end").distinct(), windows, keep=())
+    stations = selected.groupBy("range_end", "station_id").agg(F.count(F.lit(1)).alias("n"))
+    return ranges.select("request_id", "range_end"), stations
+
+
 def count_matched_windows(requests: DataFrame, windows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per resolvable request: selected windows, distinct stations among them,
     and whether the selection is empty."""
-    ranges = request_ranges(resolve_requests(requests, zone)).select("request_id", "range_start", "range_end")
-    selected = select_windows_for_ranges(ranges, windows)
-    per_station = selected.groupBy("request_id", "station_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_station.groupBy("request_id").agg(
+    ranges, stations = _stations_per_range(requests, windows, zone)
+    counts = stations.groupBy("range_end").agg(
         F.sum("n").cast("long").alias("windows"), F.count(F.lit(1)).alias("stations")
     )
-    out = ranges.select("request_id").join(counts, "request_id", "left")
+    out = ranges.join(counts, "range_end", "left")
     return out.select(
         "request_id",
         F.coalesce(F.col("windows"), F.lit(0).cast("long")).alias("windows"),
@@ -190,9 +197,9 @@ def count_matched_windows(requests: DataFrame, windows: DataFrame, zone: str = D
 
 def distinct_snapshot_stations(requests: DataFrame, windows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The distinct station ids (as text) in each request's selected windows."""
-    ranges = request_ranges(resolve_requests(requests, zone)).select("request_id", "range_start", "range_end")
-    selected = select_windows_for_ranges(ranges, windows)
-    return selected.select("request_id", F.col("station_id").cast("string").alias("station_id")).distinct()
+    ranges, stations = _stations_per_range(requests, windows, zone)
+    located = ranges.distinct().join(stations, "range_end")
+    return located.select("request_id", F.col("station_id").cast("string").alias("station_id"))
 
 
 def map_markers(snapshot: DataFrame, keep=("request_id",)) -> DataFrame:
