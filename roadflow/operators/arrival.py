@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import DEFAULT_THRESHOLDS, Thresholds
-from roadflow.functions.times import floor_minute, minutes, utc_date
+from roadflow.functions.times import floor_minute, floor_time, minutes, utc_date
 from roadflow.operators.sizing import broadcast_if_small
 from roadflow.operators.windows import assign_windows, classify_windows
 
@@ -95,3 +95,22 @@ def windows_from_contributions(contribs: DataFrame, thresholds: Thresholds = DEF
         F.count("entry_id").alias("vehicle_count"), F.avg("value").alias("avg_speed")
     )
     return classify_windows(agg, thresholds)
+
+
+def watermarks_at(watermarks: DataFrame, every_seconds: int) -> DataFrame:
+    """The watermark that the stream had reached at each whole multiple of ``every_seconds``
+    after the first micro-batch and up to the last: columns ``at`` and ``watermark``.
+
+    ``watermarks`` is the result of :func:`batch_watermarks` for batches that start at
+    whole minutes.
+    """
+    step = F.expr(f"INTERVAL {every_seconds} SECONDS")
+    seen_at = floor_time(F.col("batch_start"), every_seconds) + step
+    known = watermarks.where("batch_start is not null").groupBy(seen_at.alias("at")).agg(
+        F.max("wm_after").alias("watermark"), F.max("batch_start").alias("last")
+    )
+    # One row per interval with messages; those without carry the value before them.
+    following = F.lead("at").over(Window.orderBy("at"))
+    until = F.coalesce(following - step, floor_time(F.col("last"), every_seconds))
+    known = known.withColumn("until", until).where(F.col("at") <= F.col("until"))
+    return known.select(F.explode(F.sequence("at", "until", step)).alias("at"), "watermark")

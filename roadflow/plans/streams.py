@@ -12,9 +12,10 @@ from roadflow.functions.congestion import DEFAULT_THRESHOLDS
 from roadflow.operators import analytics as an
 from roadflow.operators import arrival as arr
 from roadflow.operators import snapshot as snap
+from roadflow.operators.sizing import broadcast_if_small
 from roadflow.operators.readings import decode_reading_messages, is_clean, with_event_time
 from roadflow.plans.readings import CLEAN_READINGS_ALL_SQL, DECODED_READINGS_SQL
-from roadflow.plans.stations import CURRENT_STATION_LOCATIONS_SQL, STATION_ROWS_SQL, current_locations, station_table
+from roadflow.plans.stations import CURRENT_STATION_LOCATIONS_SQL, STATION_ROWS_SQL, current_locations, decoded_stations
 from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, WINDOW_CONTRIBUTIONS_SQL
 from roadflow.schemas import CONGESTION_COLUMNS, CONGESTION_TABLE
 from roadflow.session import reliable_checkpoint, run_dir
@@ -22,6 +23,7 @@ from roadflow.sources.landed import READINGS, STATION_MESSAGES, read_landed, tab
 from roadflow.sources.topics import Topic
 from roadflow.streaming import congestion as cs
 from roadflow.streaming import stations as ss
+from roadflow.streaming.replay import replay, replay_congestion, replay_upsert
 from roadflow.streaming.tables import MergeTable
 
 UTC = datetime.timezone.utc
@@ -57,46 +59,18 @@ def congestion_windows_default_trigger(spark: SparkSession, data_dir: str, slice
     """The congestion stream as deployed: Spark's default trigger (a new
     micro-batch whenever the previous one ends) while messages keep arriving.
 
-    The topic is staged as a folder that grows in ``slices`` parts by publish
-    time, each added while the query runs; the query is stopped once it has
-    caught up with the last part.  Windows finish as the watermark passes
+    The topic is a folder that grows in ``slices`` parts by publish time, each
+    moved there while the query runs; the query is stopped once it has caught up
+    with the last part.  Windows finish as the watermark passes
     them, and contributions arriving after their window finished are dropped.
     """
     out = run_dir(spark, "congestion_stream_default")
-    topic_dir = f"{out}/topic"
     landed = read_landed(spark, data_dir, READINGS)
-    span = landed.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
-    if span[0] is None:
-        landed.write.mode("append").parquet(topic_dir)
-        cuts = []
-    else:
-        step = (span[1] - span[0]) // slices + 1
-        cuts = [span[0] + step * i for i in range(1, slices)]
-    bounds = [None, *cuts, None]
     us = F.unix_micros("timestamp")
-
-    def part(lo, hi):
-        # One file per slice: the running query polls the folder, and a single
-        # file appears atomically, so a slice is never seen half-written.
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (us >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (us < F.lit(hi))
-        return landed.where(cond).coalesce(1)
-
-    if span[0] is not None:
-        part(bounds[0], bounds[1]).write.mode("append").parquet(topic_dir)
-    query = cs.start_congestion_stream(
-        spark, Topic(topic_dir), f"{out}/table", f"{out}/checkpoint", trigger=None, **SPREAD
-    )
-    try:
-        query.processAllAvailable()
-        for lo, hi in zip(bounds[1:-1], bounds[2:]):
-            part(lo, hi).write.mode("append").parquet(topic_dir)
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    first, last = landed.agg(F.min(us), F.max(us)).first()
+    step = ((last or 0) - (first or 0)) // slices + 1
+    start = lambda topic: cs.start_congestion_stream(spark, topic, f"{out}/table", f"{out}/checkpoint", trigger=None)
+    replay(landed, F.floor((us - F.lit(first or 0)) / step), out, start)
     return cs.read_congestion_table(spark, f"{out}/table").select(*CONGESTION_COLUMNS)
 
 
@@ -193,15 +167,13 @@ def _arrival(spark: SparkSession, data_dir: str, cuts=None):
     return marks, arr.contributions(clean, marks)
 
 
-def congestion_windows_by_arrival(spark: SparkSession, data_dir: str, cuts=None, replay: bool = False) -> DataFrame:
+def congestion_windows_by_arrival(spark: SparkSession, data_dir: str, cuts=None, stream: bool = False) -> DataFrame:
     """Windows the stream emits when consuming the topic in arrival order, one
     micro-batch per cut interval (default: per publish minute).
 
-    Computed in batch from the stream's rules; with ``replay`` and explicit
-    ``cuts`` the real stream is run once per interval instead."""
-    if replay and cuts:
-        from roadflow.streaming.replay import replay_congestion
-
+    Computed in batch from the stream's rules; with ``stream`` the topic is replayed
+    through the checkpointed stream instead, at about a second per interval."""
+    if stream:
         return replay_congestion(spark, read_landed(spark, data_dir, READINGS), cuts, run_dir(spark, "replay"))
     marks, contribs = _arrival(spark, data_dir, cuts)
     final = marks.agg(F.max(F.unix_micros("wm_after"))).first()[0]
@@ -211,15 +183,13 @@ def congestion_windows_by_arrival(spark: SparkSession, data_dir: str, cuts=None,
     return windows.where(F.col("window_end") <= F.timestamp_micros(F.lit(final))).select(*CONGESTION_COLUMNS)
 
 
-def upsert_congestion_windows(spark: SparkSession, data_dir: str, cuts=None, replay: bool = False) -> DataFrame:
+def upsert_congestion_windows(spark: SparkSession, data_dir: str, cuts=None, stream: bool = False) -> DataFrame:
     """The window table an upserting stream leaves after draining: every window
     with a contribution that was not late, open windows included.
 
-    Computed in batch from the stream's rules; with ``replay`` and explicit
-    ``cuts`` the real upserting stream is run once per interval instead."""
-    if replay and cuts:
-        from roadflow.streaming.replay import replay_upsert
-
+    Computed in batch from the stream's rules; with ``stream`` the topic is replayed
+    through the checkpointed upserting stream instead, at about a second per interval."""
+    if stream:
         return replay_upsert(spark, read_landed(spark, data_dir, READINGS), cuts, run_dir(spark, "replay_upsert"))
     _, contribs = _arrival(spark, data_dir, cuts)
     return arr.windows_from_contributions(contribs, DEFAULT_THRESHOLDS).select(*CONGESTION_COLUMNS)
@@ -248,27 +218,26 @@ def watermark_progress(spark: SparkSession, data_dir: str, cuts=None) -> DataFra
 # --- live map -------------------------------------------------------------------
 
 
-def live_map_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live map replayed over the readings topic: a refresh every 300
-    seconds of its publish span, each rebuilding the markers for the snapshot
-    range ending at that moment floored to five minutes, over the windows the
-    congestion stream has stored.  ``refresh_at`` is the refresh's range end.
+def live_map_refresh(spark: SparkSession, data_dir: str, every_seconds: int = snap.RANGE_SECONDS) -> DataFrame:
+    """The live map replayed over the landed topics: markers at each refresh.
+
+    A refresh (``refresh_at``) shows the range that ends there, from what was known by
+    then: windows that the congestion stream had finished, and stations published before.
+    A finished window never changes, so one pass over the history serves all refreshes.
     The live job does the same for the current time (see ``roadflow.plans.jobs``)."""
-    out = run_dir(spark, "live_map")
-    cs.run_congestion_stream(spark, readings_topic(data_dir), f"{out}/table", f"{out}/checkpoint", **SPREAD)
-    windows = cs.read_congestion_table(spark, f"{out}/table")
-    span = read_landed(spark, data_dir, READINGS).agg(
-        F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))
-    ).first()
-    if span[0] is None:
-        return snap.map_markers(snap.snapshot_history(windows, station_table(spark, data_dir)), keep=("range_end",))
-    history = snap.snapshot_history(
-        windows,
-        station_table(spark, data_dir),
-        since=F.timestamp_micros(F.lit(span[0])),
-        until=F.timestamp_micros(F.lit(span[1])),
+    marks, contribs = _arrival(spark, data_dir)
+    refreshes = arr.watermarks_at(marks, every_seconds).select(
+        F.col("at").alias("refresh_at"),
+        "watermark",
+        (F.col("at") - F.expr(f"INTERVAL {every_seconds} SECONDS")).alias("range_start"),
+        F.col("at").alias("range_end"),
     )
-    return snap.map_markers(history, keep=(F.col("range_end").alias("refresh_at"),))
+    windows = arr.windows_from_contributions(contribs, DEFAULT_THRESHOLDS)
+    shown = snap.select_windows_for_ranges(refreshes, windows, keep=("refresh_at", "watermark")).where("window_end <= watermark")
+    stations = decoded_stations(spark, data_dir).select(F.col("station_id").alias("id"), "timestamp", "longitude", "latitude")
+    known = (F.col("station_id") == F.col("id")) & (F.col("timestamp") < F.col("refresh_at"))
+    located = snap.station_text_key(shown).join(broadcast_if_small(stations), known, "left")
+    return snap.map_markers(located, keep=("refresh_at",))
 
 
 # Reference SQL (DuckDB).  The stream's output is the batch windows cut at the
@@ -361,22 +330,25 @@ LEFT JOIN (SELECT date_trunc('minute', "timestamp") AS batch_start, count(*) AS
            FROM ({ARRIVAL_CONTRIBUTIONS_SQL}) c WHERE late GROUP BY 1) l USING (batch_start)
 """
 
-# The live map replayed: refreshes every five minutes of the publish span, each
-# drawing the finished windows overlapping or touching the range ending there.
+# The live map replayed: refreshes every five minutes of the publish span, each drawing the
+# windows finished by then that overlap or touch the range ending there.
 LIVE_MAP_REFRESH_SQL = f"""
-WITH w AS ({CONGESTION_WINDOWS_STREAM_SQL}),
+WITH w AS ({UPSERT_CONGESTION_WINDOWS_SQL}),
 s AS ({STATION_ROWS_SQL}),
-b AS (
+m AS ({ARRIVAL_BATCHES_SQL}),
+r AS (
   SELECT unnest(generate_series(
-           to_timestamp(ceil(epoch_us(min("timestamp")) / 300000000.0) * 300),
+           to_timestamp((epoch_us(min("timestamp")) // 300000000) * 300 + 300),
            to_timestamp((epoch_us(max("timestamp")) // 300000000) * 300),
            INTERVAL 5 MINUTE)) AS refresh_at
-  FROM tms_readings)
+  FROM tms_readings),
+b AS (SELECT refresh_at, max(wm_after) AS watermark FROM r JOIN m ON batch_start < refresh_at GROUP BY 1)
 SELECT b.refresh_at, s.latitude, s.longitude,
   CASE w.congestion_state WHEN 'Full stop' THEN 'black' WHEN 'Heavy traffic' THEN 'red'
        WHEN 'Slightly congested' THEN 'yellow' WHEN 'Not congested' THEN 'green' ELSE 'gray' END AS color,
   'Station ID: ' || w.station_id || '<br>Vehicle Count: ' || w.vehicle_count || '<br>Avg Speed: '
   || printf('%.2f', floor(w.avg_speed * 100 + 0.5) / 100) || '<br>Congestion: ' || w.congestion_state AS popup
 FROM b JOIN w ON w.window_start <= b.refresh_at AND w.window_end >= b.refresh_at - INTERVAL 5 MINUTE
-LEFT JOIN s ON CAST(w.station_id AS VARCHAR) = s.station_id
+            AND w.window_end <= b.watermark
+LEFT JOIN s ON CAST(w.station_id AS VARCHAR) = s.station_id AND s."timestamp" < b.refresh_at
 """

@@ -54,14 +54,16 @@ def spread(df: DataFrame) -> DataFrame:
     first (a shuffle of raw records that only happens when it adds
     parallelism).
     """
-    spark = df.sparkSession
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(df) else df
+
+
+def leaves_cores_idle(df: DataFrame) -> bool:
+    """Whether a scan has fewer partitions than the cluster has cores."""
     try:
-        cores = spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
     except Exception:
         # Sessions without the RDD API (Spark Connect) keep the scan's own split.
-        return df
-    return df.repartition(cores) if partitions < cores else df
+        return False
 
 
 def split_source_path(spark: SparkSession, path: str) -> tuple[str, str | None]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.schemas import TOPIC_RECORD
-from roadflow.sources.landed import split_source_path, spread
+from roadflow.sources.landed import leaves_cores_idle, split_source_path, spread
 
 # A file topic may hold folders of its own, one for each published micro-batch.
 NESTED = {"recursiveFileLookup": "true"}
@@ -66,7 +66,7 @@ def read_topic_stream(
     published after ``latest_after``, by default the instant at which the query
     first started, which is kept in its ``checkpoint`` folder.
     ``spread_partitions`` deals each micro-batch of a file topic round-robin
-    over the cores, for topics landed as few large files.
+    over the cores if, at the start, the topic's files are too few to occupy them.
     """
     if topic.fmt == "kafka":
         # Split topic partitions into one Spark partition per core without a shuffle.
@@ -85,7 +85,8 @@ def read_topic_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.load(folder)
-    if spread_partitions:
+    stored = spark.read.format(topic.fmt).schema(TOPIC_RECORD).options(**NESTED).options(**topic.options)
+    if spread_partitions and leaves_cores_idle(stored.load(topic.name)):
         records = records.repartition(spark.sparkContext.defaultParallelism)
     if starting_offsets == "latest":
         records = records.where(F.col("timestamp") > F.lit(latest_after or _first_start(spark, checkpoint)))

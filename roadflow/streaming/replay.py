@@ -1,68 +1,86 @@
-"""Replay a landed topic through a stream in arrival order.
-
-Backfills and audits sometimes need exactly what a stream would have stored
-had it consumed a topic as it was published: records are staged into a topic
-folder one cut interval at a time (by publish time), and after each interval
-the stream drains what is there and stops, resuming from its checkpoint for
-the next one.  Each interval therefore becomes one micro-batch, with the
-watermark and late drops of a live run.  It costs one short stream run per
-interval, so it suits a few cuts; the batch arrival-order model in
-``roadflow.operators.arrival`` computes the same outcome for per-minute cuts.
+"""Replay a landed topic through a running stream in arrival order.
+
+Backfills and audits sometimes need exactly what a stream would have stored had it
+consumed a topic as it was published.  The landed records are split by publish time once,
+in parallel, next to an empty topic folder.  While one query watches that folder, the parts
+are moved into it in order, each whole, and the next follows when the query has caught up.
+So each part becomes one micro-batch, with the watermark and the late drops of a live run.
+
+That costs one or two micro-batches per part; ``roadflow.operators.arrival`` computes the
+same outcome in batch, for histories too long to replay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.operators.arrival import batch_start
+from roadflow.schemas import CONGESTION_COLUMNS
 from roadflow.sources.topics import Topic
-
-
-def intervals(cuts) -> list[tuple]:
-    """[(None, c1), (c1, c2), ..., (cN, None)] for sorted cut instants."""
-    bounds = [None, *sorted(cuts), None]
-    return list(zip(bounds[:-1], bounds[1:]))
-
-
-def in_interval(lo, hi) -> "F.Column":
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("timestamp") >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col("timestamp") < F.lit(hi))
-    return cond
-
-
-def replay(landed: DataFrame, cuts, topic_dir: str, drain: Callable[[Topic], None]) -> None:
-    """Stage ``landed`` records into ``topic_dir`` one interval at a time and
-    call ``drain`` (which runs a stream with a fixed checkpoint until it has
-    caught up) after each."""
-    for lo, hi in intervals(cuts):
-        landed.where(in_interval(lo, hi)).write.mode("append").parquet(topic_dir)
-        drain(Topic(topic_dir))
-
-
-def replay_congestion(spark, landed: DataFrame, cuts, out: str) -> DataFrame:
+from roadflow.streaming.congestion import read_congestion_table, start_congestion_stream
+from roadflow.streaming.tables import MergeTable
+from roadflow.streaming.upsert import WINDOW_KEYS, start_upsert_stream
+
+
+def replay(landed: DataFrame, part: Column, out: str, start: Callable[[Topic], StreamingQuery]) -> None:
+    """Feed ``landed`` to the query that ``start`` starts, one value of ``part`` (a long)
+    after the other; ``out`` is a new folder for the topic.  Records without a part stay out."""
+    spark = landed.sparkSession
+    topic, staged = f"{out}/topic", f"{out}/staged"
+    # ranges keep the number of files near that of the parts and split a very large part
+    parts = landed.withColumn("_part", part).where("_part is not null").repartitionByRange("_part", "partition", "offset")
+    parts.write.partitionBy("_part").parquet(staged)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(out).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.mkdirs(path(topic))
+    names = [s.getPath().getName() for s in files.listStatus(path(staged)) if s.isDirectory()]
+    if not names:  # one empty micro-batch, so that the query leaves an empty table
+        landed.limit(0).write.mode("append").parquet(topic)
+    query = _with_few_state_partitions(spark, lambda: start(Topic(topic)))
+    try:
+        for name in sorted(names, key=lambda n: int(n.split("=")[1])):
+            if not files.rename(path(f"{staged}/{name}"), path(f"{topic}/{name}")):
+                raise OSError(f"could not publish {staged}/{name}")
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def _with_few_state_partitions(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query whose state has one partition per core: its micro-batches are small and many."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        return start()  # a query keeps the settings it started with
+    finally:
+        spark.conf.set(name, before)
+
+
+def arrival_parts(cuts=None) -> Column:
+    """The part of each record when the topic is cut at the given instants, or every minute."""
+    return F.unix_micros(batch_start(F.col("timestamp"), cuts))
+
+
+def replay_congestion(spark: SparkSession, landed: DataFrame, cuts, out: str) -> DataFrame:
     """Finished windows the congestion stream appends when the topic arrives
     in the given intervals; ``out`` holds the staged topic, table and checkpoint."""
-    from roadflow.schemas import CONGESTION_COLUMNS
-    from roadflow.streaming.congestion import read_congestion_table, run_congestion_stream
-
-    replay(landed, cuts, f"{out}/topic", lambda t: run_congestion_stream(spark, t, f"{out}/table", f"{out}/checkpoint"))
+    start = lambda topic: start_congestion_stream(spark, topic, f"{out}/table", f"{out}/checkpoint", trigger=None)
+    replay(landed, arrival_parts(cuts), out, start)
     return read_congestion_table(spark, f"{out}/table").select(*CONGESTION_COLUMNS)
 
 
-def replay_upsert(spark, landed: DataFrame, cuts, out: str, compact_every: int = 100) -> DataFrame:
+def replay_upsert(spark: SparkSession, landed: DataFrame, cuts, out: str, compact_every: int = 100) -> DataFrame:
     """The window table the upserting stream leaves when the topic arrives in
     the given intervals."""
-    from roadflow.schemas import CONGESTION_COLUMNS
-    from roadflow.streaming.upsert import WINDOW_KEYS, run_upsert_stream
-    from roadflow.streaming.tables import MergeTable
-
-    replay(
-        landed, cuts, f"{out}/topic",
-        lambda t: run_upsert_stream(spark, t, f"{out}/table", f"{out}/checkpoint", compact_every=compact_every),
+    table = MergeTable(f"{out}/table", WINDOW_KEYS)
+    start = lambda topic: start_upsert_stream(
+        spark, topic, table, f"{out}/checkpoint", available_now=False, compact_every=compact_every
     )
-    return MergeTable(f"{out}/table", WINDOW_KEYS).read(spark).select(*CONGESTION_COLUMNS)
+    replay(landed, arrival_parts(cuts), out, start)
+    return table.read(spark).select(*CONGESTION_COLUMNS)

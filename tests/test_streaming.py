@@ -254,3 +254,25 @@ def test_latest_on_a_file_topic_keeps_records_published_after_the_start(spark, s
     landed = read_landed(spark, small_dir, READINGS)
     stored = spark.read.parquet(f"{scratch}/table")
     assert stored.count() == landed.where(F.col("timestamp") > F.lit(start)).count() > 0
+
+
+def test_live_map_shows_only_what_was_known(spark, small_dir, scratch):
+    """Messages published at or after a refresh never change its markers."""
+    at = datetime.datetime(2025, 3, 4, 5, 30, tzinfo=UTC)
+    for table in (READINGS, "station_messages"):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        rows.where(F.col("timestamp") <= F.lit(at)).write.parquet(f"{scratch}/{table}.parquet")
+    # made up: one reading at the refresh itself, so that the shorter topic reaches it
+    late = spark.read.parquet(f"{small_dir}/{READINGS}.parquet").limit(1).withColumn("timestamp", F.lit(at))
+    late.withColumn("offset", F.lit(-1).cast("long")).write.mode("append").parquet(f"{scratch}/{READINGS}.parquet")
+    until = lambda d: spark_rows(streams.live_map_refresh(spark, d).where(F.col("refresh_at") <= F.lit(at)))
+    shown = until(small_dir)
+    assert shown and shown == until(scratch)
+
+
+def test_topic_replayed_by_the_minute_matches_the_model(spark, scratch, small_dir):
+    landed = spark.read.parquet(f"{small_dir}/{READINGS}.parquet")
+    landed = landed.where(F.col("timestamp") < F.lit(datetime.datetime(2025, 3, 4, 5, 25, tzinfo=UTC)))
+    landed.write.parquet(f"{scratch}/{READINGS}.parquet")
+    stream = streams.congestion_windows_by_arrival(spark, scratch, stream=True)
+    assert spark_rows(stream) == spark_rows(streams.congestion_windows_by_arrival(spark, scratch))
