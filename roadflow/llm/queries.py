@@ -16,14 +16,18 @@ from roadflow.llm.packing import pack_documents
 from roadflow.llm.quality_rules import COUNTS, learn_rules, rule_number, text_statistics
 from roadflow.llm.repeated_spans import remove_repeated_spans
 from roadflow.llm.secret_scan import scan_secrets
-from roadflow.llm.url_filter import host_of, judge_urls
+from roadflow.llm.url_filter import judge_urls
 from roadflow.operators.sizing import broadcast_if_small
 from roadflow.session import reliable_checkpoint
 
 ALLOWED = ("com/", "www.example.com/en/")
 BLOCKED = ("example.com/en/", "net/es/", "net/fr/")
-#: Hosts named after these are blocked where no rule fits.
-BLOCKED_NAMES = ("casino", "bets", "pills")
+#: Gambling, pharmacy, adult, spam and ad hosts, blocked with their subdomains where no rule fits.
+BLOCKED_HOSTS = tuple(
+    f"{name}.example.{end}"
+    for name in ("casino-win", "free-bets", "cheap-pills", "adult-x", "spam-farm", "ads-track")
+    for end in ("com", "net", "org")
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,13 +35,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's url: by the rule that fits best, else by its host's name."""
+    """Allow or block every page's url: by the rule that fits best, else by the list of hosts."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
     entries = lambda names: spark.createDataFrame([(n,) for n in names], "entry string")
     ruled = judge_urls(pages, entries(ALLOWED), entries(BLOCKED)).withColumnsRenamed({"entry": "rule", "verdict": "ruled"})
-    host = host_of(F.col("url"))
-    named = pages.where(host.rlike("|".join(BLOCKED_NAMES))).select(host.alias("entry")).distinct()
-    judged = judge_urls(ruled, entries(()), named)
+    judged = judge_urls(ruled, entries(()), entries(BLOCKED_HOSTS))
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", "verdict", F.lit("allow")).alias("verdict"))
 
 

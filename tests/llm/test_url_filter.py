@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.llm import url_filter
+from roadflow.llm.queries import url_verdicts
 from roadflow.llm.url_filter import build_cascades, judge_urls
 
 
@@ -55,3 +56,10 @@ def test_cascade_is_exact_for_the_corpus(spark):
     hashes = np.array([r.hash for r in corpus.select("hash").collect()])
     want = {r.hash for r in spark.range(0, 60000, 7).select(F.xxhash64("id").alias("hash")).collect()}
     assert (cascade.holds(hashes) == np.isin(hashes, list(want))).all()
+
+
+def test_listed_hosts_are_blocked_where_no_rule_fits(spark, scratch):
+    urls = ["http://m.adult-x.example.net/a", "http://spam-farm.example.org/", "http://alphabets.example.org/a", "http://my-ads-track.example.org/a"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: r.verdict for r in url_verdicts(spark, scratch).collect()}
+    assert got == {0: "block", 1: "block", 2: "allow", 3: "allow"}
