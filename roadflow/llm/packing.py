@@ -34,8 +34,6 @@ from roadflow.session import reliable_checkpoint
 END_OF_TEXT = 0
 #: How a byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Steps of the local search, and how many of the emptiest bins a bin may take pieces from.
-SEARCH_STEPS, DONORS = 20_000, 24
 
 _encoders: dict[int, tiktoken.Encoding] = {}
 
@@ -46,8 +44,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> Da
     """Place every document in sequences of at most ``capacity`` tokens.
 
     ``docs`` needs doc_id and text; ``vocabulary`` is the text of a byte-level BPE
-    tokenizer file (JSON).  A document is its token ids, special tokens read as ordinary
-    text, and END_OF_TEXT; a null text counts as empty.  Only documents longer than a
+    tokenizer file (JSON).  A document is its token ids, special tokens in the text read as
+    such, and END_OF_TEXT; a null text counts as empty.  Only documents longer than a
     sequence are cut, so that all pieces but the first are full.
 
     Returns one row per piece: doc_id, piece, start (the document's tokens before it),
@@ -72,24 +70,25 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     """The tokenizer of a byte-level BPE file, whose ids follow the order of its merges."""
     key = hash(vocabulary)
     if key not in _encoders:
-        ids = json.loads(vocabulary)["model"]["vocab"]
+        file = json.loads(vocabulary)
+        ids, special = file["model"]["vocab"], {t["content"]: t["id"] for t in file["added_tokens"]}
         # the file writes bytes as printable characters, those that print as themselves
         plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
         byte = {chr(b): b for b in plain}
         byte |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in ids.items() if all(c in byte for c in token)}
-        ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
-        _encoders[key] = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        ranks = {token: i for token, i in ranks.items() if token.decode(errors="replace") not in special}
+        _encoders[key] = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
     return _encoders[key]
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    encode, part = encoder(vocabulary).encode_ordinary, TaskContext.get().partitionId()
+    encode, part = encoder(vocabulary).encode, TaskContext.get().partitionId()
     number: Counter = Counter()
     for batch in batches:
         out = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.array(encode(text.as_py() or ""), "<u4")
+            ids = np.array(encode(text.as_py() or "", allowed_special="all"), "<u4")
             raw = np.append(ids, np.uint32(END_OF_TEXT)).astype("<u4").tobytes()
             total, start, piece = len(ids) + 1, 0, 0
             end = (total - 1) % capacity + 1
@@ -143,27 +142,23 @@ def best_fit(lengths: dict[int, int], capacity: int) -> Counter:
 
 
 def improve(bins: Counter, capacity: int) -> Counter:
-    """Local search between underfull bins, many equal bins at a time."""
+    """Local search between underfull bins, many equal bins at a time, until none can be filled further."""
     bins = Counter(bins)
     least = -(-sum(sum(b) * n for b, n in bins.items()) // capacity)
     underfull = sorted((sum(b), b) for b in bins if sum(b) < capacity)
-    stuck: set = set()
-    for _ in range(SEARCH_STEPS):
-        if bins.total() <= least:
-            break
+    donors = list(underfull)  # the emptiest first, then bins as they change
+    tried: Counter = Counter()  # donors that have nothing for a taker
+    while bins.total() > least:
         step = None
         for fill, taker in reversed(underfull):  # the fullest takes from the emptiest
-            if taker in stuck:
-                continue
-            for donor_fill, donor in underfull[:DONORS]:
-                if donor_fill > fill or (donor == taker and bins[donor] < 2):
-                    continue
-                step = _exchange(taker, donor, capacity - fill)
-                if step:
-                    break
+            for donor_fill, donor in donors[tried[taker] :]:
+                if donor_fill <= fill and bins[donor] > (donor == taker):
+                    step = _exchange(taker, donor, capacity - fill)
+                    if step:
+                        break
+                tried[taker] += 1
             if step:
                 break
-            stuck.add(taker)
         if not step:
             break
         out, into = step
@@ -174,6 +169,8 @@ def improve(bins: Counter, capacity: int) -> Counter:
                 continue
             entry = (sum(b), b)
             bins[b] += change
+            if change > 0 and entry[0] < capacity:
+                donors.append(entry)
             i = bisect_left(underfull, entry)
             listed = i < len(underfull) and underfull[i] == entry
             if not bins[b]:
@@ -182,8 +179,6 @@ def improve(bins: Counter, capacity: int) -> Counter:
                     underfull.pop(i)
             elif not listed and entry[0] < capacity:
                 underfull.insert(i, entry)
-                if i < DONORS:
-                    stuck.clear()
     return bins
 
 

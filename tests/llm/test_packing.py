@@ -7,16 +7,14 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from roadflow.llm.packing import best_fit, encoder, pack, pack_documents
+from roadflow.llm.packing import _exchange, best_fit, encoder, pack, pack_documents
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(VOCABULARY)
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(VOCABULARY)
 
 
 def vocabulary():
@@ -71,6 +69,19 @@ def test_search_beats_best_fit():
     assert better >= 5
 
 
+def test_search_leaves_no_exchange():
+    rng = random.Random(2)
+    for _ in range(6):
+        lengths = Counter(rng.randint(340, 700) for _ in range(300))
+        packed = pack(lengths, 1000)
+        if packed.total() == -(-sum(k * n for k, n in lengths.items()) // 1000):
+            continue
+        for a in packed:
+            for b in packed:
+                if sum(b) <= sum(a) < 1000 and packed[b] > (a == b):
+                    assert not _exchange(a, b, 1000 - sum(a))
+
+
 def test_tokenizer_on_long_runs(tokenizer):
     text = "word" * 20000 + "\n" * 3000 + "1" * 3000
     assert encoder(vocabulary()).encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
