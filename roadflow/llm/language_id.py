@@ -6,7 +6,8 @@ trained with follow-the-regularised-leader, whose L1 and L2 penalties keep it sp
 a temperature fitted on rows it has not seen makes its probabilities honest.
 
 Document frequencies come from all training rows.  The model itself is fitted on at most
-``TRAINING_ROWS`` of them, chosen by a hash.
+``TRAINING_ROWS`` different texts of each language, chosen by a hash, so that neither copies
+nor large languages crowd out a rare one.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.characters import CODE_POINTS, character_chunks, sums
 from roadflow.llm.words import mix
+from roadflow.operators.sizing import broadcast_if_small
+from roadflow.session import reliable_checkpoint
 
 FEATURE_BITS = 16
-TRAINING_ROWS = 5000
+TRAINING_ROWS = 2000
 UNKNOWN = "und"
 #: Brings shares of a text to the size that the penalties are meant for.
 SCALE = 30.0
@@ -40,17 +43,23 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from ``docs`` with text and lang; rows without either are left out."""
+    """Learn from ``docs`` with text and lang; rows without either are left out.
+
+    At most ``max_rows`` different texts of each language are fitted.  A text with several
+    languages counts for the first by name.
+    """
     docs = docs.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("order"))
     seen = docs.mapInArrow(_frequencies, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     rows = docs.count()
     frequency = np.zeros(1 << FEATURE_BITS)
     frequency[seen["feature"]] = seen["n"]
     idf = np.log((1 + rows) / (1 + frequency)) + 1
-    last = docs.select("order").orderBy("order").limit(max_rows).agg(F.max("order")).first()[0]
-    sample = docs.where(F.col("order") <= last) if last is not None else docs.limit(0)
     # copies of a text share their order, so equal texts count once
-    sample = sample.dropDuplicates(["order"]).mapInArrow(_vectors, "lang string, features array<int>, shares array<float>")
+    texts = docs.groupBy("order").agg(F.min("lang").alias("lang"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    chosen = reliable_checkpoint(texts.withColumn("place", place).where(F.col("place") <= max_rows).drop("place"))
+    sample = docs.join(broadcast_if_small(chosen), ["order", "lang"]).dropDuplicates(["order"]).select("text", "lang")
+    sample = sample.mapInArrow(_vectors, "lang string, features array<int>, shares array<float>")
     sample = sample.toArrow()
     languages = sorted(set(sample.column("lang").to_pylist()))
     if not languages:

@@ -30,3 +30,11 @@ def test_temperature_softens_overconfidence():
     right = rng.random(4000) < 0.8
     logits = np.where((np.arange(2) == y[:, None]) == right[:, None], 8.0, 0.0)
     assert abs(8 / temperature(logits, y) - np.log(4)) < 0.1
+
+
+def test_rare_languages_and_copies(spark):
+    rows = [(i, f"the cat and the dog number {i}", "en") for i in range(400)] + [(1000 + i, f"der Hund und die Katze Nummer {i}", "de") for i in range(4)]
+    rows += [(2000 + i, "le chat et le chien", "fr") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train(docs, 20)
+    assert model.languages == ["de", "en", "fr"]
