@@ -44,7 +44,8 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFra
     the text), class_id (the least doc_id of all documents linked to it, directly or
     through others), class_key (the text_key of that document) and links (how many other
     documents reach the threshold).  A null text, or one without words, is linked to
-    nothing: its class is itself.
+    nothing: its class is itself.  Documents with a null doc_id are linked like others; a
+    class_id is null only if all of the class are.
     """
     keyed = docs.select("doc_id", F.col("text"), F.md5(F.coalesce("text", F.lit(""))).alias("text_key"))
     rows = reliable_checkpoint(
@@ -57,6 +58,8 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFra
     clusters = connected_components(_candidates(bands, threshold))
     clusters = reliable_checkpoint(clusters.withColumnsRenamed({"node": "text_key", "component": "cluster"}).join(texts, "text_key"))
     members = keyed.join(broadcast_if_small(clusters, 500_000), ["text_key", "doc_id"])
+    unnamed = broadcast_if_small(clusters.where("doc_id is null").drop("doc_id"), 500_000)
+    members = members.unionByName(keyed.where("doc_id is null").join(unnamed, "text_key").dropDuplicates(["text_key"]))
     verified = reliable_checkpoint(
         _in_cells(members, _cells(clusters.select("text_key", "cluster"), "cluster"), "cluster", ["text_key", "copies", "text"]).mapInArrow(
             lambda b: _verified(b, threshold, n), "text_key string, links long, linked string"
@@ -65,7 +68,7 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFra
     links = verified.groupBy("text_key").agg(F.sum("links").alias("links"))
     groups = connected_components(verified.select(F.col("text_key").alias("a"), F.col("linked").alias("b")))
     groups = groups.withColumnRenamed("node", "text_key").join(texts, "text_key")
-    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    first = groups.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("first"))
     groups = groups.join(first, "component").select("text_key", "first")
     per_text = texts.join(groups, "text_key", "left").join(links, "text_key", "left").select(
         "text_key",

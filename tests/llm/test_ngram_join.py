@@ -63,3 +63,14 @@ def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(60)] + [("x", "y")], "a string, b string")
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == {**{f"{i:03}": "000" for i in range(61)}, "x": "x", "y": "x"}
+
+
+def test_documents_without_id_are_linked(spark):
+    words = [f"w{i}" for i in range(100)]
+    near = lambda i: " ".join([*words[:i], "new", *words[i + 1 :]])
+    rows = [(None, near(0)), (None, near(99)), (None, near(99)), (7, " ".join(words)), (None, "a b c d e f"), (None, "a b c d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = link_similar(docs).collect()
+    assert sorted((r.class_id or 0, r.links) for r in got) == [(0, 1), (0, 1), (7, 3), (7, 3), (7, 3), (7, 3)]
+    unnamed = link_similar(docs.where("doc_id is null")).collect()
+    assert sorted(r.links for r in unnamed) == [1, 1, 2, 2, 2] and len({r.class_key for r in unnamed}) == 2
