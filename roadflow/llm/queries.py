@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from roadflow.llm import language_id
 from roadflow.llm.decontamination import find_contained
+from roadflow.llm.filter_audit import audit_filters
 from roadflow.llm.license_scan import scan_licenses
 from roadflow.llm.lm_scoring import score_documents
+from roadflow.llm.minhash_dedup import group_near_duplicates
 from roadflow.llm.ngram_join import link_similar
 from roadflow.llm.packing import pack_documents
 from roadflow.llm.quality_rules import COUNTS, learn_rules, rule_number, text_statistics
 from roadflow.llm.repeated_spans import remove_repeated_spans
 from roadflow.llm.secret_scan import scan_secrets
 from roadflow.llm.url_filter import judge_urls
+from roadflow.llm.vector_codes import compress_vectors
 from roadflow.operators.sizing import broadcast_if_small
 from roadflow.session import reliable_checkpoint
 
@@ -122,3 +125,25 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, and how many documents it is a near copy of."""
     return link_similar(read(spark, data_dir, "documents")).select("doc_id", "class_id", "links")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates; the first of each group is kept."""
+    return group_near_duplicates(read(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of eight hexadecimal digit pairs, its error, and its label's error."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = compress_vectors(vectors)
+    coded = reliable_checkpoint(coded)
+    per_label = broadcast_if_small(coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
+    digits = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, for every order of the filters."""
+    return audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
