@@ -26,7 +26,7 @@ WITH RECURSIVE walk(prefix, step, letter, bit, applied, mask) AS (
   SELECT '', 0, '', 0, 0, mask FROM {masks}
   UNION ALL
   SELECT prefix || f.letter, step + 1, f.letter, f.bit, w.applied | w.bit, w.mask
-  FROM walk w JOIN {filters} f ON (w.applied | w.bit) & f.bit = 0
+  FROM walk w JOIN {unused} f ON w.applied | w.bit = f.applied
 )
 SELECT prefix, step, letter, mask,
        mask & (applied | bit) = 0 AS kept,
@@ -98,8 +98,10 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     cells = reliable_checkpoint(failure_masks(docs, labels))
-    filters = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(FILTERS)], "letter string, bit int")
-    outcomes = reliable_checkpoint(spark.sql(WALK_SQL, masks=cells.select("mask").distinct(), filters=filters))
+    bits = {letter: 1 << i for i, letter in enumerate(FILTERS)}
+    unused = [(applied, f, bit) for applied in range(1 << len(FILTERS)) for f, bit in bits.items() if not applied & bit]
+    unused = spark.createDataFrame(unused, "applied int, letter string, bit int")
+    outcomes = reliable_checkpoint(spark.sql(WALK_SQL, masks=cells.select("mask").distinct(), unused=unused))
     count = lambda when, n="docs": F.coalesce(F.sum(F.when(F.col(when), F.col(n))), F.lit(0)).cast("long")
     steps = cells.join(broadcast_if_small(outcomes), "mask").groupBy("part", "prefix", "step", "letter").agg(
         count("kept").alias("kept"),
