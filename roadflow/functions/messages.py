@@ -45,7 +45,8 @@ def _quoted_specials_as_null(text: Column, ddl: str) -> Column:
     """A quoted "NaN" or "Infinity" is text, though the parser takes it for a number."""
     doubles = "|".join(re.findall(r"(\w+) DOUBLE", ddl))
     quoted = rf'("(?:{doubles})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
-    return F.when(text.rlike('(NaN|INF|nfinity)"'), F.regexp_replace(text, quoted, "$1null")).otherwise(text)
+    special = text.contains('NaN"') | text.contains('INF"') | text.contains('nfinity"')
+    return F.when(special, F.regexp_replace(text, quoted, "$1null")).otherwise(text)
 
 
 def parse_payload_map(text: Column) -> Column:

@@ -170,19 +170,23 @@ def serve_snapshot_requests(
     return enrich_with_stations(selected, stations, keep=("request_id",))
 
 
-def _stations_per_range(requests: DataFrame, windows: DataFrame, zone: str) -> tuple[DataFrame, DataFrame]:
+def _stations_per_range(
+    requests: DataFrame, windows: DataFrame, zone: str, shape: tuple[int, int]
+) -> tuple[DataFrame, DataFrame]:
     """Each resolvable request's range end, and the stations with their number of windows
     (``n``) in each different range; many requests share a range, so it is searched once."""
     ranges = request_ranges(resolve_requests(requests, zone)).select("request_id", "range_start", "range_end")
-    selected = select_windows_for_ranges(ranges.select("range_start", "range_end").distinct(), windows, keep=())
+    selected = select_windows_for_ranges(ranges.select("range_start", "range_end").distinct(), windows, keep=(), shape=shape)
     stations = selected.groupBy("range_end", "station_id").agg(F.count(F.lit(1)).alias("n"))
     return ranges.select("request_id", "range_end"), stations
 
 
-def count_matched_windows(requests: DataFrame, windows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def count_matched_windows(
+    requests: DataFrame, windows: DataFrame, zone: str = DEFAULT_ZONE, shape: tuple[int, int] = DEFAULT_SHAPE
+) -> DataFrame:
     """Per resolvable request: selected windows, distinct stations among them,
     and whether the selection is empty."""
-    ranges, stations = _stations_per_range(requests, windows, zone)
+    ranges, stations = _stations_per_range(requests, windows, zone, shape)
     counts = stations.groupBy("range_end").agg(
         F.sum("n").cast("long").alias("windows"), F.count(F.lit(1)).alias("stations")
     )
@@ -195,9 +199,11 @@ def count_matched_windows(requests: DataFrame, windows: DataFrame, zone: str = D
     )
 
 
-def distinct_snapshot_stations(requests: DataFrame, windows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def distinct_snapshot_stations(
+    requests: DataFrame, windows: DataFrame, zone: str = DEFAULT_ZONE, shape: tuple[int, int] = DEFAULT_SHAPE
+) -> DataFrame:
     """The distinct station ids (as text) in each request's selected windows."""
-    ranges, stations = _stations_per_range(requests, windows, zone)
+    ranges, stations = _stations_per_range(requests, windows, zone, shape)
     located = ranges.distinct().join(stations, "range_end")
     return located.select("request_id", F.col("station_id").cast("string").alias("station_id"))
 
@@ -241,8 +247,9 @@ def snapshot_json(snapshot: DataFrame, keep=("request_id",)) -> DataFrame:
 
 def write_snapshot_json(records: DataFrame, folder: str) -> None:
     """Write JSON Lines, one sub-folder per request; requests without rows
-    write nothing."""
-    records.write.mode("overwrite").partitionBy("request_id").text(folder)
+    write nothing.  A request's rows meet in one file; Spark splits only those of a very
+    large one."""
+    records.hint("rebalance", "request_id").write.mode("overwrite").partitionBy("request_id").text(folder)
 
 
 def snapshot_history(

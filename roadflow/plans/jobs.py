@@ -13,11 +13,14 @@ Jobs:
 * ``serve``           logged map requests -> located snapshots as JSON Lines
 * ``live-map``        every ``--every`` seconds, markers for the current range
 * ``report``          one window report over the stored window (and station) tables
+* ``feeds-to-map``    all steps from landed documents to the map, as one restartable chain
+* ``repair-windows``  stored windows that lost late readings, recomputed from the topic
 
 Every path, zone and time is an option.  Topics are folders of landed records
 unless ``--kafka`` names the bootstrap servers, in which case the topic
 options are Kafka topic names.  Streams keep their progress in
-``--checkpoint`` and can be stopped and restarted at any time.
+``--checkpoint`` and can be stopped and restarted at any time.  Stored tables are Parquet
+unless ``--format`` names another format, with ``--option name=value`` for its options.
 """
 
 from __future__ import annotations
@@ -38,6 +41,13 @@ def _topic(name: str, kafka: str | None):
     return Topic(name)
 
 
+def _table(path: str, args):
+    """A stored table in the format that the command line names."""
+    from roadflow.streaming.tables import StoredTable
+
+    return StoredTable(path, args.format, dict(o.split("=", 1) for o in args.option))
+
+
 def _session(app: str) -> SparkSession:
     from roadflow.session import apply_recommended_conf
 
@@ -87,7 +97,7 @@ def congestion(args) -> None:
     configure_state(spark, rocksdb=args.rocksdb, state_partitions=args.state_partitions)
     trigger = "available_now" if args.once else args.trigger
     query = start_congestion_stream(
-        spark, _topic(args.topic, args.kafka), args.table, args.checkpoint, trigger=trigger,
+        spark, _topic(args.topic, args.kafka), _table(args.table, args), args.checkpoint, trigger=trigger,
         starting_offsets=args.starting_offsets or ("latest" if args.kafka else "earliest"), lateness=args.lateness, size=args.size, slide=args.slide,
         spread_partitions=args.spread,
     )
@@ -100,7 +110,7 @@ def stations(args) -> None:
 
     spark = _session("roadflow-stations")
     query = start_station_table_stream(
-        spark, _topic(args.topic, args.kafka), args.table, args.checkpoint,
+        spark, _topic(args.topic, args.kafka), _table(args.table, args), args.checkpoint,
         starting_offsets=args.starting_offsets, available_now=args.once,
     )
     query.awaitTermination()
@@ -126,27 +136,31 @@ def serve(args) -> None:
 
     spark = _session("roadflow-serve")
     requests = spark.read.parquet(args.requests)
-    windows = read_congestion_table(spark, args.windows)
-    stations_df = read_station_table(spark, args.stations)
+    windows = read_congestion_table(spark, _table(args.windows, args))
+    stations_df = read_station_table(spark, _table(args.stations, args))
     shape = snap.window_shape(windows)
     records = snap.snapshot_json(snap.serve_snapshot_requests(requests, windows, stations_df, args.zone, shape))
     snap.write_snapshot_json(records, args.out)
 
 
-def live_map(args) -> None:
-    """Every ``--every`` seconds, write the markers for the range ending at the current time."""
+def live_markers(spark: SparkSession, windows, stations, now: datetime.datetime, shape: tuple[int, int]):
+    """The markers of the range that ends at ``now``; only the dates that it touches are read."""
     from roadflow.operators import snapshot as snap
     from roadflow.streaming.congestion import read_congestion_table
     from roadflow.streaming.stations import read_station_table
 
+    located = snap.traffic_snapshot(read_congestion_table(spark, windows), read_station_table(spark, stations), now, shape=shape)
+    return snap.map_markers(located, keep=())
+
+
+def live_map(args) -> None:
+    """Every ``--every`` seconds, write the markers for the range ending at the current time."""
     spark = _session("roadflow-live-map")
+    windows, stations_table = _table(args.windows, args), _table(args.stations, args)
     refreshes = 0
     while args.refreshes is None or refreshes < args.refreshes:
         now = datetime.datetime.now(datetime.timezone.utc)
-        windows = read_congestion_table(spark, args.windows)
-        stations_df = read_station_table(spark, args.stations)
-        snapshot = snap.traffic_snapshot(windows, stations_df, now, shape=snap.window_shape(windows))
-        markers = snap.map_markers(snapshot, keep=())
+        markers = live_markers(spark, windows, stations_table, now, (args.size_seconds, args.slide_seconds))
         stamp = now.strftime("%Y%m%dT%H%M%SZ")
         markers.withColumn("refreshed_at", F.lit(now)).write.mode("overwrite").json(f"{args.out}/{stamp}")
         refreshes += 1
@@ -179,7 +193,7 @@ def report(args) -> None:
 
     spark = _session(f"roadflow-report-{args.name}")
     needs_stations, run = _reports()[args.name]
-    windows = read_congestion_table(spark, args.windows).drop("window_date")
+    windows = read_congestion_table(spark, _table(args.windows, args)).drop("window_date")
     if needs_stations:
         if not args.station_topic:
             raise SystemExit(f"{args.name} needs --station-topic")
@@ -196,6 +210,33 @@ def report(args) -> None:
     result.write.mode("overwrite").parquet(args.out)
 
 
+def feeds_to_map(args) -> None:
+    """Handle the documents landed since the last run and write the map of all stored windows."""
+    from roadflow.plans.feeds import FeedChain
+
+    spark = _session("roadflow-feeds-to-map")
+    table = _table(args.folder, args)
+    chain = FeedChain(args.folder, table.fmt, table.options)
+    chain.run(spark, args.polls, args.pages)
+    chain.map(spark).write.mode("overwrite").parquet(args.out)
+
+
+def repair_windows(args) -> None:
+    """Recompute the stored windows of ``--since`` to ``--until`` and replace those that differ."""
+    from roadflow.operators.readings import clean_readings, decode_reading_messages
+    from roadflow.operators.windows import congestion_windows
+    from roadflow.sources.topics import read_topic
+    from roadflow.streaming.repair import repair_window_table
+
+    spark = _session("roadflow-repair-windows")
+    clean = clean_readings(decode_reading_messages(read_topic(spark, _topic(args.topic, args.kafka)), keep=()))
+    instant = lambda text: F.lit(datetime.datetime.fromisoformat(text))
+    windows = congestion_windows(clean, size=args.size, slide=args.slide)
+    windows = windows.where((F.col("window_start") >= instant(args.since)) & (F.col("window_end") <= instant(args.until)))
+    report = repair_window_table(spark, _table(args.table, args), windows)
+    report.write.mode("overwrite").parquet(args.out)
+
+
 def main(argv=None) -> None:
     """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="roadflow.plans.jobs", description=__doc__.split("\n\n")[0])
@@ -271,6 +312,8 @@ def main(argv=None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--every", type=int, default=300)
     p.add_argument("--refreshes", type=int, default=None)
+    p.add_argument("--size-seconds", type=int, default=300, help="length of the stored windows")
+    p.add_argument("--slide-seconds", type=int, default=60, help="slide of the stored windows")
     p.set_defaults(run=live_map)
 
     p = sub.add_parser("report")
@@ -283,6 +326,28 @@ def main(argv=None) -> None:
     p.add_argument("--kafka")
     p.set_defaults(run=report)
 
+    p = sub.add_parser("feeds-to-map")
+    p.add_argument("--polls", required=True)
+    p.add_argument("--pages", required=True)
+    p.add_argument("--folder", required=True, help="topics, tables, reports and checkpoints of the chain")
+    p.add_argument("--out", required=True)
+    p.set_defaults(run=feeds_to_map)
+
+    p = sub.add_parser("repair-windows")
+    p.add_argument("--topic", required=True)
+    p.add_argument("--table", required=True, help="window table that the congestion job stores")
+    p.add_argument("--since", required=True, help="ISO instant with offset")
+    p.add_argument("--until", required=True, help="ISO instant with offset, no later than the stream's watermark")
+    p.add_argument("--size", default="5 minutes", help="window length")
+    p.add_argument("--slide", default="1 minute", help="window slide")
+    p.add_argument("--out", required=True, help="report of the windows with their values before and after")
+    p.add_argument("--kafka")
+    p.set_defaults(run=repair_windows)
+
+    for p in sub.choices.values():
+        p.add_argument("--format", default="parquet", help="storage format of tables")
+        p.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="option of that format")
+
     args = parser.parse_args(argv)
     args.run(args)
 

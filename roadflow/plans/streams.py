@@ -1,5 +1,5 @@
-"""Streaming queries: the congestion and station streams run over the landed
-topics, and the arrival-order outcome of the congestion stream."""
+"""Streaming queries: the congestion and station streams run over the landed topics, at once
+or replayed in arrival order."""
 
 from __future__ import annotations
 
@@ -8,13 +8,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.congestion import DEFAULT_THRESHOLDS
 from roadflow.operators import analytics as an
-from roadflow.operators import arrival as arr
 from roadflow.operators import snapshot as snap
 from roadflow.operators.sizing import broadcast_if_small
-from roadflow.operators.readings import decode_reading_messages, is_clean, with_event_time
-from roadflow.plans.readings import CLEAN_READINGS_ALL_SQL, DECODED_READINGS_SQL
+from roadflow.operators.readings import clean_readings, decode_reading_messages
+from roadflow.plans.readings import CLEAN_READINGS_ALL_SQL, DECODED_READINGS_SQL, clean
 from roadflow.plans.stations import CURRENT_STATION_LOCATIONS_SQL, STATION_ROWS_SQL, current_locations, decoded_stations
 from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, WINDOW_CONTRIBUTIONS_SQL
 from roadflow.schemas import CONGESTION_COLUMNS, CONGESTION_TABLE
@@ -23,8 +21,9 @@ from roadflow.sources.landed import READINGS, STATION_MESSAGES, read_landed, tab
 from roadflow.sources.topics import Topic
 from roadflow.streaming import congestion as cs
 from roadflow.streaming import stations as ss
-from roadflow.streaming.replay import replay, replay_congestion, replay_upsert
-from roadflow.streaming.tables import MergeTable
+from roadflow.streaming.repair import recompute_windows, repair_window_table
+from roadflow.streaming.replay import Part, arrival_part, late_contributions, part_table, replay, watermarks_at
+from roadflow.streaming.upsert import read_upserted_windows, start_upsert_stream
 
 UTC = datetime.timezone.utc
 DEFAULT_RESTART_AT = datetime.datetime(2025, 3, 4, 5, 30, tzinfo=UTC)
@@ -145,76 +144,69 @@ def latest_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_station_locations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current station locations maintained by merging station messages."""
     out = run_dir(spark, "current_locations")
-    table = MergeTable(f"{out}/table", ("station_id",), version="version")
-    ss.start_current_location_stream(spark, stations_topic(data_dir), table, f"{out}/checkpoint").awaitTermination()
-    return table.read(spark).drop("version")
+    ss.start_current_location_stream(spark, stations_topic(data_dir), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return ss.read_current_locations(spark, f"{out}/table")
 
 
-# --- arrival-order outcome ----------------------------------------------------
+# --- the topic replayed in arrival order ------------------------------------------
 
 
-def _arrival(spark: SparkSession, data_dir: str, cuts=None):
-    decoded = with_event_time(
-        decode_reading_messages(read_landed(spark, data_dir, READINGS), keep=("partition", "offset", "timestamp"))
-    )
-    batched = decoded.withColumn("batch_start", arr.batch_start(F.col("timestamp"), cuts)).withColumn(
-        "clean", is_clean() & F.col("ts").isNotNull()
-    )
-    # One small row per micro-batch, used by several joins and aggregates.
-    marks = reliable_checkpoint(arr.batch_watermarks(batched))
-    clean = batched.where(F.col("clean")).select("partition", "offset", "batch_start", "station_id", "entry_id",
-                                                 "value", "ts")
-    return marks, arr.contributions(clean, marks)
+def _replayed(spark: SparkSession, data_dir: str, cuts=None, start=cs.start_congestion_stream) -> tuple[str, list[Part]]:
+    """Run a stream over the readings topic in arrival order, one micro-batch for each
+    interval between ``cuts`` (default: each publish minute); its table and its reports."""
+    out = run_dir(spark, "replay")
+    run = lambda topic: start(spark, topic, f"{out}/table", f"{out}/checkpoint", trigger=None)
+    parts = replay(read_landed(spark, data_dir, READINGS), arrival_part(F.col("timestamp"), cuts), out, run)
+    return f"{out}/table", parts
 
 
-def congestion_windows_by_arrival(spark: SparkSession, data_dir: str, cuts=None, stream: bool = False) -> DataFrame:
-    """Windows the stream emits when consuming the topic in arrival order, one
-    micro-batch per cut interval (default: per publish minute).
+def _late(spark: SparkSession, data_dir: str, parts: list[Part], cuts=None) -> DataFrame:
+    """The (reading, window) contributions that the replayed stream dropped."""
+    records = read_landed(spark, data_dir, READINGS)
+    readings = clean_readings(decode_reading_messages(records, keep=("partition", "offset", "timestamp")))
+    placed = readings.select("partition", "offset", "station_id", "ts", arrival_part(F.col("timestamp"), cuts).alias("part"))
+    return late_contributions(placed, part_table(spark, parts))
 
-    Computed in batch from the stream's rules; with ``stream`` the topic is replayed
-    through the checkpointed stream instead, at about a second per interval."""
-    if stream:
-        return replay_congestion(spark, read_landed(spark, data_dir, READINGS), cuts, run_dir(spark, "replay"))
-    marks, contribs = _arrival(spark, data_dir, cuts)
-    final = marks.agg(F.max(F.unix_micros("wm_after"))).first()[0]
-    windows = arr.windows_from_contributions(contribs, DEFAULT_THRESHOLDS)
-    if final is None:
-        return windows.limit(0).select(*CONGESTION_COLUMNS)
-    return windows.where(F.col("window_end") <= F.timestamp_micros(F.lit(final))).select(*CONGESTION_COLUMNS)
 
+def congestion_windows_by_arrival(spark: SparkSession, data_dir: str, cuts=None) -> DataFrame:
+    """Windows the stream appends when it consumes the topic in arrival order."""
+    table, _ = _replayed(spark, data_dir, cuts)
+    return cs.read_congestion_table(spark, table).select(*CONGESTION_COLUMNS)
 
-def upsert_congestion_windows(spark: SparkSession, data_dir: str, cuts=None, stream: bool = False) -> DataFrame:
-    """The window table an upserting stream leaves after draining: every window
-    with a contribution that was not late, open windows included.
 
-    Computed in batch from the stream's rules; with ``stream`` the topic is replayed
-    through the checkpointed upserting stream instead, at about a second per interval."""
-    if stream:
-        return replay_upsert(spark, read_landed(spark, data_dir, READINGS), cuts, run_dir(spark, "replay_upsert"))
-    _, contribs = _arrival(spark, data_dir, cuts)
-    return arr.windows_from_contributions(contribs, DEFAULT_THRESHOLDS).select(*CONGESTION_COLUMNS)
+def upsert_congestion_windows(spark: SparkSession, data_dir: str, cuts=None) -> DataFrame:
+    """The window table that the upserting stream keeps current in arrival order: every window
+    with a contribution that was not late, open windows included."""
+    table, _ = _replayed(spark, data_dir, cuts, start_upsert_stream)
+    return read_upserted_windows(spark, table)
 
 
 def late_window_contributions(spark: SparkSession, data_dir: str, cuts=None) -> DataFrame:
     """Every (reading, window) contribution the stream drops as late, with the watermark in force."""
-    _, contribs = _arrival(spark, data_dir, cuts)
-    return contribs.where(F.col("late")).select(
-        "partition", "offset", "window_start", F.col("wm_before").alias("watermark")
-    )
+    _, parts = _replayed(spark, data_dir, cuts)
+    return _late(spark, data_dir, parts, cuts).select("partition", "offset", "window_start", "watermark")
 
 
 def watermark_progress(spark: SparkSession, data_dir: str, cuts=None) -> DataFrame:
     """Per arrival-ordered micro-batch: records, watermark after it and contributions dropped in it."""
-    marks, contribs = _arrival(spark, data_dir, cuts)
-    dropped = contribs.where(F.col("late")).groupBy("batch_start").agg(F.count(F.lit(1)).alias("dropped"))
-    return marks.join(dropped, "batch_start", "left").select(
-        "batch_start",
+    _, parts = _replayed(spark, data_dir, cuts)
+    dropped = _late(spark, data_dir, parts, cuts).groupBy("part").agg(F.count(F.lit(1)).alias("dropped"))
+    return part_table(spark, parts).join(dropped, "part", "left").select(
+        F.timestamp_micros("part").alias("batch_start"),
         "records",
-        F.col("wm_after").alias("watermark"),
-        F.coalesce(F.col("dropped"), F.lit(0).cast("long")).alias("dropped"),
+        F.col("watermark_after").alias("watermark"),
+        F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),
     )
 
 
+def repair_stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window for which the stream dropped late readings, recomputed from the whole topic
+    and merged into the stream's table, with its values before and after."""
+    table, parts = _replayed(spark, data_dir)
+    lost = reliable_checkpoint(_late(spark, data_dir, parts).select("window_start", "station_id").distinct())
+    return repair_window_table(spark, table, recompute_windows(clean(spark, data_dir), lost))
+
+
 # --- live map -------------------------------------------------------------------
 
 
@@ -225,14 +217,15 @@ def live_map_refresh(spark: SparkSession, data_dir: str, every_seconds: int = sn
     then: windows that the congestion stream had finished, and stations published before.
     A finished window never changes, so one pass over the history serves all refreshes.
     The live job does the same for the current time (see ``roadflow.plans.jobs``)."""
-    marks, contribs = _arrival(spark, data_dir)
-    refreshes = arr.watermarks_at(marks, every_seconds).select(
-        F.col("at").alias("refresh_at"),
+    table, parts = _replayed(spark, data_dir)
+    refreshes = spark.createDataFrame(list(watermarks_at(parts, every_seconds)), "refresh_at timestamp, watermark timestamp")
+    refreshes = refreshes.select(
+        "refresh_at",
         "watermark",
-        (F.col("at") - F.expr(f"INTERVAL {every_seconds} SECONDS")).alias("range_start"),
-        F.col("at").alias("range_end"),
+        (F.col("refresh_at") - F.expr(f"INTERVAL {every_seconds} SECONDS")).alias("range_start"),
+        F.col("refresh_at").alias("range_end"),
     )
-    windows = arr.windows_from_contributions(contribs, DEFAULT_THRESHOLDS)
+    windows = cs.read_congestion_table(spark, table)
     shown = snap.select_windows_for_ranges(refreshes, windows, keep=("refresh_at", "watermark")).where("window_end <= watermark")
     stations = decoded_stations(spark, data_dir).select(F.col("station_id").alias("id"), "timestamp", "longitude", "latitude")
     known = (F.col("station_id") == F.col("id")) & (F.col("timestamp") < F.col("refresh_at"))
@@ -352,3 +345,12 @@ FROM b JOIN w ON w.window_start <= b.refresh_at AND w.window_end >= b.refresh_at
             AND w.window_end <= b.watermark
 LEFT JOIN s ON CAST(w.station_id AS VARCHAR) = s.station_id AND s."timestamp" < b.refresh_at
 """
+
+# Windows with late contributions: as the stream stored them, and over all readings.
+REPAIR_STORED_WINDOWS_SQL = f"""
+SELECT b.window_start, b.window_end, b.station_id, s.vehicle_count AS old_vehicle_count, s.avg_speed AS old_avg_speed,
+       s.congestion_state AS old_congestion_state, b.vehicle_count, b.avg_speed, b.congestion_state
+FROM ({CONGESTION_WINDOWS_BATCH_SQL}) b
+LEFT JOIN ({CONGESTION_WINDOWS_BY_ARRIVAL_SQL}) s USING (window_start, station_id)
+WHERE (b.window_start, b.station_id) IN (SELECT (window_start, station_id) FROM ({ARRIVAL_CONTRIBUTIONS_SQL}) c WHERE late)
+"""

@@ -63,8 +63,8 @@ POLL_DOCUMENT = "dataUpdatedTime STRING, stations ARRAY<VARIANT>"
 # A station-catalog page as fetched (a GeoJSON-like feature collection).
 CATALOG_PAGE = "type STRING, dataUpdatedTime STRING, features ARRAY<VARIANT>"
 
-# The stored congestion window table (partitioned by window_date).
+# The stored congestion window table (partitioned by window_date, then by the micro-batch).
 CONGESTION_TABLE = (
     "window_start TIMESTAMP, window_end TIMESTAMP, station_id INT, vehicle_count BIGINT, "
-    "avg_speed DOUBLE, congestion_state STRING, window_date DATE"
+    "avg_speed DOUBLE, congestion_state STRING, window_date DATE, batch STRING"
 )

@@ -3,84 +3,153 @@
 Backfills and audits sometimes need exactly what a stream would have stored had it
 consumed a topic as it was published.  The landed records are split by publish time once,
 in parallel, next to an empty topic folder.  While one query watches that folder, the parts
-are moved into it in order, each whole, and the next follows when the query has caught up.
+are moved through it in order, each whole, and the next follows when the query has caught up.
 So each part becomes one micro-batch, with the watermark and the late drops of a live run.
 
-That costs one or two micro-batches per part; ``roadflow.operators.arrival`` computes the
-same outcome in batch, for histories too long to replay.
+The query's own progress reports say which watermark was in force for each part, from which
+:func:`late_contributions` finds the readings that the query dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.operators.arrival import batch_start
-from roadflow.schemas import CONGESTION_COLUMNS
+from roadflow.functions.times import floor_minute
+from roadflow.operators.sizing import broadcast_if_small
+from roadflow.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows
 from roadflow.sources.topics import Topic
-from roadflow.streaming.congestion import read_congestion_table, start_congestion_stream
-from roadflow.streaming.tables import MergeTable
-from roadflow.streaming.upsert import WINDOW_KEYS, start_upsert_stream
 
+# Lower cut of the first part when explicit cuts are given.
+BEGINNING = datetime.datetime(1, 1, 1, tzinfo=datetime.timezone.utc)
+# A replay is many small micro-batches: none without records, and little state each.  A live
+# query runs one without records after each other, from which on the new watermark also drops late
+# rows; with a single stateful operator, Spark can do so at once.
+REPLAY_CONF = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.shuffle.partitions": "1",
+}
 
-def replay(landed: DataFrame, part: Column, out: str, start: Callable[[Topic], StreamingQuery]) -> None:
+
+@dataclass(frozen=True)
+class Part:
+    """One part of a replayed topic, as the query reported it.
+
+    ``watermark`` was in force while the query processed the part, ``watermark_after`` for
+    what came next; None before any record with an event time.
+    """
+
+    part: int
+    records: int
+    watermark: datetime.datetime | None
+    watermark_after: datetime.datetime | None
+
+
+def replay(
+    landed: DataFrame, part: Column, out: str, start: Callable[[Topic], StreamingQuery], conf: dict | None = None
+) -> list[Part]:
     """Feed ``landed`` to the query that ``start`` starts, one value of ``part`` (a long)
-    after the other; ``out`` is a new folder for the topic.  Records without a part stay out."""
+    after the other; ``out`` is a new folder for the topic.  Records without a part stay out.
+
+    ``conf`` holds session settings for the query.  For a long topic with much data in each
+    part, give it more shuffle partitions than the default of one.
+    """
     spark = landed.sparkSession
-    topic, staged = f"{out}/topic", f"{out}/staged"
+    topic, staged, done = (f"{out}/{name}" for name in ("topic", "staged", "done"))
     # ranges keep the number of files near that of the parts and split a very large part
     parts = landed.withColumn("_part", part).where("_part is not null").repartitionByRange("_part", "partition", "offset")
     parts.write.partitionBy("_part").parquet(staged)
+    landed.limit(0).write.parquet(f"{staged}/last")
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = path(out).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     files.mkdirs(path(topic))
-    names = [s.getPath().getName() for s in files.listStatus(path(staged)) if s.isDirectory()]
-    if not names:  # one empty micro-batch, so that the query leaves an empty table
-        landed.limit(0).write.mode("append").parquet(topic)
-    query = _with_few_state_partitions(spark, lambda: start(Topic(topic)))
-    try:
-        for name in sorted(names, key=lambda n: int(n.split("=")[1])):
-            if not files.rename(path(f"{staged}/{name}"), path(f"{topic}/{name}")):
-                raise OSError(f"could not publish {staged}/{name}")
-            query.processAllAvailable()
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    files.mkdirs(path(done))
 
+    def move(name: str, source: str, target: str) -> None:
+        if not files.rename(path(f"{source}/{name}"), path(f"{target}/{name}")):
+            raise OSError(f"could not move {source}/{name} to {target}")
 
-def _with_few_state_partitions(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Start a query whose state has one partition per core: its micro-batches are small and many."""
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    names = [s.getPath().getName() for s in files.listStatus(path(staged)) if s.getPath().getName().startswith("_part=")]
+    numbers = sorted(int(name.split("=")[1]) for name in names)
+    query = _started_with(spark, REPLAY_CONF | (conf or {}), lambda: start(Topic(topic)))
+    reports: dict[int, object] = {}
     try:
-        return start()  # a query keeps the settings it started with
+        # the last part has no records: it only lets the query finish what the others closed
+        for i, name in enumerate([*(f"_part={n}" for n in numbers), "last"]):
+            move(name, staged, topic)
+            query.processAllAvailable()
+            move(name, topic, done)  # so that the query never lists more than one part
+            if i % 50 == 49 or i == len(numbers):  # a query remembers its last 100 reports
+                reports |= {p.batchId: p for p in query.recentProgress if "addBatch" in p.durationMs}
     finally:
-        spark.conf.set(name, before)
-
-
-def arrival_parts(cuts=None) -> Column:
-    """The part of each record when the topic is cut at the given instants, or every minute."""
-    return F.unix_micros(batch_start(F.col("timestamp"), cuts))
+        query.stop()
+    marks = [_instant(reports[i].eventTime.get("watermark")) for i in range(len(numbers) + 1)]
+    return [Part(n, reports[i].numInputRows, marks[i], marks[i + 1]) for i, n in enumerate(numbers)]
 
 
-def replay_congestion(spark: SparkSession, landed: DataFrame, cuts, out: str) -> DataFrame:
-    """Finished windows the congestion stream appends when the topic arrives
-    in the given intervals; ``out`` holds the staged topic, table and checkpoint."""
-    start = lambda topic: start_congestion_stream(spark, topic, f"{out}/table", f"{out}/checkpoint", trigger=None)
-    replay(landed, arrival_parts(cuts), out, start)
-    return read_congestion_table(spark, f"{out}/table").select(*CONGESTION_COLUMNS)
+def _instant(text: str | None) -> datetime.datetime | None:
+    """A watermark as reported; the epoch stands for none."""
+    instant = datetime.datetime.fromisoformat(text.replace("Z", "+00:00")) if text else None
+    return instant if instant and instant.timestamp() > 0 else None
 
 
-def replay_upsert(spark: SparkSession, landed: DataFrame, cuts, out: str, compact_every: int = 100) -> DataFrame:
-    """The window table the upserting stream leaves when the topic arrives in
-    the given intervals."""
-    table = MergeTable(f"{out}/table", WINDOW_KEYS)
-    start = lambda topic: start_upsert_stream(
-        spark, topic, table, f"{out}/checkpoint", available_now=False, compact_every=compact_every
-    )
-    replay(landed, arrival_parts(cuts), out, start)
-    return table.read(spark).select(*CONGESTION_COLUMNS)
+def _started_with(spark: SparkSession, conf: dict, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query under other session settings, which it keeps."""
+    before = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        return start()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
+
+
+def arrival_part(published: Column, cuts=None) -> Column:
+    """The part of a record published at ``published``, as microseconds: its UTC minute, or
+    the last of ``cuts`` (instants) at or before it.  Earlier records form the first part."""
+    if cuts is None:
+        return F.unix_micros(floor_minute(published))
+    start = F.lit(BEGINNING).cast("timestamp")
+    for cut in sorted(cuts):
+        start = F.when(published >= F.lit(cut).cast("timestamp"), F.lit(cut).cast("timestamp")).otherwise(start)
+    return F.when(published.isNotNull(), F.unix_micros(start))
+
+
+def part_table(spark: SparkSession, parts: list[Part]) -> DataFrame:
+    """The parts as rows: part, records, watermark, watermark_after."""
+    micros = lambda t: None if t is None else round(t.timestamp() * 1_000_000)
+    rows = [(p.part, p.records, micros(p.watermark), micros(p.watermark_after)) for p in parts]
+    raw = spark.createDataFrame(rows, "part long, records long, watermark long, watermark_after long")
+    return raw.withColumns({c: F.timestamp_micros(c) for c in ("watermark", "watermark_after")})
+
+
+def late_contributions(
+    clean: DataFrame, parts: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE
+) -> DataFrame:
+    """Every (clean reading, window) that the replayed query dropped as late, with the
+    ``watermark`` in force: the window had ended by then.  ``clean`` has ``part`` and ``ts``."""
+    contributions = assign_windows(clean, "ts", size, slide)
+    marks = parts.where("watermark is not null").select("part", "watermark")
+    return contributions.join(broadcast_if_small(marks), "part").where("window_end <= watermark")
+
+
+def watermarks_at(parts: list[Part], every_seconds: int) -> Iterator[tuple[datetime.datetime, datetime.datetime | None]]:
+    """The watermark reached at each whole multiple of ``every_seconds`` after the first part
+    and up to the last, for parts that are minutes."""
+    if not parts:
+        return
+    step = every_seconds * 1_000_000
+    at, watermark, i = parts[0].part // step * step + step, None, 0
+    while at <= parts[-1].part // step * step:
+        while i < len(parts) and parts[i].part < at:
+            watermark = parts[i].watermark_after
+            i += 1
+        yield datetime.datetime.fromtimestamp(at / 1_000_000, datetime.timezone.utc), watermark
+        at += step

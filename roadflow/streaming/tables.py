@@ -1,26 +1,22 @@
-"""Keyed tables that streams merge into (upserts without a table format).
+"""Stored tables that streams write, in any storage format.
 
-A :class:`MergeTable` stores one folder of rows per micro-batch, named after the
-query's checkpoint and the batch, so that any number of queries, or a new checkpoint,
-can merge into it.  Reading keeps, per key, the row with the highest version.  A
-micro-batch that is retried replaces its own folder instead of adding copies.
-
-:meth:`MergeTable.compact` writes the current rows as a snapshot and records which
-batches it covers; reads take the latest snapshot and the batches it does not cover.
-Covered folders are left in place for their owner to remove.
+Each micro-batch is stored under a name of its own (the column ``batch``), so one that is
+retried replaces what it left, and no row is stored twice.  Any number of queries, or a new
+checkpoint, can write to one table.  A keyed table is one whose readers keep the latest row of
+each key (:func:`latest_rows`): merging the same rows again changes nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
-import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Formats stored as folders of files; others are reached through their own connector.
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+
 
 def batch_name(checkpoint: str, batch_id: int) -> str:
     """A name for a micro-batch that no other query's batches have."""
@@ -28,50 +24,50 @@ def batch_name(checkpoint: str, batch_id: int) -> str:
 
 
 @dataclass(frozen=True)
-class MergeTable:
-    """A keyed table at ``path``; ``version`` orders the rows of one key (a
-    column of the merged rows, or None for the time of merging)."""
+class StoredTable:
+    """Where and in which format a table is stored.
+
+    ``fmt`` is any format that Spark can read and write; ``options`` go to its reader and
+    writer.  For a connector without files (a document store, for example) ``path`` may be
+    empty; it appends, and needs a key of its own to tell a retried micro-batch.
+    """
 
     path: str
-    keys: tuple
-    version: str | None = None
-
-    def merge(self, rows: DataFrame, batch: str) -> None:
-        """Merge one micro-batch of rows (at most one per key)."""
-        stamped = rows.withColumn("_order", F.lit(time.time_ns()))
-        stamped = stamped.withColumn("_version", F.col(self.version or "_order"))
-        stamped.write.mode("overwrite").parquet(f"{self.path}/_batch=b{batch}")
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        batches = self._batches(spark)
-        try:
-            last = spark.read.parquet(f"{self.path}/_snapshots").orderBy(F.desc("at")).first()
-        except AnalysisException:
-            return batches.drop("_batch")
-        base = spark.read.parquet(f"{self.path}/_snapshot={last.snapshot}")
-        return base.unionByName(batches.where(~F.col("_batch").isin(last.batches)).drop("_batch"))
-
-    def _batches(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("basePath", self.path).parquet(f"{self.path}/_batch=*")
-
-    def _current(self, spark: SparkSession) -> DataFrame:
-        rows = self._stored(spark)
-        cols = [c for c in rows.columns if c not in self.keys and c not in ("_order", "_version")]
-        order = F.struct("_version", "_order")
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*cols, "_order", "_version"), order).alias("_row")
-        )
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in cols + ["_order", "_version"]])
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current rows: per key, the row with the highest version (ties go to
-        the row merged last)."""
-        return self._current(spark).drop("_order", "_version")
-
-    def compact(self, spark: SparkSession) -> None:
-        """Write the current rows as a snapshot; call it between merges."""
-        covered = [r[0] for r in self._batches(spark).select("_batch").distinct().collect()]
-        name = uuid.uuid4().hex
-        self._current(spark).write.parquet(f"{self.path}/_snapshot=s{name}")
-        log = spark.createDataFrame([(time.time_ns(), f"s{name}", covered)], "at long, snapshot string, batches array<string>")
-        log.write.mode("append").parquet(f"{self.path}/_snapshots")
+    fmt: str = "parquet"
+    options: dict = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows stored so far."""
+        reader = spark.read.schema(schema).format(self.fmt).options(**self.options)
+        return reader.load(self.path) if self.path else reader.load()
+
+    def write(self, rows: DataFrame, by=()) -> None:
+        """Store rows that carry their ``batch``, replacing only the partitions (``by``, then
+        ``batch``) that the rows belong to."""
+        writer = rows.write.format(self.fmt).options(**self.options)
+        if self.fmt not in FILE_FORMATS:
+            writer = writer.mode("append")
+            return writer.save(self.path) if self.path else writer.save()
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch").save(self.path)
+
+    def write_batch(self, rows: DataFrame, batch: str, by=()) -> None:
+        """Store one micro-batch: one file for each value of ``by``, or one in all."""
+        rows = rows.repartition(*by) if by else rows.coalesce(1)
+        self.write(rows.withColumn("batch", F.lit(batch)), by)
+
+    def create(self, spark: SparkSession, schema: str, by=()) -> None:
+        """Make an empty table readable; an existing one stays as it is."""
+        if self.fmt in FILE_FORMATS:
+            self.write(spark.createDataFrame([], schema), by)
+
+
+def as_table(table: StoredTable | str) -> StoredTable:
+    """A plain path is a Parquet table."""
+    return StoredTable(table) if isinstance(table, str) else table
+
+
+def latest_rows(rows: DataFrame, keys, order) -> DataFrame:
+    """Per key, the row that comes last in ``order`` (column names)."""
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("row"))
+    return latest.select(*keys, "row.*")

@@ -1,51 +1,47 @@
-"""The upserting congestion stream: every micro-batch merges the windows it
-changed (running count, mean and label, open windows included) into a table
-keyed by (window_start, station_id)."""
+"""The upserting congestion stream: every micro-batch stores the windows it changed (running
+count, mean and label, open windows included), and readers take each window's latest row."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.operators.windows import ALLOWED_LATENESS
-from roadflow.schemas import CONGESTION_COLUMNS
+from roadflow.operators.windows import ALLOWED_LATENESS, with_window_date
+from roadflow.schemas import CONGESTION_COLUMNS, CONGESTION_TABLE
 from roadflow.sources.topics import Topic, read_topic_stream
-from roadflow.streaming.congestion import congestion_windows_stream
-from roadflow.streaming.tables import MergeTable, batch_name
+from roadflow.streaming.congestion import PARTITIONED_BY, congestion_windows_stream, trigger_options
+from roadflow.streaming.tables import StoredTable, as_table, batch_name, latest_rows
 
 WINDOW_KEYS = ("window_start", "station_id")
+UPSERTED_TABLE = f"{CONGESTION_TABLE}, stored_at BIGINT"
 
 
 def start_upsert_stream(
     spark: SparkSession,
     topic: Topic,
-    table: MergeTable,
+    table: StoredTable | str,
     checkpoint: str,
     lateness: str = ALLOWED_LATENESS,
-    available_now: bool = True,
-    compact_every: int = 100,
-):
-    """Run the congestion aggregation in update mode and merge each
-    micro-batch's changed windows into ``table``.  Late contributions are
-    dropped per window exactly as in the appending stream.  Every
-    ``compact_every`` micro-batches the table is compacted into a snapshot."""
-    records = read_topic_stream(spark, topic)
-    windows = congestion_windows_stream(records, lateness)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*CONGESTION_COLUMNS), batch_name(checkpoint, batch_id))
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            table.compact(batch.sparkSession)
-
-    writer = windows.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def run_upsert_stream(
-    spark: SparkSession, topic: Topic, table_path: str, checkpoint: str, compact_every: int = 100
-) -> MergeTable:
-    """Drain a topic through the upserting stream; returns the merged table."""
-    table = MergeTable(table_path, WINDOW_KEYS)
-    start_upsert_stream(spark, topic, table, checkpoint, compact_every=compact_every).awaitTermination()
-    return table
+    trigger: str | None = "available_now",
+) -> StreamingQuery:
+    """Run the congestion aggregation in update mode into a table keyed by window and
+    station.  Late contributions are dropped per window exactly as in the appending stream."""
+    table = as_table(table)
+    windows = congestion_windows_stream(read_topic_stream(spark, topic, checkpoint=checkpoint), lateness)
+    table.create(spark, UPSERTED_TABLE, PARTITIONED_BY)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changed = with_window_date(batch).withColumn("stored_at", F.lit(time.time_ns()))
+        table.write_batch(changed, batch_name(checkpoint, batch_id), PARTITIONED_BY)
+
+    writer = windows.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger_options(trigger)).start() if trigger else writer.start()
+
+
+def read_upserted_windows(spark: SparkSession, table: StoredTable | str) -> DataFrame:
+    """Each window as last stored."""
+    stored = as_table(table).read(spark, UPSERTED_TABLE)
+    return latest_rows(stored, WINDOW_KEYS, ("stored_at",)).select(*CONGESTION_COLUMNS)

@@ -47,3 +47,13 @@ def test_request_serving_uses_dynamic_pruning(spark, small_dir):
     text = plan_text(served)
     assert "dynamicpruningexpression(window_date" in text
     assert "BroadcastHashJoin" in text
+
+
+def test_live_map_reads_only_the_dates_it_shows(spark, small_dir, scratch):
+    from roadflow.plans import jobs, streams
+    from roadflow.streaming.congestion import run_congestion_stream
+
+    run_congestion_stream(spark, streams.readings_topic(small_dir), f"{scratch}/windows", f"{scratch}/checkpoint")
+    streams.ss.start_station_table_stream(spark, streams.stations_topic(small_dir), f"{scratch}/stations", f"{scratch}/ck").awaitTermination()
+    text = plan_text(jobs.live_markers(spark, f"{scratch}/windows", f"{scratch}/stations", serving.DEFAULT_AS_OF, (300, 60)))
+    assert "PartitionFilters: [isnotnull(window_date" in text and "Aggregate" not in text

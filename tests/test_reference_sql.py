@@ -59,12 +59,7 @@ CASES = [
     (streams.latest_station_state, streams.LATEST_STATION_STATE_SQL),
     (streams.read_reading_stream, streams.READ_READING_STREAM_SQL),
     (streams.load_station_table, streams.LOAD_STATION_TABLE_SQL),
-    (streams.congestion_windows_by_arrival, streams.CONGESTION_WINDOWS_BY_ARRIVAL_SQL),
-    (streams.upsert_congestion_windows, streams.UPSERT_CONGESTION_WINDOWS_SQL),
-    (streams.late_window_contributions, streams.LATE_WINDOW_CONTRIBUTIONS_SQL),
-    (streams.watermark_progress, streams.WATERMARK_PROGRESS_SQL),
     (streams.resume_after_restart, streams.RESUME_AFTER_RESTART_SQL),
-    (streams.live_map_refresh, streams.LIVE_MAP_REFRESH_SQL),
 ]
 
 
@@ -73,3 +68,19 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, data_dir), duck(data_dir), sql)
+
+
+# These run the stream once for each minute of the topic.
+REPLAYS = [
+    (streams.congestion_windows_by_arrival, streams.CONGESTION_WINDOWS_BY_ARRIVAL_SQL),
+    (streams.upsert_congestion_windows, streams.UPSERT_CONGESTION_WINDOWS_SQL),
+    (streams.late_window_contributions, streams.LATE_WINDOW_CONTRIBUTIONS_SQL),
+    (streams.watermark_progress, streams.WATERMARK_PROGRESS_SQL),
+    (streams.repair_stored_windows, streams.REPAIR_STORED_WINDOWS_SQL),
+    (streams.live_map_refresh, streams.LIVE_MAP_REFRESH_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", REPLAYS, ids=[q.__name__ for q, _ in REPLAYS])
+def test_replay_matches_reference_sql(spark, small_dir, query, sql):
+    assert_same_rows(query(spark, small_dir), duck(small_dir), sql)

@@ -1,41 +1,123 @@
-"""Real streams: restarts, multi-batch arrival and the arrival-order model."""
+"""Streams: restarts, arrival in several micro-batches, late readings and their repair."""
 
 import datetime
+import glob
+import json
 import os
 
 from pyspark.sql import functions as F
-from support import spark_rows
+from support import assert_same_rows, duck, spark_rows
 
 from roadflow.plans import streams
 from roadflow.plans.stations import station_table
-from roadflow.schemas import CONGESTION_COLUMNS
+from roadflow.schemas import CONGESTION_COLUMNS, TOPIC_RECORD
 from roadflow.sources.landed import READINGS, read_landed
 from roadflow.sources.topics import Topic, read_topic, write_messages
 from roadflow.streaming import congestion as cs
+from roadflow.streaming.repair import repair_window_table
+from roadflow.streaming.tables import StoredTable, latest_rows
 
 UTC = datetime.timezone.utc
+CUTS = [datetime.datetime(2025, 3, 4, *at, tzinfo=UTC) for at in ((4, 40), (5, 20), (6, 10))]
 
 
-def test_multi_batch_stream_matches_arrival_model(spark, small_dir, scratch):
-    cuts = [
-        datetime.datetime(2025, 3, 4, 4, 40, tzinfo=UTC),
-        datetime.datetime(2025, 3, 4, 5, 20, tzinfo=UTC),
-        datetime.datetime(2025, 3, 4, 6, 10, tzinfo=UTC),
-    ]
-    from roadflow.streaming.replay import replay_congestion
+def sql_with_cuts(template, cuts):
+    """Reference SQL of a stream whose micro-batches are the intervals between cuts."""
+    cases = "".join(f" WHEN {{t}} >= TIMESTAMPTZ '{c.isoformat()}' THEN TIMESTAMPTZ '{c.isoformat()}'" for c in sorted(cuts, reverse=True))
+    return streams._batched(template, f"CASE{cases} ELSE TIMESTAMPTZ '0001-01-01 00:00:00+00' END")
+
 
-    real = replay_congestion(spark, read_landed(spark, small_dir, READINGS), cuts, scratch)
-    model = streams.congestion_windows_by_arrival(spark, small_dir, cuts=cuts)
-    assert real.count() > 0
-    assert spark_rows(real) == spark_rows(model)
+def test_windows_of_few_large_micro_batches(spark, small_dir):
+    sql = sql_with_cuts(streams.CLOSED_ARRIVAL_WINDOWS_TEMPLATE, CUTS)
+    assert_same_rows(streams.congestion_windows_by_arrival(spark, small_dir, CUTS), duck(small_dir), sql)
+    sql = sql_with_cuts(streams.ARRIVAL_WINDOWS_TEMPLATE, CUTS)
+    assert_same_rows(streams.upsert_congestion_windows(spark, small_dir, CUTS), duck(small_dir), sql)
 
 
-def test_resume_after_restart_equals_single_cut(spark, mid_dir):
-    resumed = streams.resume_after_restart(spark, mid_dir)
-    model = streams.congestion_windows_by_arrival(spark, mid_dir, cuts=[streams.DEFAULT_RESTART_AT])
-    rows = spark_rows(resumed)
-    assert len(rows) == len(set(rows)), "a window was written twice"
-    assert rows == spark_rows(model)
+def test_default_trigger_stream_matches_its_slices(spark, small_dir):
+    landed = read_landed(spark, small_dir, READINGS)
+    span = landed.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    step = (span[1] - span[0]) // 3 + 1
+    epoch = datetime.datetime(1970, 1, 1, tzinfo=UTC)
+    cuts = [epoch + datetime.timedelta(microseconds=span[0] + step * i) for i in (1, 2)]
+    got = streams.congestion_windows_default_trigger(spark, small_dir, slices=3)
+    assert_same_rows(got, duck(small_dir), sql_with_cuts(streams.CLOSED_ARRIVAL_WINDOWS_TEMPLATE, cuts))
+
+
+def reading(offset, published, event_time, value=50.0):
+    """A made-up clean reading of station 7; times are minutes past midnight."""
+    at = lambda minute: datetime.datetime(2024, 1, 1, minute // 60, minute % 60, tzinfo=UTC)
+    payload = {"event_time": at(event_time).isoformat(), "station_id": 7, "entry_id": 1, "station_id_sensor_value": 7,
+               "sensor_name": "SPEED", "sensor_short_name": "v", "unit": "km/h", "value": value}
+    return b"7", json.dumps(payload).encode(), "readings", 0, offset, at(published), 0
+
+
+def test_late_readings_are_found_and_repaired(spark, scratch):
+    # the third comes when windows up to 00:19 are finished, the fourth a little late only
+    rows = [reading(0, 1, 10, 40.0), reading(1, 2, 20), reading(2, 3, 10, 60.0), reading(3, 4, 18), reading(4, 5, 40)]
+    spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(f"{scratch}/tms_readings.parquet")
+    late = streams.late_window_contributions(spark, scratch).collect()
+    minute = lambda t: t.hour * 60 + t.minute
+    assert sorted((r.offset, minute(r.window_start), minute(r.watermark)) for r in late) == (
+        [(2, m, 19) for m in range(6, 11)] + [(3, 14, 19)]
+    )
+    repaired = {minute(r.window_start): r for r in streams.repair_stored_windows(spark, scratch).collect()}
+    assert sorted(repaired) == [6, 7, 8, 9, 10, 14]
+    assert (repaired[6].old_vehicle_count, repaired[6].old_avg_speed) == (1, 40.0)
+    assert (repaired[6].vehicle_count, repaired[6].avg_speed) == (2, 50.0)
+    assert (repaired[14].old_vehicle_count, repaired[14].vehicle_count) == (None, 1)
+
+
+def test_repaired_table_equals_the_batch_windows(spark, small_dir, scratch):
+    table, parts = streams._replayed(spark, small_dir, CUTS)
+    late = streams._late(spark, small_dir, parts, CUTS).select("window_start", "station_id").distinct()
+    windows = streams.recompute_windows(streams.clean(spark, small_dir), late).checkpoint()
+    stored = lambda: cs.read_congestion_table(spark, table).select(*CONGESTION_COLUMNS)
+    before = stored().count()
+    first = repair_window_table(spark, table, windows)
+    assert 0 < first.count() and before <= stored().count()
+    every = streams.CONGESTION_WINDOWS_BATCH_SQL
+    until = parts[-1].watermark_after.isoformat()
+    assert_same_rows(stored(), duck(small_dir), f"SELECT * FROM ({every}) b WHERE window_end <= TIMESTAMPTZ '{until}'")
+    files = lambda: {f: os.path.getmtime(f) for f in glob.glob(f"{table}/**/*.parquet", recursive=True)}
+    written = files()
+    again = repair_window_table(spark, table, windows)
+    assert files() == written and again.where("old_vehicle_count <> vehicle_count").count() == 0
+
+
+def test_one_file_for_each_micro_batch_and_date(spark, small_dir, scratch):
+    cs.run_congestion_stream(spark, streams.readings_topic(small_dir), f"{scratch}/table", f"{scratch}/checkpoint", spread_partitions=True)
+    folders = glob.glob(f"{scratch}/table/window_date=*/batch=*")
+    assert folders and all(len(glob.glob(f"{f}/*.parquet")) == 1 for f in folders)
+
+
+def test_retried_batches_replace_themselves_and_latest_rows_count(spark, scratch):
+    table = StoredTable(f"{scratch}/t", "orc")
+    schema = "k int, v string, at int, batch string"
+    table.create(spark, schema)
+    assert table.read(spark, schema).count() == 0
+    rows = lambda *r: spark.createDataFrame(r, "k int, v string, at int")
+    table.write_batch(rows((1, "a", 0), (2, "b", 0)), "q-0")
+    for _ in range(2):
+        table.write_batch(rows((2, "c", 1)), "q-1")
+    assert table.read(spark, schema).count() == 3
+    latest = latest_rows(table.read(spark, schema), ["k"], ["at"])
+    assert sorted(map(tuple, latest.collect())) == [(1, "a", 0), (2, "c", 1)]
+
+
+def test_replayed_station_messages_change_nothing(spark, small_dir, scratch):
+    from roadflow.streaming.stations import read_current_locations, start_current_location_stream
+
+    table = f"{scratch}/table"
+    run = lambda topic, checkpoint: start_current_location_stream(spark, topic, table, f"{scratch}/{checkpoint}").awaitTermination()
+    run(streams.stations_topic(small_dir), "a")
+    first = spark_rows(read_current_locations(spark, table))
+    run(streams.stations_topic(small_dir), "b")  # a second consumer merges every message again
+    assert spark_rows(read_current_locations(spark, table)) == first
+    message = spark.createDataFrame([("new", '{"station_id": "new", "longitude": 1.0, "latitude": 2.0, "altitude": 0.0}')], "key string, value string")
+    write_messages(message, Topic(f"{scratch}/topic"))
+    run(Topic(f"{scratch}/topic"), "c")
+    assert read_current_locations(spark, table).count() == len(first) + 1
 
 
 def test_restart_without_new_data_writes_nothing(spark, small_dir, scratch):
@@ -48,15 +130,6 @@ def test_restart_without_new_data_writes_nothing(spark, small_dir, scratch):
     assert first == second and len(first) > 0
 
 
-def test_upsert_stream_matches_model(spark, small_dir, scratch):
-    from roadflow.streaming.replay import replay_upsert
-
-    cuts = [datetime.datetime(2025, 3, 4, 5, 0, tzinfo=UTC), datetime.datetime(2025, 3, 4, 6, 0, tzinfo=UTC)]
-    real = replay_upsert(spark, read_landed(spark, small_dir, READINGS), cuts, scratch, compact_every=1)
-    model = streams.upsert_congestion_windows(spark, small_dir, cuts=cuts)
-    assert spark_rows(real) == spark_rows(model)
-
-
 def test_station_table_stream_restart_adds_no_rows(spark, small_dir, scratch):
     from roadflow.streaming.stations import read_station_table, start_station_table_stream
 
@@ -93,19 +166,6 @@ def test_streaming_poll_ingest_matches_batch(spark, mid_dir, scratch):
     assert spark_rows(published) == spark_rows(poll_messages(spark, mid_dir).select("key", "value"))
 
 
-def test_replayed_station_messages_change_nothing(spark, small_dir, scratch):
-    from roadflow.streaming.stations import start_current_location_stream
-    from roadflow.streaming.tables import MergeTable
-
-    table = MergeTable(f"{scratch}/table", ("station_id",), version="version")
-    topic = streams.stations_topic(small_dir)
-    start_current_location_stream(spark, topic, table, f"{scratch}/checkpoint_a").awaitTermination()
-    first = spark_rows(table.read(spark))
-    # A second consumer with its own checkpoint merges every message again.
-    start_current_location_stream(spark, topic, table, f"{scratch}/checkpoint_b").awaitTermination()
-    assert spark_rows(table.read(spark)) == first
-
-
 def test_record_stream_restart_continues_after_committed_offsets(spark, small_dir, scratch):
     from roadflow.streaming.records import start_record_stream
 
@@ -122,49 +182,6 @@ def test_record_stream_restart_continues_after_committed_offsets(spark, small_di
     assert stored.select("partition", "offset").distinct().count() == landed.count()
 
 
-def test_default_trigger_stream_matches_its_slices(spark, small_dir):
-    got = streams.congestion_windows_default_trigger(spark, small_dir, slices=3)
-    landed = read_landed(spark, small_dir, READINGS)
-    span = landed.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
-    step = (span[1] - span[0]) // 3 + 1
-    epoch = datetime.datetime(1970, 1, 1, tzinfo=UTC)
-    cuts = [epoch + datetime.timedelta(microseconds=span[0] + step * i) for i in (1, 2)]
-    model = streams.congestion_windows_by_arrival(spark, small_dir, cuts=cuts)
-    assert spark_rows(got) == spark_rows(model)
-
-
-def test_merge_table_compaction_keeps_current_rows(spark, scratch):
-    from roadflow.streaming.tables import MergeTable
-
-    table = MergeTable(f"{scratch}/t", ("k",))
-    table.merge(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), "q-0")
-    table.merge(spark.createDataFrame([(2, "c")], "k int, v string"), "q-1")
-    table.compact(spark)
-    batch2 = spark.createDataFrame([(1, "d"), (3, "e")], "k int, v string")
-    table.merge(batch2, "q-2")
-    table.merge(batch2, "q-2")  # a retried micro-batch rewrites its own folder
-    assert sorted(map(tuple, table.read(spark).collect())) == [(1, "d"), (2, "c"), (3, "e")]
-    table.compact(spark)
-    table.merge(spark.createDataFrame([(3, "f")], "k int, v string"), "q-3")
-    assert sorted(map(tuple, table.read(spark).collect())) == [(1, "d"), (2, "c"), (3, "f")]
-
-
-def test_a_new_checkpoint_keeps_what_others_merged(spark, small_dir, scratch):
-    from roadflow.streaming.stations import start_current_location_stream
-    from roadflow.streaming.tables import MergeTable
-
-    table = MergeTable(f"{scratch}/table", ("station_id",), version="version")
-    start_current_location_stream(spark, streams.stations_topic(small_dir), table, f"{scratch}/a").awaitTermination()
-    before = table.read(spark).count()
-    message = spark.createDataFrame([("new", '{"station_id": "new", "longitude": 1.0, "latitude": 2.0, "altitude": 0.0}')], "key string, value string")
-    for checkpoint in ("b", "c"):
-        write_messages(message, Topic(f"{scratch}/{checkpoint}_topic"))
-        start_current_location_stream(spark, Topic(f"{scratch}/{checkpoint}_topic"), table, f"{scratch}/{checkpoint}").awaitTermination()
-        assert table.read(spark).count() == before + 1
-        table.compact(spark)
-        assert table.read(spark).count() == before + 1
-
-
 def test_latest_start_survives_a_restart(spark, scratch):
     from roadflow.streaming.records import start_record_stream
 
@@ -270,9 +287,3 @@ def test_live_map_shows_only_what_was_known(spark, small_dir, scratch):
     assert shown and shown == until(scratch)
 
 
-def test_topic_replayed_by_the_minute_matches_the_model(spark, scratch, small_dir):
-    landed = spark.read.parquet(f"{small_dir}/{READINGS}.parquet")
-    landed = landed.where(F.col("timestamp") < F.lit(datetime.datetime(2025, 3, 4, 5, 25, tzinfo=UTC)))
-    landed.write.parquet(f"{scratch}/{READINGS}.parquet")
-    stream = streams.congestion_windows_by_arrival(spark, scratch, stream=True)
-    assert spark_rows(stream) == spark_rows(streams.congestion_windows_by_arrival(spark, scratch))

@@ -362,3 +362,8 @@ def test_windows_of_any_length_are_found(spark):
     assert want == 41 == snap.filter_window_overlap(windows, lo, hi, shape).count()
     ranges = spark.createDataFrame([(1, lo, hi)], "request_id long, range_start timestamp, range_end timestamp")
     assert snap.select_windows_for_ranges(ranges, windows, shape=shape).count() == want
+    requests = spark.createDataFrame([(1, at, None)], "request_id long, received_at timestamp, start string")
+    windows = windows.withColumn("station_id", F.lit(7))
+    counted = snap.count_matched_windows(requests, windows, shape=shape).first()
+    assert (counted.windows, counted.stations, counted.empty) == (want, 1, False)
+    assert snap.distinct_snapshot_stations(requests, windows, shape=shape).count() == 1
