@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import FREE, FULL_STOP, HEAVY, SLIGHT, is_congested, severity, state_of_severity
-from roadflow.functions.times import local_hour, minutes
+from roadflow.functions.times import floor_time, local_hour, minutes
+from roadflow.operators.readings import is_clean, is_station_consistent, with_event_time
 from roadflow.operators.sizing import broadcast_if_small
 from roadflow.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, classify_windows
 
-
+FLOW_UNIT = "veh/h"
 
 def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
@@ -203,6 +204,37 @@ def rush_hour_delay(windows: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_hours_lost(decoded: DataFrame, delays: DataFrame) -> DataFrame:
+    """Per station and UTC hour, the vehicle-hours lost to slow traffic.
+
+    ``decoded`` are decoded readings; ``delays`` has each station's free_speed and length_m
+    (:func:`rush_hour_delay`).  Speed is the mean of the clean readings, flow the sum over
+    flow sensors of their mean.  Hours as fast as free flow lose nothing; the loss is null
+    where a part of it is missing or the speed is 0.
+    """
+    timed = with_event_time(decoded).where("ts is not null").withColumn("hour", floor_time(F.col("ts"), 3600))
+    usable = F.coalesce(
+        (F.col("unit") == FLOW_UNIT) & (F.col("value") >= 0) & (F.col("value") < float("inf")) & F.col("entry_id").isNotNull()
+        & is_station_consistent(F.col("station_id"), F.col("station_id_sensor_value")), F.lit(False)
+    )
+    # one row per sensor and hour, from one pass over the readings
+    kinds = timed.withColumn("kind", F.when(is_clean(), F.lit("speed")).when(usable, F.lit("flow"))).where("kind is not null")
+    sensors = kinds.groupBy("station_id", "hour", "kind", "entry_id").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"))
+    speed, flow = F.col("kind") == "speed", F.col("kind") == "flow"
+    hours = sensors.groupBy("station_id", "hour").agg(
+        F.try_divide(F.sum(F.when(speed, F.col("total"))), F.sum(F.when(speed, F.col("n")))).alias("speed"),
+        F.sum(F.when(flow, F.col("total") / F.col("n"))).alias("flow"),
+    )
+    placed = hours.where("speed is not null").join(broadcast_if_small(delays.select("station_id", "free_speed", "length_m")), "station_id", "left")
+    slower = 1 / F.nullif("speed", F.lit(0.0)) - 1 / F.nullif("free_speed", F.lit(0.0))
+    lost = F.col("flow") * (F.col("length_m") / 1000) * slower
+    known = F.col("flow").isNotNull() & F.col("length_m").isNotNull() & F.col("free_speed").isNotNull()
+    return placed.select(
+        "station_id", "hour", "speed", "flow", "free_speed", "length_m",
+        F.when(known & (F.col("speed") >= F.col("free_speed")) & (F.col("speed") > 0), F.lit(0.0)).otherwise(lost).alias("lost_vehicle_hours"),
+    )
+
+
 def direction_profiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Labelled windows of clean readings for each travel direction of a station.
 

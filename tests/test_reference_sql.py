@@ -3,7 +3,7 @@
 import pytest
 from support import assert_same_rows, duck
 
-from roadflow.plans import readings, reports, serving, stations, streams, windows
+from roadflow.plans import places, readings, reports, serving, stations, streams, trends, windows
 
 CASES = [
     (readings.decode_reading_messages, readings.DECODE_READING_MESSAGES_SQL),
@@ -54,6 +54,11 @@ CASES = [
     (reports.station_speed_minutely, reports.STATION_SPEED_MINUTELY_SQL),
     (reports.station_coverage_gaps, reports.STATION_COVERAGE_GAPS_SQL),
     (reports.forward_filled_station_speed, reports.FORWARD_FILLED_STATION_SPEED_SQL),
+    (places.congestion_spread, places.CONGESTION_SPREAD_SQL),
+    (places.windows_located_as_of, places.WINDOWS_LOCATED_AS_OF_SQL),
+    (places.congestion_map_tiles, places.CONGESTION_MAP_TILES_SQL),
+    (trends.sensor_drift, trends.SENSOR_DRIFT_SQL),
+    (trends.vehicle_hours_lost, trends.VEHICLE_HOURS_LOST_SQL),
     (streams.congestion_windows_stream, streams.CONGESTION_WINDOWS_STREAM_SQL),
     (streams.congestion_state_counts_stream, streams.CONGESTION_STATE_COUNTS_STREAM_SQL),
     (streams.latest_station_state, streams.LATEST_STATION_STATE_SQL),
