@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import seconds_between
+from roadflow.operators.sizing import broadcast_if_small
+from roadflow.session import reliable_checkpoint
 
 
 def _count_if(cond: Column) -> Column:
@@ -16,11 +18,14 @@ def repeated_messages(records: DataFrame) -> DataFrame:
     """Messages published more than once with byte-identical key and value.
 
     Grouping is on the raw bytes, so payloads that differ only in spacing,
-    case or number format stay apart.  Partial aggregation collapses repeats
-    before the shuffle.
+    case or number format stay apart.  Only messages whose hash occurs again
+    are shuffled with their payload; most occur once.
     """
+    hashed = records.select("key", "value", "timestamp", F.xxhash64("key", "value").alias("hash"))
+    again = reliable_checkpoint(hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
     return (
-        records.groupBy("key", "value")
+        hashed.join(broadcast_if_small(again), "hash", "left_semi")
+        .groupBy("key", "value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("timestamp").alias("first_published"),

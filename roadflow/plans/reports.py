@@ -35,7 +35,7 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each label follows each label between a station's windows one minute apart."""
-    return an.congestion_state_transitions(windows(spark, data_dir))
+    return an.congestion_state_transitions(reliable_checkpoint(windows(spark, data_dir)))
 
 
 def regional_congestion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def regional_congestion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_onset_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows where a station turns congested from free-flowing 5 minutes earlier."""
-    return an.congestion_onsets(windows(spark, data_dir))
+    return an.congestion_onsets(reliable_checkpoint(windows(spark, data_dir)))
 
 
 def travel_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_filled_station_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular per-minute speed series per station, gaps filled from the last known minute."""
-    return tsr.forward_filled_speed(tsr.station_speed_minutely(clean(spark, data_dir)))
+    return tsr.forward_filled_speed(reliable_checkpoint(tsr.station_speed_minutely(clean(spark, data_dir))))
 
 
 # Reference SQL (DuckDB).
