@@ -32,7 +32,8 @@ from roadflow.llm.words import Words, mix, word_chunks
 from roadflow.session import reliable_checkpoint
 
 SMOOTHING = 5.0
-#: Words and bigrams with twice this share of all tokens are always counted first.
+#: Words and bigrams with twice this share of all tokens are always counted first, as are words
+#: that would overfill a bucket.
 FREQUENT_SHARE = 1e-4
 BUCKET_TOKENS = 1_000_000
 #: Stands before and after each text.
@@ -41,7 +42,8 @@ BOUNDARY = np.uint64(1)
 ALL = 0
 
 #: Columns of the dealt bigrams; the row is split since its upper half is nearly always 0 and compresses away.
-_ENTRIES = {"row": np.uint16, "upper": np.uint16, "word": np.uint64, "gram": np.uint64, "n": np.int32, "own": np.int32}
+#: 48 bits tell the bigrams of a bucket apart.
+_ENTRIES = {"row": np.uint16, "upper": np.uint16, "word": np.uint64, "gram": np.uint32, "tail": np.uint16, "n": np.int32, "own": np.int32}
 _DEALT = "bucket long, chunk long, doc_id array<long>, tokens binary, losses binary, " + ", ".join(f"{k} binary" for k in _ENTRIES)
 _LOSSES = "chunk long, doc_id array<long>, tokens binary, losses binary, row binary"
 _SCORES = "doc_id long, tokens long, target_loss double, background_loss double, score double"
@@ -79,12 +81,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
 
 def _frequent(texts: DataFrame) -> Frequent:
-    """At most ``1 / FREQUENT_SHARE`` words and as many bigrams, with their exact counts."""
+    """Frequent words and bigrams with their exact counts.
+
+    There are at most ``1 / FREQUENT_SHARE`` of each.  In a corpus so large that the words
+    below that share could overfill a bucket, all words are counted to find these, too.
+    """
     share = FREQUENT_SHARE
     # what is frequent in the corpus is so in some chunk
     often = reliable_checkpoint(texts.mapInArrow(lambda b: _often(b, share), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     total = often.where(F.col("key") == ALL).first()
-    keys = often.where(F.col("n") >= share * (total.n if total else 0)).select("key").toPandas()["key"]
+    found = often.where(F.col("n") >= share * (total.n if total else 0)).select("key")
+    if total and BUCKET_TOKENS < share * total.n:
+        words = texts.mapInArrow(lambda b: _often(b, 0, False), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        found = found.union(words.where(F.col("n") > BUCKET_TOKENS).select("key"))
+    keys = found.toPandas()["key"]
     keys = np.unique(np.append(keys.to_numpy(np.int64), ALL).view(np.uint64))
     shared = texts.sparkSession.sparkContext.broadcast(keys)
     found = texts.mapInArrow(lambda b: _count(b, shared.value), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
@@ -104,12 +114,12 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, word, mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def _often(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
-    """Words and bigrams with that share of a chunk, and the number of all tokens."""
+def _often(batches: Iterator[pa.RecordBatch], share: float, bigrams: bool = True) -> Iterator[pa.RecordBatch]:
+    """Words and, if asked, bigrams with that share of a chunk, and the number of all tokens."""
     for batch in batches:
         for _, _, words in word_chunks(batch.column("text")):
             _, word, gram = _tokens(words)
-            for keys in (word, gram, np.full(len(word), ALL, np.uint64)):
+            for keys in (word, *([gram, np.full(len(word), ALL, np.uint64)] if bigrams else [])):
                 key, n = np.unique(keys, return_counts=True)
                 keep = n >= share * len(keys)
                 yield pa.RecordBatch.from_arrays([pa.array(key[keep].view(np.int64)), pa.array(n[keep])], ["key", "n"])
@@ -178,7 +188,8 @@ def _deal(batches: Iterator[pa.RecordBatch], frequent: Frequent, buckets: int) -
             bucket = bucket[order]
             bounds = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
             place = 2 * row + side
-            entries = {"row": place & 0xFFFF, "upper": place >> 16, "word": word, "gram": gram, "n": n, "own": own}
+            entries = {"row": place & 0xFFFF, "upper": place >> 16, "word": word, "n": n, "own": own}
+            entries |= {"gram": gram >> np.uint64(32), "tail": gram >> np.uint64(16) & np.uint64(0xFFFF)}
             many = len(bounds) - 1
             dealt = {
                 "bucket": pa.array(bucket[bounds[:-1]]),
@@ -211,7 +222,8 @@ def _judge(table: pa.Table, frequent: Frequent) -> pa.Table:
     texts, dealt = table.filter(table.column("row").is_null()), table.filter(table.column("row").is_valid())
     if not len(dealt):
         return texts.select(columns)
-    row, upper, word, gram, n, own = (np.frombuffer(b"".join(dealt.column(k).to_pylist()), t) for k, t in _ENTRIES.items())
+    row, upper, word, gram, tail, n, own = (np.frombuffer(b"".join(dealt.column(k).to_pylist()), t) for k, t in _ENTRIES.items())
+    gram = gram.astype(np.uint64) << np.uint64(16) | tail
     row, side = (row | upper.astype(np.int32) << 16) >> 1, row & np.uint16(1)
 
     def counts(keys):
