@@ -1,16 +1,15 @@
 """Pack tokenised documents into as few fixed-length sequences as possible.
 
-Only lengths matter for packing, and there are at most as many lengths as a sequence has
-tokens.  So the corpus is packed as a histogram: equal bins are one entry with a count,
-and the work does not grow with the number of documents.
-
-1. Tasks tokenise whole texts, cut those that are too long, and number the pieces of each
-   length.
-2. The histogram of lengths is packed best-fit, longest first.
-3. A local search then exchanges one piece for one, two for one, or moves a piece between
-   underfull bins.  Every step fills the fuller bin further, which raises the sum of squared
-   fills, until bins run empty or no step is left.
-4. Each piece takes the place of its number among the places for its length.
+1. Tasks tokenise whole texts and cut those that are too long.
+2. The pieces are dealt at random to shares of a fixed size, and each share is packed in a
+   task: best-fit, longest first, then by a local search.
+3. The search exchanges one piece for one, two for one, or moves a piece between underfull
+   bins.  Every step fills the fuller bin further, which raises the sum of squared fills,
+   until bins run empty or no step is left.  Equal bins are handled together.
+4. What the shares leave in underfull bins is dealt and packed again, until one share holds
+   it or packing it again no longer fills bins.
+
+No step depends on all documents at once, so tasks stay as they are when the corpus grows.
 """
 
 from __future__ import annotations
@@ -18,17 +17,18 @@ from __future__ import annotations
 import json
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from roadflow.operators.sizing import broadcast_if_small
 from roadflow.session import reliable_checkpoint
 
 END_OF_TEXT = 0
@@ -37,7 +37,13 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 _encoders: dict[int, tiktoken.Encoding] = {}
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"
+#: Pieces that one task packs together.
+SHARE_PIECES = 20_000
+#: Tasks at most for one round of packing, each with as many shares as it takes.
+MOST_TASKS = 10_000
+
+_PIECES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
+_PLACES = f"{_PIECES}, sequence_id long, offset long, open boolean"
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
@@ -50,20 +56,49 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> Da
 
     Returns one row per piece: doc_id, piece, start (the document's tokens before it),
     length, ids_crc32 (of its ids as unsigned little-endian 32-bit numbers), sequence_id
-    and offset (its place in the sequence; sequences have no gaps).
+    and offset (its place in the sequence; sequences have no gaps).  Repeated rows are packed
+    each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    pieces = reliable_checkpoint(docs.select("doc_id", "text").mapInArrow(lambda b: _pieces(b, shared.value, capacity), _PIECES))
-    counts = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    bases = counts.select("part", "length", F.coalesce(before, F.lit(0)).alias("base"))
-    lengths = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()  # at most `capacity` rows
-    places = docs.sparkSession.sparkContext.broadcast(Places(pack({r.length: r.n for r in lengths}, capacity)))
-    numbered = pieces.join(broadcast_if_small(bases), ["part", "length"]).withColumn("number", F.col("number") + F.col("base"))
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return numbered.select(*columns, "number").mapInArrow(
-        lambda b: _placed(b, places.value), "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    )
+    left = reliable_checkpoint(docs.select("doc_id", "text").mapInArrow(lambda b: _pieces(b, shared.value, capacity), _PIECES))
+    done, count, turn = [], left.count(), 0
+    while True:
+        shares = -(-count // SHARE_PIECES) or 1
+        share = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(shares))
+        dealt = left.withColumn("share", share).repartition(min(shares, MOST_TASKS), "share").groupBy("share")
+        packed = reliable_checkpoint(dealt.applyInArrow(_share_packer(capacity, turn), _PLACES))
+        still_open = packed.where("open").count()
+        if shares == 1 or 10 * still_open > 9 * count:  # little is gained by another round
+            done.append(packed)
+            break
+        done.append(packed.where("not open"))
+        left, count, turn = packed.where("open").drop("sequence_id", "offset", "open"), still_open, turn + 1
+    return reduce(DataFrame.unionAll, done).drop("row", "open")
+
+
+def _share_packer(capacity: int, turn: int) -> Callable[[pa.Table], pa.Table]:
+    """Gives a share's pieces their places; ``open`` tells those in underfull sequences."""
+
+    def run(table: pa.Table) -> pa.Table:
+        lengths = table.column("length").to_numpy()
+        rows = defaultdict(list)
+        for row, length in enumerate(lengths.tolist()):
+            rows[length].append(row)
+        # sequences of different rounds and shares have different numbers
+        sequence = (turn << 56) + (table.column("share")[0].as_py() << 24)
+        places = np.zeros((3, len(lengths)), np.int64)
+        packed = pack({length: len(r) for length, r in rows.items()}, capacity)
+        for bins, n in packed.items():
+            for _ in range(n):
+                offset = 0
+                for length in bins:
+                    places[:, rows[length].pop()] = sequence, offset, sum(bins) < capacity
+                    offset += length
+                sequence += 1
+        columns = [*(table.column(c) for c in table.column_names if c != "share"), *map(pa.array, places[:2]), pa.array(places[2] > 0)]
+        return pa.table(columns, [*(c for c in table.column_names if c != "share"), "sequence_id", "offset", "open"])
+
+    return run
 
 
 def encoder(vocabulary: str) -> tiktoken.Encoding:
@@ -82,23 +117,33 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     return _encoders[key]
 
 
+def encode(text: str, vocabulary: str) -> list[int]:
+    """Token ids of a text.
+
+    tiktoken is several times as fast, but gives up on runs of a million spaces or so, which
+    the slower tokenizer takes.
+    """
+    try:
+        return encoder(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    encode, part = encoder(vocabulary).encode, TaskContext.get().partitionId()
-    number: Counter = Counter()
+    row = TaskContext.get().partitionId() << 33
     for batch in batches:
         out = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.array(encode(text.as_py() or "", allowed_special="all"), "<u4")
+            ids = np.array(encode(text.as_py() or "", vocabulary), "<u4")
             raw = np.append(ids, np.uint32(END_OF_TEXT)).astype("<u4").tobytes()
             total, start, piece = len(ids) + 1, 0, 0
             end = (total - 1) % capacity + 1
             while start < total:
-                out.append((doc_id, piece, start, end - start, crc32(raw[4 * start : 4 * end]), part, number[end - start]))
-                number[end - start] += 1
-                start, end, piece = end, end + capacity, piece + 1
-        names = ("doc_id", "piece", "start", "length", "ids_crc32", "part", "number")
-        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 7, kinds)], list(names))
+                out.append((row, doc_id, piece, start, end - start, crc32(raw[4 * start : 4 * end])))
+                start, end, piece, row = end, end + capacity, piece + 1, row + 1
+        names = ("row", "doc_id", "piece", "start", "length", "ids_crc32")
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 6, kinds)], list(names))
 
 
 def pack(lengths: dict[int, int], capacity: int) -> dict[tuple[int, ...], int]:
@@ -210,39 +255,3 @@ def _replaced(bins: tuple[int, ...], out: tuple[int, ...], into: tuple[int, ...]
     kept.subtract(out)
     kept.update(into)
     return tuple(sorted(kept.elements(), reverse=True))
-
-
-class Places:
-    """The places for each length, as runs of equal bins."""
-
-    def __init__(self, bins: dict[tuple[int, ...], int]):
-        runs, sequence = defaultdict(list), 0
-        for lengths, n in sorted(bins.items()):
-            offset = 0
-            for length in lengths:
-                runs[length].append((n, sequence, offset))
-                offset += length
-            sequence += n
-        self.runs = {}
-        for length, r in runs.items():
-            n, first, offset = np.array(r, np.int64).T
-            self.runs[length] = (np.cumsum(n) - n, first, offset)
-
-    def find(self, length: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sequence and offset of the pieces with these numbers among their length."""
-        begin, first, offset = self.runs[length]
-        run = np.searchsorted(begin, numbers, "right") - 1
-        return first[run] + numbers - begin[run], offset[run]
-
-
-def _placed(batches: Iterator[pa.RecordBatch], places: Places) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        length, number = batch.column("length").to_numpy(), batch.column("number").to_numpy()
-        sequence, offset = np.zeros((2, len(length)), np.int64)
-        order = np.argsort(length, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(length[order])) + 1) if len(order) else ():
-            sequence[rows], offset[rows] = places.find(int(length[rows[0]]), number[rows])
-        columns = batch.schema.names[:-1]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in columns), pa.array(sequence), pa.array(offset)], [*columns, "sequence_id", "offset"]
-        )

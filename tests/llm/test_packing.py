@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from roadflow.llm.packing import _exchange, best_fit, encoder, pack, pack_documents
+from roadflow.llm import packing
+from roadflow.llm.packing import _exchange, best_fit, encode, pack, pack_documents
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -84,4 +85,23 @@ def test_search_leaves_no_exchange():
 
 def test_tokenizer_on_long_runs(tokenizer):
     text = "word" * 20000 + "\n" * 3000 + "1" * 3000
-    assert encoder(vocabulary()).encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode(text, vocabulary()) == tokenizer.encode(text, add_special_tokens=False).ids
+    spaces = "a" + " " * 2_000_000 + "b"
+    assert encode(spaces, vocabulary()) == tokenizer.encode(spaces, add_special_tokens=False).ids
+
+
+def test_shares_are_packed_apart_and_what_they_leave_again(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "SHARE_PIECES", 100)
+    rng = random.Random(8)
+    docs = [(i, "word " * int(rng.paretovariate(0.8) * 5 % 700)) for i in range(900)]
+    table = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, open string").repartition(4)
+    used, least = check(pack_documents(table, vocabulary(), 256).collect(), docs, tokenizer, 256)
+    assert used <= least + 1
+
+
+def test_documents_that_fill_no_sequence(spark, monkeypatch):
+    """Nothing fits beside them, and repeated rows without an id are packed each."""
+    monkeypatch.setattr(packing, "SHARE_PIECES", 10)
+    table = spark.createDataFrame([(None, "word " * 150)] * 60, "doc_id long, text string")
+    rows = pack_documents(table, vocabulary(), 256).collect()
+    assert len(rows) == 60 == len({r.sequence_id for r in rows})
