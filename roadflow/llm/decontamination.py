@@ -7,7 +7,7 @@ largest item.  An item that lies in a document lies whole in one window, whose s
 to it is then at least 0.18: of 64 MinHash values none agrees once in 300,000 cases.
 Candidates are verified on the exact sets.
 
-Words ignore case and punctuation.  The items are the query set: they are sent to the
+Words ignore case and all punctuation, typographic quotes and dashes included.  The items are the query set: they are sent to the
 tasks in blocks of a fixed size, with one pass over the documents for each block.
 """
 
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from roadflow.llm.words import Words, word_chunks
 
 VALUES = 64
+#: Separates words, as does any punctuation in ASCII.
+NOT_ASCII_PUNCTUATION = r"[\p{P}\p{S}\p{Z}&&[^\x00-\x7F]]"
 BLOCK_ITEMS = 20_000
 _SEEDS = np.random.default_rng(7).integers(0, 2**64, (VALUES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -36,8 +38,8 @@ def find_contained(docs: DataFrame, items: DataFrame, threshold: float = 0.8, n:
     ``n`` words, match nothing.
     """
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    texts = docs.select("doc_id", F.lower("text").alias("text"))
-    items = items.select("item_id", F.lower("text").alias("text"))
+    plain = F.regexp_replace(F.lower("text"), NOT_ASCII_PUNCTUATION, " ").alias("text")
+    texts, items = docs.select("doc_id", plain), items.select("item_id", plain)
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()

@@ -20,6 +20,23 @@ from roadflow.llm.words import Words, word_chunks
 GRAM, WINDOW, BAND = 3, 2, 4
 MATCH, OTHER = 2, -1
 
+GNU = (
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+)
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
 #: Licence and wording of common notices; a licence may have several.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -34,19 +51,59 @@ NOTICES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
-        "version.",
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice "
+        "and this permission notice shall be included in all copies or substantial portions of the Software.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    *((name, f"This work is licensed under the {title}, version {version}") for name, title, version in GNU),
+    *(
+        (
+            name,
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} as "
+            f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        )
+        for name, title, version in GNU
+    ),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+    ),
+    *(
+        (f"CC-{terms}-{version}", text)
+        for terms, title in CREATIVE_COMMONS.items()
+        for version in CREATIVE_COMMONS_VERSIONS
+        for text in (f"Licensed under CC {terms} {version}", f"licensed under a Creative Commons {title} {version} International License")
     ),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("all-rights-reserved", "All rights reserved"),
 )
 
+#: Words that tell related licences apart: a notice has the same ones as its template.
+TELLING = (
+    "lesser", "library", "affero", "sa", "nd", "nc", "sharealike", "noderivatives", "noderivs", "noncommercial",
+    "0", "1", "2", "3", "4", "5", "neither",
+)
+
 
 def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, least_coverage: float = 0.75) -> DataFrame:
     """Notices in each document of which at least ``least_coverage`` of the words match.
@@ -54,7 +111,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     ``docs`` needs doc_id and text.  Returns one row per notice found: doc_id, license,
     coverage (matched share of the template's words), matched (words), start and end of
     the matched span in code points.  Where notices overlap, the one with more matched
-    words is given, then the one with the higher coverage.  Case and punctuation do not
+    words is given, then the one with the higher coverage.  Versions and other words that tell
+    related licences apart (``TELLING``) must match exactly.  Case and punctuation do not
     matter.  Null texts, and templates of under three words, match nothing.
     """
     index = docs.sparkSession.sparkContext.broadcast(Index(notices))
@@ -71,6 +129,8 @@ class Index:
         self.names = [name for name, _ in notices]
         self.words: list[list[int]] = []
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        [(_, _, telling)] = word_chunks(pa.array([" ".join(TELLING)]), fold=True)
+        self.telling = set(telling.hash.tolist())
         for t, (_, text) in enumerate(notices):
             [(_, _, words)] = word_chunks(pa.array([text]), fold=True)
             self.words.append(words.hash.tolist())
@@ -140,7 +200,8 @@ def _notices(words: Words, row: int, hits: list, index: Index, least: float) ->
             begin = max(first, at - position - BAND)
             stretch = words.hash[begin : min(last, at - position + len(template) + BAND)].tolist()
             _, matched, start, end = align(template, stretch, at - position - begin)
-            if matched >= least * len(template):
+            same = index.telling.intersection(stretch[start:end]) == index.telling.intersection(template)
+            if same and matched >= least * len(template):
                 seen[t] = begin + end
                 found.append((matched, matched / len(template), begin + start, begin + end, index.names[t]))
     taken: list[tuple] = []

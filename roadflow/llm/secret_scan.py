@@ -2,14 +2,17 @@
 
 Each text is scanned for three fixed patterns and for other long random-looking strings.
 The values' hashes are counted over the whole corpus by distinct repositories and owners:
-a value that several owners hold is an example from some manual; one that a single owner
-holds looks live.  Only hashes and places are shuffled, never texts or values.
+a value that many owners hold in texts of their own is an example from some manual; one that
+few hold looks live, also if a document with it was copied.  Only hashes and places are
+shuffled, never texts or values.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +42,15 @@ _SHORTEST_RUN = 20
 _FOUND = "array<struct<kind:string,start:long,end:long,value:long>>"
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 2) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 5) -> DataFrame:
     """Secrets of each document, with how widely their values are held.
 
     ``docs`` needs doc_id, text and the columns named by ``owner`` and ``repository``.
     Returns one row per row: doc_id, text_key (MD5 of the text) and spans, an array of
     (start, rank, kind, end, owners, repositories, live) in order; start and end count
-    code points, rank is the kind's place in KINDS.  A value is live if fewer than
-    ``example_owners`` owners hold it.  Null texts have no spans; a null owner or
+    code points, rank is the kind's place in KINDS.  ``owners`` counts different texts only:
+    all copies of one text belong to one owner.  A value is live if it has fewer than
+    ``example_owners`` of them.  Null texts have no spans; a null owner or
     repository counts as one more.
     """
     scanned = docs.select(
@@ -57,12 +61,11 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         "text",
     ).mapInArrow(_scan, f"doc_id long, text_key string, owner long, repository long, found {_FOUND}")
     scanned = reliable_checkpoint(scanned.withColumn("row", F.monotonically_increasing_id()))
-    spans = scanned.select("row", "owner", "repository", F.explode("found").alias("f")).select("row", "owner", "repository", "f.*")
-    held = (
-        spans.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
-        .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-        .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    )
+    keys = ("row", "text_key", "owner", "repository")
+    spans = scanned.select(*keys, F.explode("found").alias("f")).select(*keys, "f.*")
+    number = lambda df, of: df.select("value", of).distinct().groupBy("value").agg(F.count("*").alias(of))
+    texts = spans.groupBy("value", "text_key").agg(F.min("owner").alias("owners"))
+    held = number(texts, "owners").join(number(spans.withColumnRenamed("repository", "repositories"), "repositories"), "value")
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).cast("int")
     span = F.struct("start", rank.alias("rank"), "kind", "end", "owners", "repositories", (F.col("owners") < example_owners).alias("live"))
     judged = spans.join(held, "value").groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
@@ -89,16 +92,19 @@ def find_spans(text: str, long_run: bool = True, keyword: bool = True) -> list[t
     A "random" span is only given where no other kind covers it, and needs capitals,
     small letters and digits.
     """
-    found = []
+    found: list[tuple[str, int, int, str]] = []
     for kind in [*(["assign"] * keyword), *(["access", "hex", "random"] * long_run)]:
         pattern, group, least = PATTERNS[kind]
+        if kind == "random":  # starts of the other spans, and how far those up to each reach
+            starts = sorted(start for _, start, _, _ in found)
+            reach = list(accumulate((end for _, _, end, _ in sorted(found, key=lambda f: f[1])), max))
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) < least:
                 continue
             value = m[group]
             if kind == "random" and (
                 not (re.search("[A-Z]", value) and re.search("[a-z]", value) and len(re.findall("[0-9]", value)) > 2)
-                or any(start < m.end() and m.start() < end for _, start, end, _ in found)
+                or ((before := bisect_left(starts, m.end())) and reach[before - 1] > m.start())
             ):
                 continue
             found.append((kind, m.start(), m.end(), value))

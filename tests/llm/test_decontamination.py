@@ -42,3 +42,11 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert find_contained(docs, items).count() == 0
     assert find_contained(docs.limit(0), spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")).count() == 0
+
+
+def test_typographic_punctuation_separates_words(spark):
+    item = "it's a well-known fact that one can't always say what the best answer to a question is"
+    shown = item.replace("'", "\u2019").replace("-", "\u2013").replace(" always ", "\u00a0always\u2026 ")
+    docs = spark.createDataFrame([(1, f"\u201c{shown}\u201d, they said")], "doc_id long, text string")
+    found = find_contained(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.containment) for r in found] == [(1, 5, 1.0)]
