@@ -35,6 +35,31 @@ def distance_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> C
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
+def _on_sphere(stations: DataFrame) -> DataFrame:
+    """Stations with their place on the unit sphere (``at``)."""
+    lon, lat = F.radians("longitude"), F.radians("latitude")
+    at = F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return stations.select("station_id", "longitude", "latitude", at.alias("at"))
+
+
+def _pairs_around(seeking: DataFrame, points: DataFrame, width: float) -> DataFrame:
+    """Pairs of different stations in neighbouring cubes of that width (a chord of the unit
+    sphere), with their distance; none closer than the width is missed."""
+    cube = lambda shift: F.array(*[F.floor(F.col("at")[i] / width).cast("long") + s for i, s in enumerate(shift)])
+    around = F.array(*[cube((x, y, z)) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
+    theirs = points.select(
+        cube((0, 0, 0)).alias("cube"), F.col("station_id").alias("neighbour_id"),
+        F.col("longitude").alias("lon"), F.col("latitude").alias("lat"),
+    )
+    pairs = seeking.select("station_id", "longitude", "latitude", F.explode(around).alias("cube")).join(theirs, "cube")
+    distance = distance_km(F.col("longitude"), F.col("latitude"), F.col("lon"), F.col("lat"))
+    return pairs.where("station_id != neighbour_id").select("station_id", "neighbour_id", distance.alias("distance_km"))
+
+
+def _chord(km: float) -> float:
+    return 2 * math.sin(min(km / EARTH_KM, math.pi) / 2)
+
+
 def nearest_stations(stations: DataFrame, k: int, cell_km: float = 25.0) -> DataFrame:
     """Each station's ``k`` nearest others, ties by lower id: station_id, neighbour_id, distance_km.
 
@@ -43,26 +68,12 @@ def nearest_stations(stations: DataFrame, k: int, cell_km: float = 25.0) -> Data
     While these may miss one of its nearest, it looks again on a grid four times as wide, so
     stations in dense areas never meet distant ones.
     """
-    lon, lat = F.radians("longitude"), F.radians("latitude")
-    points = stations.select(
-        "station_id", "longitude", "latitude",
-        F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)).alias("at"),
-    )
-    points = reliable_checkpoint(points)
-    seeking, found, width = points, None, 2 * math.sin(min(cell_km, EARTH_KM) / EARTH_KM / 2)
+    points = reliable_checkpoint(_on_sphere(stations))
+    seeking, found, width = points, None, _chord(cell_km)
     nearest_first = Window.partitionBy("station_id").orderBy("distance_km", "neighbour_id")
     while True:
         whole = width >= 2  # no two points are further apart
-        cube = lambda shift: [F.floor(F.col("at")[i] / width).cast("long") + s for i, s in enumerate(shift)]
-        around = F.array(*[F.array(*cube((x, y, z))) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
-        theirs = points.select(
-            F.array(*cube((0, 0, 0))).alias("cube"), F.col("station_id").alias("neighbour_id"),
-            F.col("longitude").alias("lon"), F.col("latitude").alias("lat"),
-        )
-        pairs = seeking.select("station_id", "longitude", "latitude", F.explode(around).alias("cube")).join(theirs, "cube")
-        pairs = pairs.where("station_id != neighbour_id").select(
-            "station_id", "neighbour_id", distance_km(F.col("longitude"), F.col("latitude"), F.col("lon"), F.col("lat")).alias("distance_km")
-        )
+        pairs = _pairs_around(seeking, points, width)
         best = pairs.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
         if not whole:  # all within this distance have been seen
             seen_km = 2 * EARTH_KM * math.asin(width / 2)
@@ -103,6 +114,55 @@ def congestion_spread(
     )
 
 
+def jam_events(episodes: DataFrame, stations: DataFrame, radius_km: float = 20.0, bucket_minutes: int = 60) -> DataFrame:
+    """Episodes of near stations that overlap in time, merged into jams, directly or through others.
+
+    ``episodes`` as in :func:`congestion_spread`, with their end and worst label; ``stations``
+    those with a location.  A station without one is only near itself.  Overlapping episodes
+    are found by the time buckets that both touch.
+    """
+    points = _on_sphere(stations)
+    near = _pairs_around(points, points, _chord(radius_km) * (1 + 1e-9)).where(F.col("distance_km") <= radius_km)
+    near = near.select("station_id", "neighbour_id").union(episodes.select("station_id", F.col("station_id").alias("neighbour_id")).distinct())
+    stored = reliable_checkpoint(episodes.withColumn("id", F.monotonically_increasing_id()))
+    step = bucket_minutes * 60
+    first, last = (F.floor(F.unix_seconds(c) / step) for c in ("episode_start", "episode_end"))
+    placed = stored.select("station_id", "id", "episode_start", "episode_end", F.explode(F.sequence(first, last)).alias("bucket"))
+    other = placed.toDF("neighbour_id", "other", "other_start", "other_end", "bucket")
+    pairs = placed.join(broadcast_if_small(reliable_checkpoint(near)), "station_id").join(other, ["neighbour_id", "bucket"])
+    overlap = (F.col("episode_start") < F.col("other_end")) & (F.col("other_start") < F.col("episode_end"))
+    links = reliable_checkpoint(pairs.where(overlap & (F.col("id") != F.col("other"))).select("id", "other").distinct())
+    jams = stored.join(_groups(stored.select("id"), links), "id").groupBy("jam").agg(
+        F.min(F.struct("episode_start", "station_id")).alias("first"),
+        F.max("episode_end").alias("jam_end"),
+        F.countDistinct("station_id").alias("stations"),
+        F.count(F.lit(1)).alias("episodes"),
+        F.max(severity(F.col("worst_state"))).alias("worst"),
+    )
+    return jams.select(
+        F.col("first.station_id").alias("first_station_id"), F.col("first.episode_start").alias("jam_start"), "jam_end",
+        "stations", "episodes", state_of_severity(F.col("worst")).alias("worst_state"),
+    )
+
+
+def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The connected group (``jam``, its least id) of each id; ``links`` has both directions.
+
+    Each turn takes the least group among the linked ones, then that group's own group, so
+    that long chains shrink by half or more.
+    """
+    groups = nodes.withColumn("jam", F.col("id"))
+    while True:
+        theirs = groups.select(F.col("id").alias("other"), F.col("jam").alias("linked"))
+        least = links.join(theirs, "other").groupBy("id").agg(F.min("linked").alias("linked"))
+        moved = groups.join(least, "id", "left").select("id", F.col("jam").alias("before"), F.least("jam", "linked").alias("jam"))
+        above = moved.select(F.col("id").alias("jam"), F.col("jam").alias("above"))
+        moved = reliable_checkpoint(moved.join(above, "jam").select("id", "before", F.col("above").alias("jam")))
+        groups = moved.select("id", "jam")
+        if moved.where("jam != before").isEmpty():
+            return groups
+
+
 def location_intervals(decoded: DataFrame) -> DataFrame:
     """From when until when each station message was its station's latest one.
 

@@ -13,14 +13,24 @@ from roadflow.plans.windows import CONGESTION_WINDOWS_BATCH_SQL, windows
 from roadflow.session import reliable_checkpoint
 
 
+def _located(stored: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations of these windows that have a location."""
+    located = current_locations(spark, data_dir).where(pl.finite(F.col("longitude")) & pl.finite(F.col("latitude")))
+    ids = stored.select("station_id").distinct().withColumn("key", F.col("station_id").cast("string"))
+    return ids.join(located.withColumnRenamed("station_id", "key"), "key").select("station_id", "longitude", "latitude")
+
+
 def congestion_spread(spark: SparkSession, data_dir: str, k: int = 5, lag_minutes: int = 15) -> DataFrame:
     """Per station and each of its nearest neighbours, how many of its congestion episodes are
     soon followed by one of the neighbour."""
     stored = reliable_checkpoint(windows(spark, data_dir))
-    located = current_locations(spark, data_dir).where(pl.finite(F.col("longitude")) & pl.finite(F.col("latitude")))
-    ids = stored.select("station_id").distinct().withColumn("key", F.col("station_id").cast("string"))
-    stations = ids.join(located.withColumnRenamed("station_id", "key"), "key").select("station_id", "longitude", "latitude")
-    return pl.congestion_spread(congestion_episodes(stored), stations, k, lag_minutes)
+    return pl.congestion_spread(congestion_episodes(stored), _located(stored, spark, data_dir), k, lag_minutes)
+
+
+def jam_events(spark: SparkSession, data_dir: str, radius_km: float = 20.0) -> DataFrame:
+    """Jams: overlapping congestion episodes of nearby stations as one event with its extent."""
+    stored = reliable_checkpoint(windows(spark, data_dir))
+    return pl.jam_events(congestion_episodes(stored), _located(stored, spark, data_dir), radius_km)
 
 
 def windows_located_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +67,27 @@ SELECT station_id, neighbour_id, distance_km,
 FROM n WHERE rank <= 5
 """
 
+JAM_EVENTS_SQL = f"""
+WITH RECURSIVE e AS MATERIALIZED (
+  SELECT row_number() OVER (ORDER BY e.station_id, e.episode_start) AS id, e.*, isfinite(longitude) AND isfinite(latitude) AS located,
+         radians(longitude) AS lon, radians(latitude) AS lat
+  FROM ({CONGESTION_EPISODES_SQL}) e
+  LEFT JOIN ({CURRENT_STATION_LOCATIONS_SQL}) l ON CAST(e.station_id AS VARCHAR) = l.station_id),
+links AS MATERIALIZED (
+  SELECT a.id AS a, b.id AS b FROM e a JOIN e b
+    ON a.episode_start < b.episode_end AND b.episode_start < a.episode_end
+   AND (a.station_id = b.station_id OR a.located AND b.located
+        AND 2 * 6371 * asin(sqrt(pow(sin((b.lat - a.lat) / 2), 2)
+                                 + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2))) <= 20)),
+reached(id, other) AS (SELECT a, b FROM links UNION SELECT reached.id, b FROM reached JOIN links ON other = a),
+j AS (SELECT id, min(other) AS jam FROM reached GROUP BY id)
+SELECT arg_min(station_id, (episode_start, station_id)) AS first_station_id, min(episode_start) AS jam_start, max(episode_end) AS jam_end,
+  count(DISTINCT station_id) AS stations, count(*) AS episodes,
+  CASE max(CASE worst_state WHEN 'Full stop' THEN 3 WHEN 'Heavy traffic' THEN 2 WHEN 'Slightly congested' THEN 1 ELSE 0 END)
+       WHEN 3 THEN 'Full stop' WHEN 2 THEN 'Heavy traffic' WHEN 1 THEN 'Slightly congested' ELSE 'Not congested' END AS worst_state
+FROM e JOIN j USING (id) GROUP BY jam
+"""
+
 WINDOWS_LOCATED_AS_OF_SQL = f"""
 WITH w AS ({CONGESTION_WINDOWS_BATCH_SQL}),
 m AS (SELECT w.window_start, w.station_id, s.longitude, s.latitude, s.altitude, s."timestamp" AS located_at,

@@ -1,5 +1,7 @@
 """Held-out quality of the learning queries, compared with persistence."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +81,30 @@ def test_profile_names_follow_the_cluster_centres(spark, data_root):
     assert set(means) == set(md.PROFILE_NAMES)
     assert means["free-flowing"] > means["chronically slow"]
     assert means["free-flowing"] == max(means.values()) and means["chronically slow"] == min(means.values())
+
+
+def test_jam_onset_learns_from_other_stations_only(spark, mid_dir):
+    from roadflow.operators.onset import predict_jam_onset
+    from roadflow.plans.windows import windows
+
+    stored = windows(spark, mid_dir).checkpoint()
+    rows = predict_jam_onset(stored).toPandas()
+    follows = rows["jam_follows"].astype(float)
+    assert follows.sum() >= 100 and rows["risk"].between(0, 1).all()
+    assert ((rows["risk"] - follows) ** 2).mean() <= 0.9 * follows.mean() * (1 - follows.mean())
+
+    slow = {(r.station_id, r.window_start): r.avg_speed <= 35 for r in stored.collect()}
+    minutes = lambda n: datetime.timedelta(minutes=n)
+    want = {}
+    for (station, start), is_slow in slow.items():
+        later = [slow[station, start + minutes(n)] for n in range(5, 31) if (station, start + minutes(n)) in slow]
+        if not is_slow and later:
+            want[station, start] = any(later)
+    assert {(r.station_id, r.window_start.to_pydatetime()): r.jam_follows for r in rows.itertuples()} == want
+
+    # made up: a station that is slow from some time on; until then its risk stays what it was
+    station, t = 20101, sorted(start for s, start in want if s == 20101)[len(want) // 100]
+    later_slow = F.when((F.col("station_id") == station) & (F.col("window_start") > F.lit(t)), F.lit(1.0)).otherwise(F.col("avg_speed"))
+    risks = lambda df: {r.window_start: r.risk for r in predict_jam_onset(df).where(F.col("station_id") == station).collect() if r.window_start <= t}
+    before, after = risks(stored), risks(stored.withColumn("avg_speed", later_slow))
+    assert before and all(abs(before[k] - after[k]) < 1e-12 for k in before)

@@ -51,6 +51,17 @@ def test_spread_counts_each_episode_once(spark):
     assert spread[1, 2] == (2, 1) and spread[2, 1] == (4, 0) and spread[3, 1] == (0, 0)
 
 
+def test_jams_join_in_chains_and_stay_apart_in_time(spark):
+    at = lambda minute: datetime.datetime(2025, 3, 4, 6, tzinfo=UTC) + datetime.timedelta(minutes=minute)
+    # stations 1 to 30 stand 15 km apart in a row, each jammed when the one before is; 40 has no location
+    rows = [(i, at(10 * i), at(10 * i + 15), "Slightly congested") for i in range(1, 31)]
+    rows += [(1, at(24 * 60), at(24 * 60 + 5), "Full stop"), (40, at(0), at(400), "Heavy traffic"), (40, at(399), at(420), "Full stop"), (2, at(24 * 60 + 5), at(24 * 60 + 9), "Heavy traffic")]
+    episodes = spark.createDataFrame(rows, "station_id int, episode_start timestamp, episode_end timestamp, worst_state string")
+    stations = spark.createDataFrame([(i, 25.0, 50 + i * 15 / 111.2) for i in range(1, 31)], "station_id int, longitude double, latitude double")
+    jams = sorted((r.first_station_id, r.stations, r.episodes, r.worst_state) for r in pl.jam_events(episodes, stations).collect())
+    assert jams == [(1, 1, 1, "Full stop"), (1, 30, 30, "Slightly congested"), (2, 1, 1, "Heavy traffic"), (40, 1, 2, "Full stop")]
+
+
 def test_spread_has_no_cross_join(spark, small_dir):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

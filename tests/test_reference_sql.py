@@ -55,6 +55,7 @@ CASES = [
     (reports.station_coverage_gaps, reports.STATION_COVERAGE_GAPS_SQL),
     (reports.forward_filled_station_speed, reports.FORWARD_FILLED_STATION_SPEED_SQL),
     (places.congestion_spread, places.CONGESTION_SPREAD_SQL),
+    (places.jam_events, places.JAM_EVENTS_SQL),
     (places.windows_located_as_of, places.WINDOWS_LOCATED_AS_OF_SQL),
     (places.congestion_map_tiles, places.CONGESTION_MAP_TILES_SQL),
     (trends.sensor_drift, trends.SENSOR_DRIFT_SQL),
