@@ -28,6 +28,8 @@ from roadflow.session import reliable_checkpoint
 
 FEATURE_BITS = 16
 TRAINING_ROWS = 2000
+#: Parts of a language's texts that are sorted apart.
+SHARES = 64
 UNKNOWN = "und"
 #: Brings shares of a text to the size that the penalties are meant for.
 SCALE = 30.0
@@ -56,15 +58,19 @@ def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
     idf = np.log((1 + rows) / (1 + frequency)) + 1
     # copies of a text share their order, so equal texts count once
     texts = docs.groupBy("order").agg(F.min("lang").alias("lang"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    chosen = reliable_checkpoint(texts.withColumn("place", place).where(F.col("place") <= max_rows).drop("place"))
+    # the first of each share, then of these, so that no task sorts all texts of a language
+    for share in ("lang", F.pmod("order", F.lit(SHARES))), ("lang",):
+        place = F.row_number().over(Window.partitionBy(*share).orderBy("order"))
+        texts = texts.withColumn("place", place).where(F.col("place") <= max_rows).drop("place")
+    chosen = reliable_checkpoint(texts)
     sample = docs.join(broadcast_if_small(chosen), ["order", "lang"]).dropDuplicates(["order"]).select("text", "lang")
     sample = sample.mapInArrow(_vectors, "lang string, features array<int>, shares array<float>")
     sample = sample.toArrow()
     languages = sorted(set(sample.column("lang").to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros((1 << FEATURE_BITS, 0)), np.zeros(0))
-    x = [(i := np.array(f, np.int64), np.array(s) * idf[i] * SCALE) for f, s in zip(*(sample.column(c).to_pylist() for c in ("features", "shares")))]
+    features, shares = (sample.column(c).combine_chunks() for c in ("features", "shares"))
+    x = [(i := f.values.to_numpy(), s.values.to_numpy().astype(float) * idf[i] * SCALE) for f, s in zip(features, shares)]
     y = np.array([languages.index(v) for v in sample.column("lang").to_pylist()], np.int64)
     held = np.arange(len(y)) % 5 == 4
     weights, bias = fit([v for v, h in zip(x, held) if not h], y[~held], len(languages))
