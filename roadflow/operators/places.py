@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import congestion_color, is_congested, severity, state_of_severity
+from roadflow.operators.components import connected_components
 from roadflow.operators.sizing import broadcast_if_small
 from roadflow.session import reliable_checkpoint
 
@@ -123,16 +124,20 @@ def jam_events(episodes: DataFrame, stations: DataFrame, radius_km: float = 20.0
     """
     points = _on_sphere(stations)
     near = _pairs_around(points, points, _chord(radius_km) * (1 + 1e-9)).where(F.col("distance_km") <= radius_km)
-    near = near.select("station_id", "neighbour_id").union(episodes.select("station_id", F.col("station_id").alias("neighbour_id")).distinct())
+    itself = episodes.select("station_id", F.col("station_id").alias("neighbour_id")).distinct()
+    near = near.select("station_id", "neighbour_id").union(itself)
     stored = reliable_checkpoint(episodes.withColumn("id", F.monotonically_increasing_id()))
-    step = bucket_minutes * 60
-    first, last = (F.floor(F.unix_seconds(c) / step) for c in ("episode_start", "episode_end"))
-    placed = stored.select("station_id", "id", "episode_start", "episode_end", F.explode(F.sequence(first, last)).alias("bucket"))
+    bucket_of = lambda c: F.floor(F.unix_seconds(c) / (bucket_minutes * 60))
+    buckets = F.sequence(bucket_of("episode_start"), bucket_of("episode_end"))
+    placed = stored.select("station_id", "id", "episode_start", "episode_end", F.explode(buckets).alias("bucket"))
     other = placed.toDF("neighbour_id", "other", "other_start", "other_end", "bucket")
-    pairs = placed.join(broadcast_if_small(reliable_checkpoint(near)), "station_id").join(other, ["neighbour_id", "bucket"])
+    pairs = placed.join(near, "station_id").join(other, ["neighbour_id", "bucket"]).where("id > other")
     overlap = (F.col("episode_start") < F.col("other_end")) & (F.col("other_start") < F.col("episode_end"))
-    links = reliable_checkpoint(pairs.where(overlap & (F.col("id") != F.col("other"))).select("id", "other").distinct())
-    jams = stored.join(_groups(stored.select("id"), links), "id").groupBy("jam").agg(
+    # a pair is taken once: in the bucket where its overlap begins
+    once = F.col("bucket") == bucket_of(F.greatest("episode_start", "other_start"))
+    groups = connected_components(pairs.where(overlap & once).select(F.col("id").alias("a"), F.col("other").alias("b")))
+    grouped = stored.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    jams = grouped.groupBy(F.coalesce("component", "id").alias("jam")).agg(
         F.min(F.struct("episode_start", "station_id")).alias("first"),
         F.max("episode_end").alias("jam_end"),
         F.countDistinct("station_id").alias("stations"),
@@ -145,24 +150,6 @@ def jam_events(episodes: DataFrame, stations: DataFrame, radius_km: float = 20.0
     )
 
 
-def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The connected group (``jam``, its least id) of each id; ``links`` has both directions.
-
-    Each turn takes the least group among the linked ones, then that group's own group, so
-    that long chains shrink by half or more.
-    """
-    groups = nodes.withColumn("jam", F.col("id"))
-    while True:
-        theirs = groups.select(F.col("id").alias("other"), F.col("jam").alias("linked"))
-        least = links.join(theirs, "other").groupBy("id").agg(F.min("linked").alias("linked"))
-        moved = groups.join(least, "id", "left").select("id", F.col("jam").alias("before"), F.least("jam", "linked").alias("jam"))
-        above = moved.select(F.col("id").alias("jam"), F.col("jam").alias("above"))
-        moved = reliable_checkpoint(moved.join(above, "jam").select("id", "before", F.col("above").alias("jam")))
-        groups = moved.select("id", "jam")
-        if moved.where("jam != before").isEmpty():
-            return groups
-
-
 def location_intervals(decoded: DataFrame) -> DataFrame:
     """From when until when each station message was its station's latest one.
 

@@ -62,6 +62,20 @@ def test_jams_join_in_chains_and_stay_apart_in_time(spark):
     assert jams == [(1, 1, 1, "Full stop"), (1, 30, 30, "Slightly congested"), (2, 1, 1, "Heavy traffic"), (40, 1, 2, "Full stop")]
 
 
+def test_a_wide_jam_takes_few_steps(spark, monkeypatch):
+    at = lambda minute: datetime.datetime(2025, 3, 4, 6, tzinfo=UTC) + datetime.timedelta(minutes=minute)
+    # 40 stations in a row, each near the next; the first episode is furthest from the second
+    places = [0, *range(39, 0, -1)]
+    episodes = spark.createDataFrame(
+        [(i, at(0), at(30), "Heavy traffic") for i in places], "station_id int, episode_start timestamp, episode_end timestamp, worst_state string"
+    ).coalesce(1)
+    stations = spark.createDataFrame([(i, 25.0, 50 + i * 15 / 111.2) for i in places], "station_id int, longitude double, latitude double")
+    steps, checkpoint = [], type(episodes).checkpoint
+    monkeypatch.setattr(type(episodes), "checkpoint", lambda df, *a, **k: steps.append(1) or checkpoint(df, *a, **k))
+    assert [(r.stations, r.episodes) for r in pl.jam_events(episodes, stations).collect()] == [(40, 40)]
+    assert len(steps) < 20
+
+
 def test_spread_has_no_cross_join(spark, small_dir):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
