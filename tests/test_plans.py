@@ -2,6 +2,7 @@
 pruned and pushed-down reads of stored tables."""
 
 import contextlib
+import datetime
 import io
 
 from roadflow.operators import snapshot as snap
@@ -49,6 +50,26 @@ def test_request_serving_uses_dynamic_pruning(spark, small_dir):
     assert "BroadcastHashJoin" in text
 
 
+def test_requests_for_one_range_share_its_markers(spark):
+    at = lambda minute: datetime.datetime(2025, 3, 4, 6, minute, tzinfo=datetime.timezone.utc)
+    requests = spark.createDataFrame([(i, at(15 + i), None) for i in range(4)], "request_id long, received_at timestamp, start string")
+    stored = spark.createDataFrame(
+        [(at(m), at(m + 5), s, 3, 50.0, "Heavy traffic") for m in (10, 12) for s in (7, 8)],
+        "window_start timestamp, window_end timestamp, station_id int, vehicle_count long, avg_speed double, congestion_state string",
+    )
+    located = spark.createDataFrame([("7", 25.0, 60.0, 1.0)], "station_id string, longitude double, latitude double, altitude double")
+    made = []
+
+    def shown(rows, keep):
+        made.append(rows.count())
+        return snap.map_markers(rows, keep)
+
+    markers = snap.serve_snapshot_requests(requests, stored, located, shown=shown)
+    each = snap.map_markers(snap.serve_snapshot_requests(requests, stored, located))
+    assert made == [4] and markers.columns == each.columns
+    assert sorted(map(str, markers.collect())) == sorted(map(str, each.collect())) and markers.count() == 16
+
+
 def test_live_map_reads_only_the_dates_it_shows(spark, small_dir, scratch):
     from roadflow.plans import jobs, streams
     from roadflow.streaming.congestion import run_congestion_stream
