@@ -14,6 +14,7 @@ from roadflow.schemas import CONGESTION_COLUMNS, TOPIC_RECORD
 from roadflow.sources.landed import READINGS, read_landed
 from roadflow.sources.topics import Topic, read_topic, write_messages
 from roadflow.streaming import congestion as cs
+from roadflow.streaming import replay as replays
 from roadflow.streaming.repair import repair_window_table
 from roadflow.streaming.tables import StoredTable, latest_rows
 
@@ -68,6 +69,17 @@ def test_late_readings_are_found_and_repaired(spark, scratch):
     assert (repaired[14].old_vehicle_count, repaired[14].vehicle_count) == (None, 1)
 
 
+def test_large_parts_of_a_replay_are_shared_among_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(replays, "RECORDS_PER_TASK", 200)
+    table, parts = streams._replayed(spark, small_dir, CUTS)
+    out = os.path.dirname(table)
+    assert len(parts) == 2 and sum(p.records for p in parts) == read_landed(spark, small_dir, READINGS).count()
+    assert len(glob.glob(f"{out}/checkpoint/state/0/[0-9]*")) > 1
+    assert all(len(glob.glob(f"{out}/done/_part={p.part}/*.parquet")) > 1 for p in parts)
+    sql = sql_with_cuts(streams.CLOSED_ARRIVAL_WINDOWS_TEMPLATE, CUTS)
+    assert_same_rows(cs.read_congestion_table(spark, table).select(*CONGESTION_COLUMNS), duck(small_dir), sql)
+
+
 def test_repaired_table_equals_the_batch_windows(spark, small_dir, scratch):
     table, parts = streams._replayed(spark, small_dir, CUTS)
     late = streams._late(spark, small_dir, parts, CUTS).select("window_start", "station_id").distinct()
