@@ -3,6 +3,7 @@
 import datetime
 import json
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -237,6 +238,21 @@ def test_export_parses_back_to_the_snapshot(spark, small_dir):
     assert exported.where(F.col("json").contains("NaN")).count() == 0
 
 
+def test_requests_for_one_range_share_its_exported_snapshot(spark, small_dir, scratch, monkeypatch):
+    # made-up requests: ten for one range, one for the next, one long before the history
+    at = lambda *t: datetime.datetime(2025, 3, 4, *t, tzinfo=datetime.timezone.utc)
+    asked = [(i, at(5, 40, i), None) for i in range(10)] + [(10, at(5, 45), None), (11, at(5, 40), "2001-01-01T00:00")]
+    spark.createDataFrame(asked, "request_id long, received_at timestamp, start string").write.parquet(f"{scratch}/snapshot_requests.parquet")
+    for table in ("tms_readings", "station_messages"):
+        os.symlink(f"{small_dir}/{table}.parquet", f"{scratch}/{table}.parquet")
+    monkeypatch.setattr(serving, "run_dir", lambda *_: f"{scratch}/export")
+    exported = {r.request_id: r.n for r in serving.export_snapshot_json(spark, scratch).groupBy("request_id").agg(F.count("*").alias("n")).collect()}
+    served = serving.serve_snapshot_requests(spark, scratch).groupBy("request_id").agg(F.count("*").alias("n")).collect()
+    assert exported == {r.request_id: r.n for r in served} and sorted(exported) == list(range(11))
+    assert spark.read.text(f"{scratch}/export/snapshots").count() == exported[0] + exported[10]
+    assert spark.read.json(f"{scratch}/export/requests").count() == 11
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_percentiles_are_group_values_near_the_exact_rank(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
