@@ -3,6 +3,8 @@ import random
 from roadflow.llm import ngram_join
 from roadflow.llm.components import connected_components
 from roadflow.llm.ngram_join import link_similar
+from roadflow.operators import components
+from roadflow.session import reliable_checkpoint
 
 
 def expected(rows, threshold=0.8, n=5):
@@ -74,3 +76,21 @@ def test_documents_without_id_are_linked(spark):
     assert sorted((r.class_id or 0, r.links) for r in got) == [(0, 1), (0, 1), (7, 3), (7, 3), (7, 3), (7, 3)]
     unnamed = link_similar(docs.where("doc_id is null")).collect()
     assert sorted(r.links for r in unnamed) == [1, 1, 2, 2, 2] and len({r.class_key for r in unnamed}) == 2
+
+
+def test_few_links_take_few_tasks(spark, monkeypatch):
+    # or else each step leaves files for every shuffle partition
+    conf = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in conf}
+    stored = []
+    keep = lambda df: stored.append(reliable_checkpoint(df)) or stored[-1]
+    monkeypatch.setattr(components, "reliable_checkpoint", keep)
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        got = connected_components(spark.createDataFrame([(i, i + 1) for i in range(30)], "a long, b long")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(map(tuple, got)) == [(i, 0) for i in range(31)]
+    assert [df.rdd.getNumPartitions() for df in stored[1:]] == [1] * (len(stored) - 1)
