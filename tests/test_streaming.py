@@ -80,6 +80,14 @@ def test_large_parts_of_a_replay_are_shared_among_tasks(spark, small_dir, monkey
     assert_same_rows(cs.read_congestion_table(spark, table).select(*CONGESTION_COLUMNS), duck(small_dir), sql)
 
 
+def test_a_replay_keeps_its_state_in_few_partitions(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(replays, "tasks_per_part", lambda *_: 8)
+    table, parts = streams._replayed(spark, small_dir, CUTS)
+    out = os.path.dirname(table)
+    assert len(glob.glob(f"{out}/checkpoint/state/0/[0-9]*")) == 2
+    assert all(2 < len(glob.glob(f"{out}/done/_part={p.part}/*.parquet")) <= 8 for p in parts)
+
+
 def test_repaired_table_equals_the_batch_windows(spark, small_dir, scratch):
     table, parts = streams._replayed(spark, small_dir, CUTS)
     late = streams._late(spark, small_dir, parts, CUTS).select("window_start", "station_id").distinct()
