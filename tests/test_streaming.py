@@ -88,6 +88,15 @@ def test_a_replay_keeps_its_state_in_few_partitions(spark, small_dir, monkeypatc
     assert all(2 < len(glob.glob(f"{out}/done/_part={p.part}/*.parquet")) <= 8 for p in parts)
 
 
+def test_only_readings_behind_the_watermark_are_expanded_to_windows(spark):
+    clean = spark.range(3).selectExpr("id AS part", "timestamp_seconds(id * 600) AS ts")
+    marks = spark.range(3).selectExpr("id AS part", "timestamp_seconds(900) AS watermark")
+    late = replays.late_contributions(clean, marks)
+    plan = late._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Join")  # the join comes first, below
+    assert sorted(r.part for r in late.collect()) == [0] * 5 + [1] * 5
+
+
 def test_repaired_table_equals_the_batch_windows(spark, small_dir, scratch):
     table, parts = streams._replayed(spark, small_dir, CUTS)
     late = streams._late(spark, small_dir, parts, CUTS).select("window_start", "station_id").distinct()
