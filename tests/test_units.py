@@ -74,6 +74,8 @@ def test_two_decimals_round_half_up_on_the_double(spark):
 EVENT_TIMES = [
     ("2025-03-04T07:10:00+02:00", utc(2025, 3, 4, 5, 10)),
     ("2025-03-04T05:10:00Z", utc(2025, 3, 4, 5, 10)),
+    ("2025-03-04T05:10:00Z\n", utc(2025, 3, 4, 5, 10)),
+    ("2025-02-30T05:10:00Z", None),
     ("2025-03-04T05:10:00", utc(2025, 3, 4, 5, 10)),
     ("  2025-03-04T05:10:00.250Z\t", utc(2025, 3, 4, 5, 10, 0, 250000)),
     ("2025-03-04T05:10:00-03:30", utc(2025, 3, 4, 8, 40)),
