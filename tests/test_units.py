@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import congestion_color, congestion_state, two_decimals
+from roadflow.functions.messages import parse_payload
 from roadflow.functions.times import parse_iso_instant, wall_clock_to_utc
 from roadflow.operators import readings as rd
 from roadflow.operators import snapshot as snap
@@ -385,3 +386,11 @@ def test_windows_of_any_length_are_found(spark):
     counted = snap.count_matched_windows(requests, windows, shape=shape).first()
     assert (counted.windows, counted.stations, counted.empty) == (want, 1, False)
     assert snap.distinct_snapshot_stations(requests, windows, shape=shape).count() == 1
+
+
+def test_only_one_whole_object_is_a_payload(spark):
+    # made-up payloads: whole, with letters of several bytes, cut off, with text or an object after them
+    texts = ['{"a": 1}', '{"a": "äö€"}', '{"a": "äö€"} ', '{"a": "}"}', '{"a": 1', "", '{"a": 1} x', '{"a": 1}{"a": 2}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v and r.v.a for r in df.select(parse_payload(F.col("t"), "a STRING").alias("v")).collect()]
+    assert got == ["1", "äö€", "äö€", "}", None, None, None, None]
