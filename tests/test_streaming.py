@@ -88,6 +88,14 @@ def test_a_replay_keeps_its_state_in_few_partitions(spark, small_dir, monkeypatc
     assert all(2 < len(glob.glob(f"{out}/done/_part={p.part}/*.parquet")) <= 8 for p in parts)
 
 
+def test_each_part_of_a_replay_is_stored_in_all_its_files(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(replays, "tasks_per_part", lambda *_: 8)
+    cuts = [datetime.datetime(2025, 3, 4, 5, minute, tzinfo=UTC) for minute in (20, 25, 30, 35)]
+    table, parts = streams._replayed(spark, small_dir, cuts)
+    out = os.path.dirname(table)
+    assert [len(glob.glob(f"{out}/done/_part={p.part}/*.parquet")) for p in parts] == [8] * len(parts)
+
+
 def test_only_readings_behind_the_watermark_are_expanded_to_windows(spark):
     clean = spark.range(3).selectExpr("id AS part", "timestamp_seconds(id * 600) AS ts")
     marks = spark.range(3).selectExpr("id AS part", "timestamp_seconds(900) AS watermark")
